@@ -8,10 +8,15 @@ These are the entry points a scheduler or notebook calls; the operators they com
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ecomstar.operators import analytics, calendar, cleaning, dimensions, fact
-from ecomstar.plans.layers import cleaned_layer, star_from_folder
+from ecomstar.operators import analytics, calendar, cleaning, dimensions, fact, flatten, inference, quality, upsert
+from ecomstar.plans import api_export, dashboard, loading, warehouse
+from ecomstar.plans.layers import star_from_folder
+from ecomstar.session import new_run_dir
+from ecomstar.sources import csv, tables
 from ecomstar.sources import staging as st
+from ecomstar.sources.tables import table_replace
 
 
 def _inputs(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
@@ -163,3 +168,189 @@ def top_states(spark: SparkSession, folder: str) -> DataFrame:
 
 def peak_month(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.peak_month(star_from_folder(spark, folder).fact_order_items)
+
+
+def state_geo_frequency(spark: SparkSession, folder: str, coordinates: DataFrame) -> DataFrame:
+    """``top_states`` with map coordinates from ``coordinates`` (State, Latitude, Longitude)."""
+    return analytics.state_geo_frequency(star_from_folder(spark, folder).fact_order_items, coordinates)
+
+
+# ---- data quality ----------------------------------------------------------------------------
+
+
+def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
+    s = star_from_folder(spark, folder)
+    return quality.check_primary_keys(
+        quality.star_primary_keys(s.tables(), calendar.date_dimension(spark), calendar.time_dimension(spark))
+    )
+
+
+def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    s = star_from_folder(spark, folder)
+    return quality.check_foreign_keys(
+        s.fact_order_items, s.tables(), calendar.date_dimension(spark), calendar.time_dimension(spark)
+    )
+
+
+def check_column_limits(spark: SparkSession, folder: str) -> DataFrame:
+    s = star_from_folder(spark, folder)
+    return quality.check_column_limits(s.fact_order_items, s.dim_users)
+
+
+def validate_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """Count staging violations per table and rule; the offending rows are written to a
+    quarantine table first and the counts are read from it."""
+    run = new_run_dir(spark, "validate")
+    namespace = _namespace(run)
+    qualified = table_replace(quality.staging_violations(st.read_inputs(spark, folder)), namespace, "staging_quarantine", f"{run}/db")
+    return quality.count_violations(spark.table(qualified))
+
+
+# ---- loading and tables ----------------------------------------------------------------------
+
+
+def _namespace(run_dir: str) -> str:
+    return "ecomstar_" + run_dir.rsplit("-", 1)[-1]
+
+
+def table_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the order table in the catalog, then read it back whole as the cleaning stage does."""
+    run = new_run_dir(spark, "scan")
+    qualified = table_replace(st.read_table(spark, folder, st.ORDERS), _namespace(run), "order_dataset", f"{run}/db")
+    return tables.table_scan(spark, qualified)
+
+
+def table_replace_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the order table twice into a namespace; the second write fully replaces the first."""
+    run = new_run_dir(spark, "replace")
+    orders = st.read_table(spark, folder, st.ORDERS)
+    table_replace(orders, _namespace(run), "order_dataset", f"{run}/db")
+    qualified = table_replace(orders, _namespace(run), "order_dataset", f"{run}/db")
+    return spark.table(qualified)
+
+
+def full_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the order export lines into a typed staging table and read it back."""
+    run = new_run_dir(spark, "load")
+    qualified, _ = loading.full_load(st.read_table(spark, folder, st.ORDER_BATCH_TEXT), _namespace(run), "order_batch", f"{run}/db")
+    return spark.table(qualified)
+
+
+def table_append_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the staged export lines to a stored copy of the order table; nothing existing is
+    changed.  Returns the table read back."""
+    run = new_run_dir(spark, "append")
+    ns = _namespace(run)
+    target = table_replace(st.read_table(spark, folder, st.ORDERS), ns, "order_dataset", f"{run}/db")
+    staged, _ = loading.full_load(st.read_table(spark, folder, st.ORDER_BATCH_TEXT), ns, "order_batch")
+    tables.table_append(spark.table(staged), target)
+    return spark.table(target)
+
+
+_ORDER_TEXT_COLUMNS = [
+    "order_id",
+    "user_name",
+    "order_status",
+    "order_date",
+    "order_approved_date",
+    "pickup_date",
+    "delivered_date",
+    "estimated_time_delivery",
+]
+
+
+def infer_schema(spark: SparkSession, folder: str) -> DataFrame:
+    return inference.infer_schema(st.read_table(spark, folder, st.ORDER_BATCH_TEXT), _ORDER_TEXT_COLUMNS)
+
+
+def coerce_and_fill(spark: SparkSession, folder: str) -> DataFrame:
+    schema = {c: inference.STRING for c in _ORDER_TEXT_COLUMNS[:3]}
+    schema.update({c: inference.TIMESTAMP for c in _ORDER_TEXT_COLUMNS[3:]})
+    return inference.coerce_and_fill(st.read_table(spark, folder, st.ORDER_BATCH_TEXT), schema)
+
+
+def coerce_date_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return inference.coerce_date_columns(st.read_table(spark, folder, st.ORDER_BATCH_TEXT))
+
+
+def order_batch_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the export lines into a stored copy of the order table, replacing it, and read the
+    merged table back."""
+    run = new_run_dir(spark, "upsert")
+    ns = _namespace(run)
+    orders = st.read_table(spark, folder, st.ORDERS).drop("ingested_at").distinct()
+    target = table_replace(orders.withColumn("source", F.lit(upsert.TABLE_SOURCE)), ns, "orders", f"{run}/db")
+    merged = upsert.order_batch_upsert(spark.table(target).drop("source"), st.read_table(spark, folder, st.ORDER_BATCH_TEXT))
+    # The merge reads the table it replaces, so its result is checkpointed to the shared folder
+    # first; the replace then no longer depends on the old files.
+    table_replace(merged.checkpoint(), ns, "orders")
+    return spark.table(target)
+
+
+# ---- catalogue API ---------------------------------------------------------------------------
+
+
+def json_flatten(spark: SparkSession, folder: str) -> DataFrame:
+    return flatten.json_flatten(st.read_table(spark, folder, st.API_PAYLOADS))
+
+
+def flatten_characters(spark: SparkSession, folder: str) -> DataFrame:
+    return flatten.flatten_characters(st.read_table(spark, folder, st.API_PAYLOADS))
+
+
+def flatten_houses(spark: SparkSession, folder: str) -> DataFrame:
+    return flatten.flatten_houses(st.read_table(spark, folder, st.API_PAYLOADS))
+
+
+def flatten_spells(spark: SparkSession, folder: str) -> DataFrame:
+    return flatten.flatten_spells(st.read_table(spark, folder, st.API_PAYLOADS))
+
+
+def flatten_books(spark: SparkSession, folder: str) -> DataFrame:
+    return flatten.flatten_books(st.read_table(spark, folder, st.API_PAYLOADS))
+
+
+def api_fetch_failures(spark: SparkSession, folder: str) -> DataFrame:
+    return flatten.api_fetch_failures(st.read_table(spark, folder, st.API_PAYLOADS))
+
+
+def api_catalogue_export(spark: SparkSession, folder: str) -> DataFrame:
+    run = new_run_dir(spark, "api-export")
+    return api_export.api_catalogue_export(spark, st.read_table(spark, folder, st.API_PAYLOADS), run)
+
+
+def csv_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the flattened book records as CSV with a fixed header and read them back."""
+    books = flatten.flatten_books(st.read_table(spark, folder, st.API_PAYLOADS))
+    headers = ["request_id", "element_index", *[out for out, _, _ in flatten.FIELDS["books"]]]
+    path = f"{new_run_dir(spark, 'csv')}/books.csv"
+    csv.write_csv(books, path, headers)
+    csv.write_csv(books, path, headers)
+    return csv.read_csv_text(spark, path)
+
+
+# ---- warehouse builds ------------------------------------------------------------------------
+
+
+def build_intermediate_layer(spark: SparkSession, folder: str) -> DataFrame:
+    run = new_run_dir(spark, "layer")
+    return warehouse.build_intermediate_layer(spark, st.read_inputs(spark, folder), _namespace(run), f"{run}/db")
+
+
+def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    run = new_run_dir(spark, "star")
+    ns = _namespace(run)
+    warehouse.build_intermediate_layer(spark, st.read_inputs(spark, folder), ns, f"{run}/db")
+    return warehouse.build_star_schema(spark, ns, ns)
+
+
+def warehouse_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    run = new_run_dir(spark, "rebuild")
+    return warehouse.warehouse_rebuild(spark, st.read_inputs(spark, folder), _namespace(run), f"{run}/db")
+
+
+def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    run = new_run_dir(spark, "dashboard")
+    ns = _namespace(run)
+    warehouse.warehouse_rebuild(spark, st.read_inputs(spark, folder), ns, f"{run}/db")
+    return dashboard.dashboard_refresh(spark, ns, ns)
