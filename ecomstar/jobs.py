@@ -10,7 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ecomstar.operators import analytics, calendar, cleaning, dimensions, fact, flatten, inference, quality, upsert
+from ecomstar.operators import (
+    analytics,
+    approximate,
+    calendar,
+    cleaning,
+    dimensions,
+    fact,
+    flatten,
+    inference,
+    quality,
+    upsert,
+)
 from ecomstar.plans import api_export, dashboard, loading, warehouse
 from ecomstar.plans.layers import star_from_folder
 from ecomstar.session import new_run_dir
@@ -354,3 +365,24 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     ns = _namespace(run)
     warehouse.warehouse_rebuild(spark, st.read_inputs(spark, folder), ns, f"{run}/db")
     return dashboard.dashboard_refresh(spark, ns, ns)
+
+
+# ---- approximate views -----------------------------------------------------------------------
+
+
+def approx_orders_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_orders_by_month(star_from_folder(spark, folder).fact_order_items)
+
+
+def shipping_days_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    s = star_from_folder(spark, folder)
+    return approximate.shipping_days_quantiles(s.fact_order_items, s.dim_sellers)
+
+
+def approx_top_states(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_top_states(star_from_folder(spark, folder).fact_order_items)
+
+
+def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a folder of CSV files as text tables (``folder`` holds the ``*.csv`` files)."""
+    return csv.csv_scan(spark, folder).drop(csv.SEQUENCE)
