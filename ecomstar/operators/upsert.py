@@ -32,32 +32,53 @@ def staged_batch_lines(batch: DataFrame) -> DataFrame:
     ).where(trimmed.isNotNull() & (trimmed != ""))
 
 
-def order_batch_upsert(orders: DataFrame, batch: DataFrame) -> DataFrame:
-    """One row per order id of the table or the batch: an id in the batch takes every field
-    from its latest line (greatest ``source_file``, then ``line_no``) and ``source`` = that
-    file; other ids keep the table's row with ``source`` = 'table'.
+def merge_order_lines(table: DataFrame, lines: DataFrame) -> DataFrame:
+    """Merge staged export lines into an order table that remembers where each row came from.
+
+    ``table`` has the order columns plus ``source`` ('table' for rows never updated, else the
+    export file stem that last set the row) and ``line_no``.  Per order id the row ranked
+    highest by (updated from a file, file stem, line number) wins, so applying the same lines
+    again, or an older file after a newer one, leaves the table unchanged.
 
-    Table rows and batch lines are unioned and reduced per id by one ``max`` over a ranking
-    struct, which combines on the map side, so a much-restated order is no hot spot.  Replaying
-    the same lines gives the same result.
+    Table rows and lines are unioned and reduced per id by one ``max`` over a ranking struct,
+    which combines on the map side, so a much-restated order is no hot spot.
     """
     fields = [*ORDER_FIELDS, *ORDER_TIMESTAMPS]
-    table_rows = orders.select(
+    table_rows = table.select(
         "order_id",
-        *[F.col(c) for c in fields],
-        F.lit(0).alias("_prio"),
-        F.lit(TABLE_SOURCE).alias("source_file"),
-        F.lit(0).cast("bigint").alias("line_no"),
+        *fields,
+        F.when(F.col("source") == TABLE_SOURCE, 0).otherwise(1).alias("_prio"),
+        F.col("source").alias("source_file"),
+        F.col("line_no").cast("bigint").alias("line_no"),
     )
-    lines = staged_batch_lines(batch).select(
+    new_rows = lines.select(
         "order_id", *fields, F.lit(1).alias("_prio"), "source_file", F.col("line_no").cast("bigint")
     )
-    ranked = table_rows.unionByName(lines).select(
+    ranked = table_rows.unionByName(new_rows).select(
         "order_id", F.struct("_prio", "source_file", "line_no", *fields).alias("_r")
     )
     latest = ranked.groupBy("order_id").agg(F.max("_r").alias("_r"))
     return latest.select(
         "order_id",
         *[F.col(f"_r.{c}").alias(c) for c in fields],
-        F.when(F.col("_r._prio") == 0, F.lit(TABLE_SOURCE)).otherwise(F.col("_r.source_file")).alias("source"),
+        F.col("_r.source_file").alias("source"),
+        F.col("_r.line_no").alias("line_no"),
     )
+
+
+def as_merge_table(orders: DataFrame) -> DataFrame:
+    """An order table as ``merge_order_lines`` takes it: exact repeats collapsed, every row
+    marked as coming from the table."""
+    fields = [*ORDER_FIELDS, *ORDER_TIMESTAMPS]
+    return orders.select("order_id", *fields).distinct().select(
+        "*", F.lit(TABLE_SOURCE).alias("source"), F.lit(0).cast("bigint").alias("line_no")
+    )
+
+
+def order_batch_upsert(orders: DataFrame, batch: DataFrame) -> DataFrame:
+    """One row per order id of the table or the batch: an id in the batch takes every field
+    from its latest line (greatest ``source_file``, then ``line_no``) and ``source`` = that
+    file; other ids keep the table's row with ``source`` = 'table'.  Replaying the same lines
+    gives the same result."""
+    merged = merge_order_lines(as_merge_table(orders), staged_batch_lines(batch))
+    return merged.drop("line_no")

@@ -1,0 +1,60 @@
+"""Order export files merged into the order table as they land, one file per micro-batch.
+
+Each micro-batch reads the table version left by the previous batch, merges the file's lines
+(latest line per order wins, see ``merge_order_lines``) and writes the result as the version
+of its own batch id, then records that version.  A re-run batch rewrites the same version, and
+a file seen again changes nothing, so replays after a stop are harmless.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from ecomstar.operators.upsert import as_merge_table, merge_order_lines, staged_batch_lines
+
+BASE_VERSION = -1
+
+
+def _version_path(table_dir: str, version: int) -> str:
+    return f"{table_dir}/version={version}"
+
+
+def latest_version(spark: SparkSession, table_dir: str, before: int | None = None) -> int:
+    """The newest recorded version (below ``before`` when given)."""
+    log = spark.read.parquet(f"{table_dir}/_versions")
+    if before is not None:
+        log = log.where(F.col("version") < before)
+    return log.agg(F.max("version")).first()[0]
+
+
+def _record(spark: SparkSession, table_dir: str, version: int) -> None:
+    spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(f"{table_dir}/_versions")
+
+
+def initialise_table(orders: DataFrame, table_dir: str) -> None:
+    """Write the starting order table as the base version."""
+    spark = orders.sparkSession
+    as_merge_table(orders).write.mode("overwrite").parquet(_version_path(table_dir, BASE_VERSION))
+    _record(spark, table_dir, BASE_VERSION)
+
+
+def start_batch_merge(lines: DataFrame, table_dir: str, checkpoint_dir: str, **trigger) -> StreamingQuery:
+    """Start merging a stream of export lines (one file per micro-batch) into the table."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        previous = latest_version(spark, table_dir, before=batch_id)
+        current = spark.read.parquet(_version_path(table_dir, previous))
+        merged = merge_order_lines(current, staged_batch_lines(batch))
+        merged.write.mode("overwrite").parquet(_version_path(table_dir, batch_id))
+        _record(spark, table_dir, batch_id)
+
+    writer = lines.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The merged order table as of the last applied file."""
+    return spark.read.parquet(_version_path(table_dir, latest_version(spark, table_dir))).drop("line_no")
