@@ -19,6 +19,7 @@ from ecomstar.operators import (
     fact,
     flatten,
     inference,
+    models,
     quality,
     upsert,
 )
@@ -386,3 +387,16 @@ def approx_top_states(spark: SparkSession, folder: str) -> DataFrame:
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder of CSV files as text tables (``folder`` holds the ``*.csv`` files)."""
     return csv.csv_scan(spark, folder).drop(csv.SEQUENCE)
+
+
+# ---- predictive views ------------------------------------------------------------------------
+
+
+def low_score_model(spark: SparkSession, folder: str) -> DataFrame:
+    s = star_from_folder(spark, folder)
+    return models.low_score_model(s.fact_order_items, s.dim_feedbacks, s.dim_sellers)
+
+
+def late_delivery_model(spark: SparkSession, folder: str) -> DataFrame:
+    i = st.read_inputs(spark, folder, (st.ORDERS, st.ORDER_ITEMS, st.USERS, st.SELLERS, st.PRODUCTS))
+    return models.late_delivery_model(i[st.ORDERS], i[st.ORDER_ITEMS], i[st.USERS], i[st.SELLERS], i[st.PRODUCTS])
