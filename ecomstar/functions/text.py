@@ -9,20 +9,40 @@ from pyspark.sql import functions as F
 _RUNS = r"(\p{L}+|\P{L}+)"
 
 
+def quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def title_case_sql(expr: str) -> str:
+    """SQL text of ``title_case`` applied to the SQL expression ``expr``."""
+    runs = _RUNS.replace("\\", "\\\\")
+    return (
+        f"array_join(transform(regexp_extract_all({expr}, '{runs}', 1), "
+        "w -> concat(upper(substring(w, 1, 1)), lower(substring(w, 2)))), '')"
+    )
+
+
 def title_case(col: Column | str) -> Column:
     """Upper-case the first letter of every run of letters and lower-case the rest.
 
     Any non-letter ends a run, so ``KAB. TOLI-TOLI`` becomes ``Kab. Toli-Toli`` (Spark's
     ``initcap`` only starts words after a space).  NULL stays NULL, '' stays ''.
     """
-    runs = F.regexp_extract_all(F.col(col) if isinstance(col, str) else col, F.lit(_RUNS), 1)
+    if isinstance(col, str):
+        return F.expr(title_case_sql(quote(col)))
+    runs = F.regexp_extract_all(col, F.lit(_RUNS), 1)
     cased = F.transform(
         runs, lambda w: F.concat(F.upper(F.substring(w, 1, 1)), F.lower(F.substring(w, 2, 1 << 30)))
     )
     return F.array_join(cased, "")
 
 
+def snake_to_title_sql(expr: str) -> str:
+    return title_case_sql(f"translate({expr}, '_', ' ')")
+
+
 def snake_to_title(col: Column | str) -> Column:
     """``bed_bath_table`` -> ``Bed Bath Table``: underscores to spaces, then title case."""
-    c = F.col(col) if isinstance(col, str) else col
-    return title_case(F.translate(c, "_", " "))
+    if isinstance(col, str):
+        return F.expr(snake_to_title_sql(quote(col)))
+    return title_case(F.translate(col, "_", " "))

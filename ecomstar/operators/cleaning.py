@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ecomstar.functions import first_seen_join, snake_to_title, sorted_join, sorted_number_join, title_case
+from ecomstar.functions import first_seen_join, snake_to_title, sorted_join, sorted_number_join
+from ecomstar.functions.text import title_case_sql
 from ecomstar.operators.occurrence import occurrence_number
 from ecomstar.operators.staged import fill_staged, money_sum
 
@@ -20,7 +21,7 @@ def clean_payments(payments: DataFrame) -> DataFrame:
     and the summed value.  ``order_id`` becomes ``payment_id``; every row counts, repeats too."""
     p = fill_staged(payments)
     return (
-        p.withColumn("payment_type", snake_to_title("payment_type"))
+        p.select("order_id", "payment_sequential", "payment_installments", "payment_value", snake_to_title("payment_type").alias("payment_type"))
         .groupBy(F.col("order_id").alias("payment_id"))
         .agg(
             sorted_number_join("payment_sequential").alias("payment_sequential"),
@@ -56,11 +57,11 @@ def clean_products(products: DataFrame) -> DataFrame:
 def clean_sellers(sellers: DataFrame) -> DataFrame:
     """Zip code to text, city and state to title case."""
     s = fill_staged(sellers)
-    return s.select(
-        F.col("seller_id").cast("string").alias("seller_id"),
-        F.col("seller_zip_code").cast("string").alias("seller_zip_code"),
-        title_case("seller_city").alias("seller_city"),
-        title_case("seller_state").alias("seller_state"),
+    return s.selectExpr(
+        "CAST(seller_id AS STRING) AS seller_id",
+        "CAST(seller_zip_code AS STRING) AS seller_zip_code",
+        f"{title_case_sql('seller_city')} AS seller_city",
+        f"{title_case_sql('seller_state')} AS seller_state",
     )
 
 
@@ -73,22 +74,18 @@ def clean_users(users: DataFrame, seq: str = "ingest_seq") -> DataFrame:
     only distinct values however many records the user has.
     """
     u = fill_staged(users, keep=(seq,))
-    stacked = u.select(
-        F.col("user_name").alias("user_id"),
-        F.col(seq).alias("seq"),
-        F.explode(
-            F.array(
-                F.struct(F.lit("zip").alias("attr"), F.col("customer_zip_code").cast("string").alias("value")),
-                F.struct(F.lit("city").alias("attr"), title_case("customer_city").alias("value")),
-                F.struct(F.lit("state").alias("attr"), title_case("customer_state").alias("value")),
-            )
-        ).alias("a"),
-    ).select("user_id", "seq", "a.attr", "a.value")
+    stacked = u.selectExpr(
+        "user_name AS user_id",
+        f"`{seq}` AS seq",
+        "inline(array("
+        "named_struct('attr', 'zip', 'value', CAST(customer_zip_code AS STRING)), "
+        f"named_struct('attr', 'city', 'value', {title_case_sql('customer_city')}), "
+        f"named_struct('attr', 'state', 'value', {title_case_sql('customer_state')})))",
+    )
     firsts = stacked.groupBy("user_id", "attr", "value").agg(F.min("seq").alias("seq"))
 
     def joined(attr: str) -> F.Column:
-        pair = F.when(F.col("attr") == attr, F.struct("seq", "value"))
-        return first_seen_join(pair)
+        return first_seen_join(f"CASE WHEN attr = '{attr}' THEN struct(seq, value) END")
 
     return firsts.groupBy("user_id").agg(
         joined("zip").alias("user_zip_code"),

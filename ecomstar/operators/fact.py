@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ecomstar.functions import in_calendar_date_key, time_key
+from ecomstar.functions.keys import in_calendar_date_key_sql, time_key_sql
 from ecomstar.operators.calendar import DEFAULT_END, DEFAULT_START
 
 # The five timestamps of an order and the role names of their keys.
@@ -53,44 +53,52 @@ FACT_SCHEMA = T.StructType(
 )
 
 
-def key_columns(start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END) -> dict[str, Column]:
-    """The ten calendar and clock keys of an order row, by fact column name.
+def key_sql(start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END) -> dict[str, str]:
+    """The ten calendar and clock keys of an order row as SQL text, by fact column name.
 
     A date key is NULL when the date falls outside ``[start, end]``; the time key is always set
     for a non-NULL timestamp.
     """
-    cols: dict[str, Column] = {}
+    cols: dict[str, str] = {}
     for ts, role in TIMESTAMP_ROLES:
-        cols[f"{role}DateKey"] = in_calendar_date_key(ts, start, end)
-        cols[f"{role}TimeKey"] = time_key(ts)
+        cols[f"{role}DateKey"] = in_calendar_date_key_sql(ts, start, end)
+        cols[f"{role}TimeKey"] = time_key_sql(ts)
     return cols
 
 
-def measure_columns(start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END) -> dict[str, Column]:
-    """Late flag, days late floored at 0, and shipping days, by fact column name."""
-    keys = key_columns(start, end)
+def measure_sql(start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END) -> dict[str, str]:
+    """Late flag, days late floored at 0, and shipping days as SQL text, by fact column name."""
+    keys = key_sql(start, end)
     delivered, estimated = keys["DeliveredDateKey"], keys["EstimatedDeliveryDateKey"]
-    late = delivered.isNotNull() & estimated.isNotNull() & (delivered > estimated)
-    diff = F.datediff(F.to_date("delivered_date"), F.to_date("estimated_time_delivery"))
-    delay = F.when(delivered.isNotNull() & estimated.isNotNull(), F.when(diff < 0, 0).otherwise(diff))
+    both = f"({delivered}) IS NOT NULL AND ({estimated}) IS NOT NULL"
+    diff = "datediff(to_date(delivered_date), to_date(estimated_time_delivery))"
     return {
-        "DeliveryDelayCheck": F.when(late, "TRUE").otherwise("FALSE"),
-        "DeliveryDelayDays": delay.cast("int"),
-        "ShippingDays": F.datediff(F.to_date("delivered_date"), F.to_date("pickup_date")).cast("int"),
+        "DeliveryDelayCheck": f"CASE WHEN {both} AND ({delivered}) > ({estimated}) THEN 'TRUE' ELSE 'FALSE' END",
+        "DeliveryDelayDays": f"CAST(CASE WHEN {both} THEN CASE WHEN {diff} < 0 THEN 0 ELSE {diff} END END AS INT)",
+        "ShippingDays": "CAST(datediff(to_date(delivered_date), to_date(pickup_date)) AS INT)",
     }
 
 
+def key_columns(start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END) -> dict[str, Column]:
+    """``key_sql`` as Columns."""
+    return {n: F.expr(e) for n, e in key_sql(start, end).items()}
+
+
+def measure_columns(start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END) -> dict[str, Column]:
+    """``measure_sql`` as Columns."""
+    return {n: F.expr(e) for n, e in measure_sql(start, end).items()}
+
+
 def date_time_keys(orders: DataFrame, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END) -> DataFrame:
     """One row per order row: ``order_id`` and its ten calendar and clock keys."""
-    keys = key_columns(start, end)
+    keys = key_sql(start, end)
     ordered = [name for pair in zip(DATE_KEY_COLUMNS, TIME_KEY_COLUMNS) for name in pair]
-    return orders.select("order_id", *[keys[n].alias(n) for n in ordered])
+    return orders.selectExpr("order_id", *[f"{keys[n]} AS {n}" for n in ordered])
 
 
 def delivery_measures(orders: DataFrame, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END) -> DataFrame:
     """One row per order row: ``order_id``, the late flag, days late and shipping days."""
-    m = measure_columns(start, end)
-    return orders.select("order_id", *[c.alias(n) for n, c in m.items()])
+    return orders.selectExpr("order_id", *[f"{e} AS {n}" for n, e in measure_sql(start, end).items()])
 
 
 def fact_order_items(
@@ -114,15 +122,13 @@ def fact_order_items(
     build) every attached id has its dimension row, so the lookup is skipped and the id is used
     as is.
     """
-    keys = key_columns(start, end)
-    measures = measure_columns(start, end)
-    o = orders_d.select(
+    o = orders_d.selectExpr(
         "order_id",
         "user_id",
         "order_status",
         "feedback_id",
-        *[c.alias(n) for n, c in keys.items()],
-        *[c.alias(n) for n, c in measures.items()],
+        *[f"{e} AS {n}" for n, e in key_sql(start, end).items()],
+        *[f"{e} AS {n}" for n, e in measure_sql(start, end).items()],
     )
     if dim_feedbacks is not None:
         fb = dim_feedbacks.select(F.col("FeedbackID"))

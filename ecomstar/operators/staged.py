@@ -12,19 +12,22 @@ MONEY = "decimal(24,6)"
 
 
 def fill_staged(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Replace NULL numbers by 0 and NULL strings by ''; timestamps and ``keep`` stay as they are."""
-    cols = []
+    """Replace NULL numbers by 0 and NULL strings by ''; timestamps and ``keep`` stay as they are.
+
+    Built as one ``selectExpr`` so even a wide table is a single projection parsed on the JVM.
+    """
+    exprs = []
     for field in df.schema.fields:
-        c = F.col(field.name)
+        q = "`" + field.name.replace("`", "``") + "`"
         if field.name in keep:
-            cols.append(c)
+            exprs.append(q)
         elif isinstance(field.dataType, T.StringType):
-            cols.append(F.coalesce(c, F.lit("")).alias(field.name))
+            exprs.append(f"coalesce({q}, '') AS {q}")
         elif isinstance(field.dataType, (T.IntegralType, T.FractionalType)):
-            cols.append(F.coalesce(c, F.lit(0).cast(field.dataType)).alias(field.name))
+            exprs.append(f"coalesce({q}, CAST(0 AS {field.dataType.simpleString()})) AS {q}")
         else:
-            cols.append(c)
-    return df.select(*cols)
+            exprs.append(q)
+    return df.selectExpr(*exprs)
 
 
 def money_sum(col: str) -> F.Column:

@@ -1,90 +1,137 @@
 """Lazy construction of the cleaned layer and the star schema from the staged inputs.
 
-Nothing here runs a job: the returned DataFrames form one plan from the staged tables to the
-fact, which Catalyst prunes to the columns each query needs.
+Nothing here runs a job, and nothing is even planned until it is used: each table is built on
+first access, so a query that needs only the fact never builds the product or seller tables.
+The returned DataFrames form one plan from the staged tables to the answer, which Catalyst
+prunes to the columns the answer needs.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, fields
+from collections.abc import Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ecomstar.operators import calendar, cleaning, dimensions, fact
 from ecomstar.sources import staging as st
 
+LAYER_TABLES = (
+    "payment_d",
+    "feedback_d",
+    "products_d",
+    "sellers_d",
+    "users_d",
+    "orders_d",
+    "order_item_d",
+    "date_d",
+    "times_d",
+)
+STAR_TABLES = ("dim_users", "dim_feedbacks", "dim_payments", "dim_products", "dim_sellers", "fact_order_items")
+
 
-@dataclass(frozen=True)
 class CleanedLayer:
-    payment_d: DataFrame
-    feedback_d: DataFrame
-    products_d: DataFrame
-    sellers_d: DataFrame
-    users_d: DataFrame
-    orders_d: DataFrame
-    order_item_d: DataFrame
-    date_d: DataFrame
-    times_d: DataFrame
-    start: dt.date = calendar.DEFAULT_START
-    end: dt.date = calendar.DEFAULT_END
+    """The seven cleaned tables plus calendar and clock.  Feedback is cleaned once and the same
+    result feeds both ``feedback_d`` and the ids attached to ``orders_d``."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        inputs: Mapping[str, DataFrame],
+        start: dt.date = calendar.DEFAULT_START,
+        end: dt.date = calendar.DEFAULT_END,
+    ):
+        self.spark, self.inputs, self.start, self.end = spark, inputs, start, end
+
+    @cached_property
+    def payment_d(self) -> DataFrame:
+        return cleaning.clean_payments(self.inputs[st.PAYMENTS])
+
+    @cached_property
+    def feedback_d(self) -> DataFrame:
+        return cleaning.clean_feedback(self.inputs[st.FEEDBACK])
+
+    @cached_property
+    def products_d(self) -> DataFrame:
+        return cleaning.clean_products(self.inputs[st.PRODUCTS])
+
+    @cached_property
+    def sellers_d(self) -> DataFrame:
+        return cleaning.clean_sellers(self.inputs[st.SELLERS])
+
+    @cached_property
+    def users_d(self) -> DataFrame:
+        return cleaning.clean_users(self.inputs[st.USERS])
+
+    @cached_property
+    def orders_d(self) -> DataFrame:
+        return cleaning.clean_orders(self.inputs[st.ORDERS], self.feedback_d)
+
+    @cached_property
+    def order_item_d(self) -> DataFrame:
+        return cleaning.clean_order_items(self.inputs[st.ORDER_ITEMS])
+
+    @cached_property
+    def date_d(self) -> DataFrame:
+        return calendar.date_dimension(self.spark, self.start, self.end)
+
+    @cached_property
+    def times_d(self) -> DataFrame:
+        return calendar.time_dimension(self.spark)
 
     def tables(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self) if f.name not in ("start", "end")}
+        return {n: getattr(self, n) for n in LAYER_TABLES}
 
 
-@dataclass(frozen=True)
 class Star:
-    dim_users: DataFrame
-    dim_feedbacks: DataFrame
-    dim_payments: DataFrame
-    dim_products: DataFrame
-    dim_sellers: DataFrame
-    fact_order_items: DataFrame
+    """Five dimensions and the fact over a cleaned layer."""
+
+    def __init__(self, layer: CleanedLayer):
+        self.layer = layer
+
+    @cached_property
+    def dim_users(self) -> DataFrame:
+        return dimensions.dim_users(self.layer.users_d)
+
+    @cached_property
+    def dim_feedbacks(self) -> DataFrame:
+        return dimensions.dim_feedbacks(self.layer.feedback_d)
+
+    @cached_property
+    def dim_payments(self) -> DataFrame:
+        return dimensions.dim_payments(self.layer.payment_d)
+
+    @cached_property
+    def dim_products(self) -> DataFrame:
+        return dimensions.dim_products(self.layer.products_d)
+
+    @cached_property
+    def dim_sellers(self) -> DataFrame:
+        return dimensions.dim_sellers(self.layer.sellers_d)
+
+    @cached_property
+    def fact_order_items(self) -> DataFrame:
+        layer = self.layer
+        return fact.fact_order_items(
+            layer.orders_d, layer.order_item_d, self.dim_payments, self.dim_users, None, layer.start, layer.end
+        )
 
     def tables(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self)}
+        return {n: getattr(self, n) for n in STAR_TABLES}
 
 
 def cleaned_layer(
     spark: SparkSession,
-    inputs: dict[str, DataFrame],
+    inputs: Mapping[str, DataFrame],
     start: dt.date = calendar.DEFAULT_START,
     end: dt.date = calendar.DEFAULT_END,
 ) -> CleanedLayer:
-    """The seven cleaned tables plus calendar and clock.  Feedback is cleaned once and the same
-    result feeds both ``feedback_d`` and the ids attached to ``orders_d``."""
-    feedback_d = cleaning.clean_feedback(inputs[st.FEEDBACK])
-    return CleanedLayer(
-        payment_d=cleaning.clean_payments(inputs[st.PAYMENTS]),
-        feedback_d=feedback_d,
-        products_d=cleaning.clean_products(inputs[st.PRODUCTS]),
-        sellers_d=cleaning.clean_sellers(inputs[st.SELLERS]),
-        users_d=cleaning.clean_users(inputs[st.USERS]),
-        orders_d=cleaning.clean_orders(inputs[st.ORDERS], feedback_d),
-        order_item_d=cleaning.clean_order_items(inputs[st.ORDER_ITEMS]),
-        date_d=calendar.date_dimension(spark, start, end),
-        times_d=calendar.time_dimension(spark),
-        start=start,
-        end=end,
-    )
+    return CleanedLayer(spark, inputs, start, end)
 
 
 def star_schema(layer: CleanedLayer) -> Star:
-    """Five dimensions and the fact over a cleaned layer."""
-    d_users = dimensions.dim_users(layer.users_d)
-    d_feedbacks = dimensions.dim_feedbacks(layer.feedback_d)
-    d_payments = dimensions.dim_payments(layer.payment_d)
-    return Star(
-        dim_users=d_users,
-        dim_feedbacks=d_feedbacks,
-        dim_payments=d_payments,
-        dim_products=dimensions.dim_products(layer.products_d),
-        dim_sellers=dimensions.dim_sellers(layer.sellers_d),
-        fact_order_items=fact.fact_order_items(
-            layer.orders_d, layer.order_item_d, d_payments, d_users, None, layer.start, layer.end
-        ),
-    )
+    return Star(layer)
 
 
 def star_from_folder(
@@ -93,5 +140,5 @@ def star_from_folder(
     start: dt.date = calendar.DEFAULT_START,
     end: dt.date = calendar.DEFAULT_END,
 ) -> Star:
-    """Open the staged tables of ``folder`` and return the (lazy) star schema over them."""
+    """The (lazy) star schema over the staged tables of ``folder``."""
     return star_schema(cleaned_layer(spark, st.read_inputs(spark, folder), start, end))

@@ -65,7 +65,7 @@ def build_intermediate_layer(
 
     table_replace(layer.feedback_d, namespace, "feedback_d")
     orders_d = clean_orders(inputs["order_dataset"], spark.table(q("feedback_d")))
-    tables = layer.tables()
+    tables = {n: getattr(layer, n) for n in INTERMEDIATE_TABLES if n != "orders_d"}
     tables["orders_d"] = orders_d
     for name in INTERMEDIATE_TABLES:
         if name != "feedback_d":
