@@ -167,13 +167,20 @@ def staging_violations(inputs: dict[str, DataFrame]) -> DataFrame:
     frames = []
     for table, key in STAGED_KEYS.items():
         df = inputs[table]
-        row = F.to_json(F.struct(*df.columns))
+        # One grouping of identical rows serves both rules: a blank-key group yields all its
+        # rows, a repeated group yields its copies beyond the first.
+        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        row = F.to_json(F.struct(*df.columns)).alias("row")
         blank = F.col(key).isNull() | (F.trim(F.col(key).cast("string")) == "")
-        frames.append(df.where(blank).select(F.lit(table).alias("table_name"), F.lit("blank_key").alias("rule"), row.alias("row")))
-        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-        extra = groups.select(*df.columns, F.explode(F.sequence(F.lit(2), F.col("_n"))).alias("_copy"))
         frames.append(
-            extra.select(F.lit(table).alias("table_name"), F.lit("exact_repeat").alias("rule"), F.to_json(F.struct(*df.columns)).alias("row"))
+            groups.where(blank)
+            .select(*df.columns, F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_copy"))
+            .select(F.lit(table).alias("table_name"), F.lit("blank_key").alias("rule"), row)
+        )
+        frames.append(
+            groups.where(F.col("_n") > 1)
+            .select(*df.columns, F.explode(F.sequence(F.lit(2), F.col("_n"))).alias("_copy"))
+            .select(F.lit(table).alias("table_name"), F.lit("exact_repeat").alias("rule"), row)
         )
     for rule, child, ccol, parent, pcol in STAGED_REFERENCES:
         c, p = inputs[child], inputs[parent].select(F.col(pcol).alias("_parent")).distinct()
