@@ -1,55 +1,84 @@
 """Order export files merged into the order table as they land, one file per micro-batch.
 
-Each micro-batch reads the table version left by the previous batch, merges the file's lines
-(latest line per order wins, see ``merge_order_lines``) and writes the result as the version
-of its own batch id, then records that version.  A re-run batch rewrites the same version, and
-a file seen again changes nothing, so replays after a stop are harmless.
+The order table is stored partitioned by a hash bucket of the order id.  Each micro-batch
+merges its file's lines (latest line per order wins, see ``merge_order_lines``) into the
+buckets those ids fall in, and rewrites only those buckets (dynamic partition overwrite of a
+checkpointed result), so a file costs in proportion to the buckets it touches, not to the table.
+Applying a file again changes nothing, and a batch re-run after a stop reads the buckets as the
+interrupted run left them and merges to the same result.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ecomstar.operators.upsert import as_merge_table, merge_order_lines, staged_batch_lines
+from ecomstar.session import shared_root
 
-BASE_VERSION = -1
+DEFAULT_BUCKETS = 64
+BUCKET = "_bucket"
 
+STORED_SCHEMA = T.StructType(
+    [
+        T.StructField("order_id", T.StringType()),
+        T.StructField("user_name", T.StringType()),
+        T.StructField("order_status", T.StringType()),
+        T.StructField("order_date", T.TimestampNTZType()),
+        T.StructField("order_approved_date", T.TimestampNTZType()),
+        T.StructField("pickup_date", T.TimestampNTZType()),
+        T.StructField("delivered_date", T.TimestampNTZType()),
+        T.StructField("estimated_time_delivery", T.TimestampNTZType()),
+        T.StructField("source", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField(BUCKET, T.IntegerType()),
+    ]
+)
 
-def _version_path(table_dir: str, version: int) -> str:
-    return f"{table_dir}/version={version}"
 
+def _bucket(buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(F.col("order_id")), F.lit(buckets)).cast("int")
 
-def latest_version(spark: SparkSession, table_dir: str, before: int | None = None) -> int:
-    """The newest recorded version (below ``before`` when given)."""
-    log = spark.read.parquet(f"{table_dir}/_versions")
-    if before is not None:
-        log = log.where(F.col("version") < before)
-    return log.agg(F.max("version")).first()[0]
 
+def _write_buckets(df: DataFrame, table_dir: str) -> None:
+    (
+        df.select(*[f.name for f in STORED_SCHEMA.fields])
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(table_dir)
+    )
 
-def _record(spark: SparkSession, table_dir: str, version: int) -> None:
-    spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(f"{table_dir}/_versions")
 
+def _read(spark: SparkSession, table_dir: str) -> DataFrame:
+    return spark.read.schema(STORED_SCHEMA).parquet(table_dir)
 
-def initialise_table(orders: DataFrame, table_dir: str) -> None:
-    """Write the starting order table as the base version."""
-    spark = orders.sparkSession
-    as_merge_table(orders).write.mode("overwrite").parquet(_version_path(table_dir, BASE_VERSION))
-    _record(spark, table_dir, BASE_VERSION)
 
+def initialise_table(orders: DataFrame, table_dir: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Write the starting order table, bucketed by order id."""
+    _write_buckets(as_merge_table(orders).withColumn(BUCKET, _bucket(buckets)), table_dir)
 
-def start_batch_merge(lines: DataFrame, table_dir: str, checkpoint_dir: str, **trigger) -> StreamingQuery:
+
+def merge_file(spark: SparkSession, batch: DataFrame, table_dir: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Merge one file's lines into the buckets its order ids fall in."""
+    shared_root(spark)
+    lines = staged_batch_lines(batch).withColumn(BUCKET, _bucket(buckets))
+    touched = lines.select(BUCKET).distinct()
+    current = _read(spark, table_dir).join(touched, BUCKET, "left_semi").drop(BUCKET)
+    merged = merge_order_lines(current, lines.drop(BUCKET)).withColumn(BUCKET, _bucket(buckets))
+    # Materialise before overwriting the buckets it was read from.
+    _write_buckets(merged.checkpoint(), table_dir)
+
+
+def start_batch_merge(
+    lines: DataFrame, table_dir: str, checkpoint_dir: str, buckets: int = DEFAULT_BUCKETS, **trigger
+) -> StreamingQuery:
     """Start merging a stream of export lines (one file per micro-batch) into the table."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        previous = latest_version(spark, table_dir, before=batch_id)
-        current = spark.read.parquet(_version_path(table_dir, previous))
-        merged = merge_order_lines(current, staged_batch_lines(batch))
-        merged.write.mode("overwrite").parquet(_version_path(table_dir, batch_id))
-        _record(spark, table_dir, batch_id)
+        merge_file(batch.sparkSession, batch, table_dir, buckets)
 
     writer = lines.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -57,4 +86,4 @@ def start_batch_merge(lines: DataFrame, table_dir: str, checkpoint_dir: str, **t
 
 def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The merged order table as of the last applied file."""
-    return spark.read.parquet(_version_path(table_dir, latest_version(spark, table_dir))).drop("line_no")
+    return _read(spark, table_dir).drop(BUCKET, "line_no")
