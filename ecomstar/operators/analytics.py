@@ -28,8 +28,11 @@ def total_orders(fact: DataFrame) -> DataFrame:
     return fact.agg(F.count_distinct("OrderID").alias("total_orders"))
 
 
-def total_revenue(fact: DataFrame) -> DataFrame:
-    """Sum of ``PaymentValue`` over all fact rows (an order's payment counts once per row)."""
+def total_revenue(fact: DataFrame, per_order: bool = False) -> DataFrame:
+    """Sum of ``PaymentValue`` over all fact rows, as the dashboard shows it: an order's
+    payment counts once per fact row.  ``per_order=True`` counts each order's payment once."""
+    if per_order:
+        return revenue_per_order(fact).select("total_revenue")
     total = F.sum(F.col("PaymentValue").cast(MONEY)).cast("double")
     return fact.agg(F.coalesce(total, F.lit(0.0)).alias("total_revenue"))
 

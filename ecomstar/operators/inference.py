@@ -26,11 +26,13 @@ def _is_whole(v: Column) -> Column:
 
 
 def profile(df: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per column: counts of numbers, fractional numbers and parsable timestamps."""
+    """One row per column: counts of present values, numbers, fractional numbers and parsable
+    timestamps."""
     aggs = []
     for i, c in enumerate(columns):
         v = null_if_missing(F.col(c).cast("string"))
         aggs += [
+            F.count(v).alias(f"p{i}"),
             F.count_if(is_decimal_number(v)).alias(f"n{i}"),
             F.count_if(is_decimal_number(v) & ~_is_whole(v)).alias(f"f{i}"),
             F.count_if(parse_timestamp(v).isNotNull()).alias(f"t{i}"),
@@ -40,6 +42,7 @@ def profile(df: DataFrame, columns: list[str]) -> DataFrame:
         *[
             F.struct(
                 F.lit(c).alias("column_name"),
+                F.col(f"p{i}").alias("present"),
                 F.col(f"n{i}").alias("numbers"),
                 F.col(f"f{i}").alias("fractions"),
                 F.col(f"t{i}").alias("timestamps"),
@@ -50,22 +53,41 @@ def profile(df: DataFrame, columns: list[str]) -> DataFrame:
     return stats.select(F.explode(rows).alias("r")).select("r.*")
 
 
-def infer_schema(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def infer_schema(
+    df: DataFrame, columns: list[str] | None = None, mode: str = "any", overrides: dict[str, str] | None = None
+) -> DataFrame:
     """``column_name, inferred_type`` for each column, one of bigint, double, timestamp_ntz or
-    string (lazy; one aggregation when evaluated)."""
+    string (lazy; one aggregation when evaluated).
+
+    ``mode='any'``: one number makes a column numeric (and its other text 0), one parsable
+    value makes it a timestamp.  ``mode='all'``: a column is numeric or a timestamp only when
+    every present value is, so stray text never turns into zeros.  ``overrides`` pins the type
+    of named columns, for instance ids that must stay text.
+    """
+    if mode not in ("any", "all"):
+        raise ValueError("mode must be 'any' or 'all'")
     cols = columns or df.columns
     p = profile(df, cols)
+    if mode == "any":
+        numeric, temporal = F.col("numbers") > 0, F.col("timestamps") > 0
+    else:
+        numeric = (F.col("present") > 0) & (F.col("numbers") == F.col("present"))
+        temporal = (F.col("present") > 0) & (F.col("timestamps") == F.col("present"))
     inferred = (
-        F.when(F.col("numbers") > 0, F.when(F.col("fractions") > 0, DOUBLE).otherwise(BIGINT))
-        .when(F.col("timestamps") > 0, TIMESTAMP)
+        F.when(numeric, F.when(F.col("fractions") > 0, DOUBLE).otherwise(BIGINT))
+        .when(temporal, TIMESTAMP)
         .otherwise(STRING)
     )
+    for name, type_name in (overrides or {}).items():
+        inferred = F.when(F.col("column_name") == name, F.lit(type_name)).otherwise(inferred)
     return p.select("column_name", inferred.alias("inferred_type"))
 
 
-def inferred_types(df: DataFrame, columns: list[str] | None = None) -> dict[str, str]:
+def inferred_types(
+    df: DataFrame, columns: list[str] | None = None, mode: str = "any", overrides: dict[str, str] | None = None
+) -> dict[str, str]:
     """Run ``infer_schema`` and return it as a dict (collects one row per column)."""
-    return {r["column_name"]: r["inferred_type"] for r in infer_schema(df, columns).collect()}
+    return {r["column_name"]: r["inferred_type"] for r in infer_schema(df, columns, mode, overrides).collect()}
 
 
 def coerce_value(col: Column | str, type_name: str) -> Column:

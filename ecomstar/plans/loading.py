@@ -14,12 +14,20 @@ log = logging.getLogger(__name__)
 PASS_THROUGH = ("source_file", "line_no", "table_name", "_seq")
 
 
-def full_load(text: DataFrame, namespace: str, table: str, location: str | None = None) -> tuple[str, dict[str, str]]:
+def full_load(
+    text: DataFrame,
+    namespace: str,
+    table: str,
+    location: str | None = None,
+    mode: str = "any",
+    overrides: dict[str, str] | None = None,
+) -> tuple[str, dict[str, str]]:
     """Infer one type per column over all lines, cast every line to it and (re)create the
     staging table ``namespace.table``.  Returns the table name and the inferred schema, which
-    is also logged.  Bookkeeping columns (file, line, sequence) pass through unchanged."""
+    is also logged.  Bookkeeping columns (file, line, sequence) pass through unchanged;
+    ``mode`` and ``overrides`` are as in ``infer_schema``."""
     columns = [c for c in text.columns if c not in PASS_THROUGH]
-    schema = inferred_types(text, columns)
+    schema = inferred_types(text, columns, mode, overrides)
     log.info("inferred schema for %s.%s: %s", namespace, table, schema)
     typed = coerce_and_fill(text, schema)
     return table_replace(typed, namespace, table, location), schema

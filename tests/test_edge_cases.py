@@ -206,3 +206,17 @@ def test_peak_month(spark, month, expected):
     f = spark.createDataFrame([(20180101,), (20180201,), (20180202,), (None,)], "OrderDateKey long")
     rows = analytics.peak_month(f, month).collect()
     assert (tuple(rows[0]) if rows else None) == expected
+
+
+def test_inference_modes_and_overrides(spark):
+    rows = [("007", "12", "2018-01-02 03:04:05"), ("abc", "13", "soon"), (None, "14", None)]
+    df = spark.createDataFrame(rows, "id string, n string, t string")
+    assert inference.inferred_types(df) == {"id": "bigint", "n": "bigint", "t": "timestamp_ntz"}
+    assert inference.inferred_types(df, mode="all") == {"id": "string", "n": "bigint", "t": "string"}
+    assert inference.inferred_types(df, overrides={"id": "string"})["id"] == "string"
+
+
+def test_revenue_per_order_option(spark):
+    f = spark.createDataFrame([("o", 100.0), ("o", 100.0), ("p", 5.0)], "OrderID string, PaymentValue double")
+    assert analytics.total_revenue(f).first()[0] == 205.0
+    assert analytics.total_revenue(f, per_order=True).first()[0] == 105.0
