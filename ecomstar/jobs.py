@@ -400,3 +400,8 @@ def low_score_model(spark: SparkSession, folder: str) -> DataFrame:
 def late_delivery_model(spark: SparkSession, folder: str) -> DataFrame:
     i = st.read_inputs(spark, folder, (st.ORDERS, st.ORDER_ITEMS, st.USERS, st.SELLERS, st.PRODUCTS))
     return models.late_delivery_model(i[st.ORDERS], i[st.ORDER_ITEMS], i[st.USERS], i[st.SELLERS], i[st.PRODUCTS])
+
+
+def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    s = star_from_folder(spark, folder)
+    return analytics.seller_scorecard(s.fact_order_items, s.dim_sellers, s.dim_feedbacks)

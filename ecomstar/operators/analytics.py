@@ -256,3 +256,42 @@ def state_geo_frequency(fact: DataFrame, coordinates: DataFrame, k: int = 20) ->
     return joined.select("State", "PurchaseFrequency", "Latitude", "Longitude").orderBy(
         F.desc("PurchaseFrequency"), F.col("State").asc_nulls_first()
     )
+
+
+def seller_scorecard(fact: DataFrame, dim_sellers: DataFrame, dim_feedbacks: DataFrame) -> DataFrame:
+    """Per seller with fact rows: its state, fact rows, distinct orders, share of rows delivered
+    late (NULL delay counts as not late), mean shipping days and mean review score of the rows
+    with a scored review.
+
+    Volume measures come from one aggregation per seller; review scores from the fact first
+    reduced to (seller, review) pairs, so the review lookup joins one row per pair and a seller
+    with a tenth of all rows is combined on the map side.
+    """
+    rows = fact.where(F.col("SellerID").isNotNull())
+    volume = rows.groupBy("SellerID").agg(
+        F.count(F.lit(1)).alias("TotalRows"),
+        F.count_distinct("OrderID").alias("Orders"),
+        F.count_if(F.col("DeliveryDelayDays") > 0).alias("_late"),
+        F.avg("ShippingDays").alias("AvgShippingDays"),
+    )
+    per_review = rows.where(F.col("FeedbackID").isNotNull()).groupBy("SellerID", "FeedbackID").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    scores = (
+        per_review.join(dim_feedbacks.select("FeedbackID", "FeedbackScore").where(F.col("FeedbackScore").isNotNull()), "FeedbackID")
+        .groupBy("SellerID")
+        .agg((F.sum(F.col("FeedbackScore") * F.col("n")).cast("double") / F.sum("n")).alias("AvgReviewScore"))
+    )
+    return (
+        volume.join(scores, "SellerID", "left")
+        .join(dim_sellers.select("SellerID", "SellerState"), "SellerID", "left")
+        .select(
+            "SellerID",
+            "SellerState",
+            "TotalRows",
+            "Orders",
+            (F.col("_late").cast("double") / F.col("TotalRows")).alias("LateShare"),
+            "AvgShippingDays",
+            "AvgReviewScore",
+        )
+    )
