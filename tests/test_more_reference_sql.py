@@ -6,7 +6,8 @@ import pytest
 from compare import assert_same_rows
 
 from ecomstar import jobs
-from ecomstar.operators import flatten_sql, inference_sql, quality_sql, upsert_sql
+from ecomstar.operators import analytics_sql, flatten_sql, inference_sql, quality_sql, upsert_sql
+from ecomstar.plans import warehouse_sql
 
 CASES = {
     "infer_schema": (jobs.infer_schema, inference_sql.INFER_SCHEMA_SQL),
@@ -38,3 +39,25 @@ def test_matches_reference_sql(spark, data_root, folder, name):
     path = os.path.join(data_root, folder)
     job, sql = CASES[name]
     assert_same_rows(job(spark, path), path, sql)
+
+
+BUILDS = {
+    "build_intermediate_layer": (jobs.build_intermediate_layer, warehouse_sql.BUILD_INTERMEDIATE_LAYER_SQL),
+    "build_star_schema": (jobs.build_star_schema, warehouse_sql.BUILD_STAR_SCHEMA_SQL),
+    "warehouse_rebuild": (jobs.warehouse_rebuild, warehouse_sql.WAREHOUSE_REBUILD_SQL),
+    "dashboard_refresh": (jobs.dashboard_refresh, warehouse_sql.DASHBOARD_REFRESH_SQL),
+    "seller_scorecard": (jobs.seller_scorecard, analytics_sql.SELLER_SCORECARD_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(BUILDS))
+def test_builds_report_the_rows_written(spark, data_root, name):
+    path = os.path.join(data_root, "sf0.01")
+    job, sql = BUILDS[name]
+    assert_same_rows(job(spark, path), path, sql)
+
+
+def test_rebuild_twice_gives_identical_tables(spark, data_root):
+    path = os.path.join(data_root, "odd")
+    first = sorted(jobs.warehouse_rebuild(spark, path).collect())
+    assert first == sorted(jobs.warehouse_rebuild(spark, path).collect())
