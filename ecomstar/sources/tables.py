@@ -52,3 +52,27 @@ def table_append(df: DataFrame, qualified_table: str) -> None:
     spark = df.sparkSession
     target = spark.table(qualified_table).schema
     conform_to(df, target).write.insertInto(qualified_table)
+
+
+def jdbc_scan(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    partition_column: str,
+    lower_bound: int,
+    upper_bound: int,
+    num_partitions: int,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Read a database table whole, split into ``num_partitions`` range queries on a numeric
+    ``partition_column`` so the executors fetch it in parallel.  The bounds only shape the
+    ranges; rows outside them are still read (by the first and last range)."""
+    return spark.read.jdbc(
+        url,
+        table,
+        column=partition_column,
+        lowerBound=lower_bound,
+        upperBound=upper_bound,
+        numPartitions=num_partitions,
+        properties=properties or {},
+    )
