@@ -405,3 +405,7 @@ def late_delivery_model(spark: SparkSession, folder: str) -> DataFrame:
 def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     s = star_from_folder(spark, folder)
     return analytics.seller_scorecard(s.fact_order_items, s.dim_sellers, s.dim_feedbacks)
+
+
+def repeat_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.repeat_buyers(st.read_table(spark, folder, st.ORDERS))

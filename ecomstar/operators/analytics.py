@@ -295,3 +295,39 @@ def seller_scorecard(fact: DataFrame, dim_sellers: DataFrame, dim_feedbacks: Dat
             "AvgReviewScore",
         )
     )
+
+
+def repeat_buyers(orders: DataFrame, window_days: int = 90) -> DataFrame:
+    """Monthly buyer cohorts: per month of a buyer's first order, the new buyers, how many of
+    them placed a second order within ``window_days`` of the first, and that share.
+
+    Orders are de-duplicated by (order, buyer, time); an order without a time or buyer is left
+    out.  The first order per buyer is a ``min`` over (time, order id), combined map-side; the
+    second is the earliest later order, found by joining each buyer's orders to the first, so
+    even a buyer with a large share of all orders never sits in one task (adaptive execution
+    splits the skewed join partition).
+    """
+    o = (
+        orders.where(F.col("order_date").isNotNull() & (F.coalesce(F.trim("user_name"), F.lit("")) != ""))
+        .select("order_id", "user_name", "order_date")
+        .distinct()
+    )
+    first = o.groupBy("user_name").agg(F.min(F.struct("order_date", "order_id")).alias("_first"))
+    later = o.join(first, "user_name").where(F.struct("order_date", "order_id") > F.col("_first"))
+    second = later.groupBy("user_name").agg(F.min("order_date").alias("_second"))
+    buyers = first.join(second, "user_name", "left").select(
+        F.col("_first.order_date").alias("_first_date"), "_second"
+    )
+    within = F.col("_second") <= F.col("_first_date") + F.expr(f"INTERVAL {int(window_days)} DAYS")
+    cohort = F.format_string("%04d-%02d", F.year("_first_date"), F.month("_first_date"))
+    return (
+        buyers.groupBy(cohort.alias("CohortMonth"))
+        .agg(F.count(F.lit(1)).alias("NewBuyers"), F.count_if(within).alias("RepeatBuyers"))
+        .select(
+            "CohortMonth",
+            "NewBuyers",
+            "RepeatBuyers",
+            (F.col("RepeatBuyers").cast("double") / F.col("NewBuyers")).alias("RepeatShare"),
+        )
+        .orderBy("CohortMonth")
+    )

@@ -129,3 +129,19 @@ LEFT JOIN ({DIM_SELLERS_SQL}) s ON f.SellerID = s.SellerID
 WHERE f.SellerID IS NOT NULL
 GROUP BY f.SellerID, s.SellerState"""
 )
+
+REPEAT_BUYERS_SQL = """
+WITH o AS (
+  SELECT DISTINCT order_id, user_name, order_date FROM order_dataset
+  WHERE order_date IS NOT NULL AND coalesce(trim(user_name), '') <> ''
+), r AS (
+  SELECT user_name, order_date, row_number() OVER (PARTITION BY user_name ORDER BY order_date, order_id) AS rn FROM o
+), b AS (
+  SELECT user_name, max(order_date) FILTER (WHERE rn = 1) AS first_date, max(order_date) FILTER (WHERE rn = 2) AS second_date
+  FROM r GROUP BY user_name
+)
+SELECT strftime(first_date, '%Y-%m') AS CohortMonth, count(*) AS NewBuyers,
+       count(*) FILTER (WHERE second_date <= first_date + INTERVAL 90 DAY) AS RepeatBuyers,
+       CAST(count(*) FILTER (WHERE second_date <= first_date + INTERVAL 90 DAY) AS DOUBLE) / count(*) AS RepeatShare
+FROM b GROUP BY 1 ORDER BY 1
+"""

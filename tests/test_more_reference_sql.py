@@ -47,6 +47,7 @@ BUILDS = {
     "warehouse_rebuild": (jobs.warehouse_rebuild, warehouse_sql.WAREHOUSE_REBUILD_SQL),
     "dashboard_refresh": (jobs.dashboard_refresh, warehouse_sql.DASHBOARD_REFRESH_SQL),
     "seller_scorecard": (jobs.seller_scorecard, analytics_sql.SELLER_SCORECARD_SQL),
+    "repeat_buyers": (jobs.repeat_buyers, analytics_sql.REPEAT_BUYERS_SQL),
 }
 
 
