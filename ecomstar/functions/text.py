@@ -13,13 +13,20 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+# Text made only of letters and spaces: there, title case is exactly ``initcap`` (words start
+# after a space), which runs inside generated code.  Anything else takes the run-by-run path.
+_LETTERS_AND_SPACES = r"^[\p{L} ]*$"
+
+
 def title_case_sql(expr: str) -> str:
     """SQL text of ``title_case`` applied to the SQL expression ``expr``."""
     runs = _RUNS.replace("\\", "\\\\")
-    return (
+    simple = _LETTERS_AND_SPACES.replace("\\", "\\\\")
+    by_runs = (
         f"array_join(transform(regexp_extract_all({expr}, '{runs}', 1), "
         "w -> concat(upper(substring(w, 1, 1)), lower(substring(w, 2)))), '')"
     )
+    return f"CASE WHEN {expr} RLIKE '{simple}' THEN initcap({expr}) ELSE {by_runs} END"
 
 
 def title_case(col: Column | str) -> Column:
