@@ -7,9 +7,6 @@ a successful request, and the error text of a failed one (a failure never stops
 
 from __future__ import annotations
 
-import json
-import urllib.error
-import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -19,29 +16,7 @@ from pyspark.sql import DataFrame
 Transport = Callable[[str, float], tuple[int, str]]
 
 FETCH_SCHEMA = "endpoint string, url string, status_code int, body string, error string"
-
-
-def http_get(url: str, timeout: float) -> tuple[int, str]:
-    """GET ``url`` and return the status and the body decoded as UTF-8."""
-    with urllib.request.urlopen(url, timeout=timeout) as resp:
-        return resp.status, resp.read().decode("utf-8")
-
-
-def _fetch_one(endpoint: str, base_url: str, transport: Transport, timeout: float) -> dict:
-    url = f"{base_url.rstrip('/')}/{endpoint}"
-    try:
-        status, body = transport(url, timeout)
-    except urllib.error.HTTPError as exc:
-        return {"endpoint": endpoint, "url": url, "status_code": exc.code, "body": None, "error": str(exc)}
-    except Exception as exc:  # a failed request is reported, never raised
-        return {"endpoint": endpoint, "url": url, "status_code": None, "body": None, "error": repr(exc)}
-    if status != 200:
-        return {"endpoint": endpoint, "url": url, "status_code": status, "body": None, "error": f"HTTP {status}"}
-    try:
-        json.loads(body)
-    except ValueError as exc:
-        return {"endpoint": endpoint, "url": url, "status_code": status, "body": None, "error": f"invalid JSON: {exc}"}
-    return {"endpoint": endpoint, "url": url, "status_code": status, "body": body, "error": None}
+FETCH_COLUMNS = ["endpoint", "url", "status_code", "body", "error"]
 
 
 def rest_fetch(
@@ -50,15 +25,46 @@ def rest_fetch(
     """Fetch ``base_url/<endpoint>`` for each row of ``endpoints`` (column ``endpoint``) as JSON.
 
     Only a 200 response with a valid JSON body keeps its body; anything else has a NULL body
-    and the reason in ``error``.  ``transport`` replaces the HTTP call (for tests or a proxy).
+    and the reason in ``error``.  ``transport`` replaces the HTTP GET (for tests or a proxy).
+    The function shipped to the executors is self-contained, so they need no copy of this
+    package to run it.
     """
-    send = transport or http_get
+    base = base_url.rstrip("/")
+    send = transport
+    columns = list(FETCH_COLUMNS)
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import json
+        import urllib.error
+        import urllib.request
+
+        import pandas
+
+        def http_get(url: str, limit: float) -> tuple[int, str]:
+            with urllib.request.urlopen(url, timeout=limit) as resp:
+                return resp.status, resp.read().decode("utf-8")
+
+        get = send or http_get
+
+        def one(endpoint: str) -> dict:
+            url = f"{base}/{endpoint}"
+            row = {"endpoint": endpoint, "url": url, "status_code": None, "body": None, "error": None}
+            try:
+                status, body = get(url, timeout)
+            except urllib.error.HTTPError as exc:
+                return {**row, "status_code": exc.code, "error": str(exc)}
+            except Exception as exc:  # a failed request is reported, never raised
+                return {**row, "error": repr(exc)}
+            if status != 200:
+                return {**row, "status_code": status, "error": f"HTTP {status}"}
+            try:
+                json.loads(body)
+            except ValueError as exc:
+                return {**row, "status_code": status, "error": f"invalid JSON: {exc}"}
+            return {**row, "status_code": status, "body": body}
+
         for batch in batches:
-            rows = [_fetch_one(e, base_url, send, timeout) for e in batch["endpoint"]]
-            yield pd.DataFrame(rows, columns=["endpoint", "url", "status_code", "body", "error"]).astype(
-                {"status_code": "Int32"}
-            )
+            rows = [one(e) for e in batch["endpoint"]]
+            yield pandas.DataFrame(rows, columns=columns).astype({"status_code": "Int32"})
 
     return endpoints.select("endpoint").mapInPandas(fetch, FETCH_SCHEMA)

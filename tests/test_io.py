@@ -62,3 +62,26 @@ def test_replace_and_append_by_name(spark):
     tables.table_append(extra, name)
     got = sorted(tuple(r) for r in tables.table_scan(spark, name).collect())
     assert got == [("o1", 1, 2.5), ("o1", 1, 2.5), ("o9", 7, None), ("o9", 7, None)]
+
+
+def test_rest_fetch_reports_every_failure_kind(spark):
+    from ecomstar.sources.rest import rest_fetch
+
+    # A made-up transport standing in for the catalogue API.
+    def transport(url, timeout):
+        name = url.rsplit("/", 1)[-1]
+        if name == "down":
+            raise OSError("connection refused")
+        if name == "broken":
+            return 502, "bad gateway"
+        if name == "garbled":
+            return 200, '[{"title": "cut'
+        return 200, '[{"title": "ok"}]'
+
+    endpoints = spark.createDataFrame([("books",), ("down",), ("broken",), ("garbled",)], "endpoint string")
+    got = {r.endpoint: r for r in rest_fetch(endpoints, "https://api.example.invalid/v1/", transport).collect()}
+    assert got["books"].status_code == 200 and got["books"].body == '[{"title": "ok"}]' and got["books"].error is None
+    assert got["books"].url == "https://api.example.invalid/v1/books"
+    assert got["down"].status_code is None and "refused" in got["down"].error
+    assert got["broken"].status_code == 502 and got["broken"].body is None
+    assert got["garbled"].body is None and got["garbled"].error.startswith("invalid JSON")
