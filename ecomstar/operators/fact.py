@@ -113,9 +113,10 @@ def fact_order_items(
     """The order-item fact: each cleaned order row (one per feedback) times its item groups,
     with payment, feedback, user-state lookups, calendar and clock keys and delivery measures.
 
-    Join plan: the user lookup runs on order rows before the item fan-out; items and payments
-    both join on the order id, so one hash partitioning of the orders serves both.  An order
-    without items keeps one row with NULL product, seller and quantity.
+    Join plan: ``orders_d`` comes out of its feedback join partitioned by order id, and items
+    and payments join on that same key, so the order rows are not shuffled again; only the
+    user-state lookup re-partitions (by user id), once, at the end.  An order without items
+    keeps one row with NULL product, seller and quantity.
 
     ``FeedbackID`` is looked up in ``dim_feedbacks`` when it is given.  When ``orders_d`` and
     the feedback dimension come from the same ``clean_feedback`` result (as in the warehouse
@@ -135,14 +136,14 @@ def fact_order_items(
         o = o.join(fb, o["feedback_id"] == fb["FeedbackID"], "left").drop("feedback_id")
     else:
         o = o.withColumnRenamed("feedback_id", "FeedbackID")
-    users = dim_users.select(F.col("UserID").alias("_uid"), "UserState")
-    o = o.join(users, o["user_id"] == users["_uid"], "left").drop("_uid")
     items = order_item_d.select(
         F.col("order_id").alias("_item_order"), "product_id", "seller_id", "quantity"
     )
     pay = dim_payments.select("PaymentID", "PaymentValue")
     f = o.join(items, o["order_id"] == items["_item_order"], "left")
     f = f.join(pay, f["order_id"] == pay["PaymentID"], "left")
+    users = dim_users.select(F.col("UserID").alias("_uid"), "UserState")
+    f = f.join(users, f["user_id"] == users["_uid"], "left").drop("_uid")
     return f.select(
         F.col("order_id").alias("OrderID"),
         F.col("user_id").alias("UserID"),

@@ -22,7 +22,8 @@ def occurrence_number(
     partitioning the window already produced, so the large side is shuffled only once.
     """
     blk = "_occ_block"
-    with_block = df.withColumn(blk, F.floor(F.col(seq) / F.lit(block)))
+    q = "`" + seq.replace("`", "``") + "`"
+    with_block = df.withColumn(blk, F.expr(f"CAST({q} AS BIGINT) div {int(block)}"))
     part = [*keys, blk]
     local = with_block.withColumn(
         "_occ_local", F.row_number().over(Window.partitionBy(*part).orderBy(seq)) - 1
