@@ -44,3 +44,9 @@ def test_unused_lookups_are_pruned(spark, data_root):
     # their keys are unique after cleaning.
     plan = _plan(jobs.orders_by_hour(spark, os.path.join(data_root, "sf0.01")))
     assert "payment_dataset" not in plan and "user_dataset" not in plan
+
+
+def test_feedback_numbering_only_where_the_id_is_read(spark, data_root):
+    path = os.path.join(data_root, "sf0.01")
+    assert "Window" not in _plan(jobs.orders_by_hour(spark, path))
+    assert "Window" in _plan(jobs.delay_by_feedback(spark, path))
