@@ -409,3 +409,8 @@ def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeat_buyers(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.repeat_buyers(st.read_table(spark, folder, st.ORDERS))
+
+
+def category_delivery_days(spark: SparkSession, folder: str) -> DataFrame:
+    s = star_from_folder(spark, folder)
+    return approximate.category_delivery_days(s.fact_order_items, s.dim_products)

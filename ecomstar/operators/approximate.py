@@ -29,6 +29,19 @@ def approx_orders_by_month(fact: DataFrame, rsd: float = DISTINCT_RSD) -> DataFr
     return per_month.orderBy("ym").select(_year_month(F.col("ym") * 100).alias("YearMonth"), "approx_orders")
 
 
+def _median_and_p90(weighted: DataFrame, group: str, value: str, accuracy: int) -> DataFrame:
+    """``group, rows, p50, p90`` from (group, value, n) rows that stand for n rows each.
+
+    The pairs are expanded back to rows only here, after any join, and the quantile summary
+    merges per task, so a group holding most rows still runs in parallel.
+    """
+    rows = weighted.select(group, value, F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int"))).alias("_one"))
+    q = F.percentile_approx(value, [0.5, 0.9], accuracy)
+    return rows.groupBy(group).agg(F.count(F.lit(1)).alias("rows"), q.alias("_q")).select(
+        group, "rows", F.col("_q")[0].cast("double").alias("p50"), F.col("_q")[1].cast("double").alias("p90")
+    )
+
+
 def shipping_days_quantiles(
     fact: DataFrame, dim_sellers: DataFrame, accuracy: int = QUANTILE_ACCURACY
 ) -> DataFrame:
@@ -41,13 +54,28 @@ def shipping_days_quantiles(
         .agg(F.count(F.lit(1)).alias("n"))
     )
     joined = per_value.join(dim_sellers.select("SellerID", "SellerState"), "SellerID")
-    # Expand the (value, weight) pairs back to rows only after the join; the quantile summary
-    # then merges per task, so a state with most rows still runs in parallel.
-    rows = joined.select("SellerState", "ShippingDays", F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int"))).alias("_one"))
-    q = F.percentile_approx("ShippingDays", [0.5, 0.9], accuracy)
-    return rows.groupBy("SellerState").agg(F.count(F.lit(1)).alias("rows"), q.alias("_q")).select(
-        "SellerState", "rows", F.col("_q")[0].cast("double").alias("p50"), F.col("_q")[1].cast("double").alias("p90")
+    return _median_and_p90(joined, "SellerState", "ShippingDays", accuracy)
+
+
+def category_delivery_days(
+    fact: DataFrame, dim_products: DataFrame, accuracy: int = QUANTILE_ACCURACY
+) -> DataFrame:
+    """Per product category: fact rows with both an order and a delivery date in the calendar,
+    and the approximate median and 90th percentile of calendar days from order to delivery,
+    for setting delivery promises by category.  Empty categories are left out."""
+    days = F.datediff(
+        F.to_date(F.col("DeliveredDateKey").cast("string"), "yyyyMMdd"),
+        F.to_date(F.col("OrderDateKey").cast("string"), "yyyyMMdd"),
+    )
+    per_value = (
+        fact.where(F.col("ProductID").isNotNull() & F.col("OrderDateKey").isNotNull() & F.col("DeliveredDateKey").isNotNull())
+        .groupBy("ProductID", days.alias("DeliveryDays"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    products = dim_products.select("ProductID", "ProductCategory").where(
+        F.col("ProductCategory").isNotNull() & (F.col("ProductCategory") != "")
     )
+    return _median_and_p90(per_value.join(products, "ProductID"), "ProductCategory", "DeliveryDays", accuracy)
 
 
 def approx_top_states(fact: DataFrame, support: float = 0.01) -> DataFrame:

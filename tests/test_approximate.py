@@ -54,3 +54,22 @@ def test_shipping_quantiles_rank_bounds(spark):
             target = math.ceil(q * len(values))
             ranks = [i + 1 for i, v in enumerate(values) if v == est]
             assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * len(values))
+
+
+def test_category_delivery_days_rank_bounds(spark):
+    rows = []
+    for i in range(1500):
+        rows.append({"OrderID": f"o{i}", "ProductID": "p1" if i % 4 else "p2", "OrderDateKey": 20180101,
+                     "DeliveredDateKey": 20180102 + (i * 7) % 27})
+    rows += [{"OrderID": "u", "ProductID": "p1", "OrderDateKey": 20180101, "DeliveredDateKey": None},
+             {"OrderID": "v", "ProductID": "p3", "OrderDateKey": 20180101, "DeliveredDateKey": 20180105}]
+    products = spark.createDataFrame([("p1", "Bed Bath"), ("p2", "Toys"), ("p3", "")], "ProductID string, ProductCategory string")
+    got = {r.ProductCategory: r for r in approximate.category_delivery_days(_fact(spark, rows), products).collect()}
+    assert set(got) == {"Bed Bath", "Toys"}
+    for product, category in (("p1", "Bed Bath"), ("p2", "Toys")):
+        values = sorted(r["DeliveredDateKey"] - 20180101 for r in rows if r["ProductID"] == product and r["DeliveredDateKey"])
+        assert got[category].rows == len(values)
+        for q, est in ((0.5, got[category].p50), (0.9, got[category].p90)):
+            target = math.ceil(q * len(values))
+            ranks = [i + 1 for i, v in enumerate(values) if v == est]
+            assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * len(values))
