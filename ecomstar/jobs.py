@@ -39,39 +39,48 @@ def _inputs(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFram
 
 
 def clean_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """One payment row per order: sorted sequence, instalment and type lists and the summed value."""
     return cleaning.clean_payments(st.read_table(spark, folder, st.PAYMENTS))
 
 
 def clean_feedback(spark: SparkSession, folder: str) -> DataFrame:
+    """Feedback with unique ids, each prefixed by its occurrence number in arrival order."""
     return cleaning.clean_feedback(st.read_table(spark, folder, st.FEEDBACK))
 
 
 def clean_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Products with categories turned from snake case into title-cased words."""
     return cleaning.clean_products(st.read_table(spark, folder, st.PRODUCTS))
 
 
 def clean_sellers(spark: SparkSession, folder: str) -> DataFrame:
+    """Sellers with text zip codes and title-cased city and state."""
     return cleaning.clean_sellers(st.read_table(spark, folder, st.SELLERS))
 
 
 def clean_users(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per user with distinct zip codes, cities and states in first-seen order."""
     return cleaning.clean_users(st.read_table(spark, folder, st.USERS))
 
 
 def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders with the buyer column renamed and cleaned feedback ids attached."""
     fb = cleaning.clean_feedback(st.read_table(spark, folder, st.FEEDBACK))
     return cleaning.clean_orders(st.read_table(spark, folder, st.ORDERS), fb)
 
 
 def clean_order_items(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per order, product and seller with joined item numbers, sums and a line count."""
     return cleaning.clean_order_items(st.read_table(spark, folder, st.ORDER_ITEMS))
 
 
 def date_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The calendar: one row per day of the default range."""
     return calendar.date_dimension(spark)
 
 
 def time_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The clock: one row per minute of the day."""
     return calendar.time_dimension(spark)
 
 
@@ -79,34 +88,42 @@ def time_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_users(spark: SparkSession, folder: str) -> DataFrame:
+    """User dimension keyed by user id."""
     return dimensions.dim_users(clean_users(spark, folder))
 
 
 def dim_feedbacks(spark: SparkSession, folder: str) -> DataFrame:
+    """Feedback dimension keyed by the prefixed feedback id."""
     return dimensions.dim_feedbacks(clean_feedback(spark, folder))
 
 
 def dim_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment dimension: one combined payment per order."""
     return dimensions.dim_payments(clean_payments(spark, folder))
 
 
 def dim_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Product dimension with descriptive column names."""
     return dimensions.dim_products(clean_products(spark, folder))
 
 
 def dim_sellers(spark: SparkSession, folder: str) -> DataFrame:
+    """Seller dimension keyed by seller id."""
     return dimensions.dim_sellers(clean_sellers(spark, folder))
 
 
 def date_time_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar and clock keys of each order row's five timestamps."""
     return fact.date_time_keys(st.read_table(spark, folder, st.ORDERS))
 
 
 def delivery_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Late flag, days late and shipping days of each order row."""
     return fact.delivery_measures(st.read_table(spark, folder, st.ORDERS))
 
 
 def fact_order_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The order-item fact over the whole staged folder."""
     return star_from_folder(spark, folder).fact_order_items
 
 
@@ -114,71 +131,87 @@ def fact_order_items(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def total_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct orders in the fact."""
     return analytics.total_orders(star_from_folder(spark, folder).fact_order_items)
 
 
 def total_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment value summed over all fact rows, as the dashboard shows it."""
     return analytics.total_revenue(star_from_folder(spark, folder).fact_order_items)
 
 
 def average_installments(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean item quantity per fact row (the dashboard's 'average instalments')."""
     return analytics.average_installments(star_from_folder(spark, folder).fact_order_items)
 
 
 def delayed_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct orders delivered on a later day than estimated."""
     return analytics.delayed_orders(star_from_folder(spark, folder).fact_order_items)
 
 
 def dashboard_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """The four header metrics in one row, from one aggregation."""
     return analytics.dashboard_kpis(star_from_folder(spark, folder).fact_order_items)
 
 
 def revenue_per_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue counting each order's payment once."""
     return analytics.revenue_per_order(star_from_folder(spark, folder).fact_order_items)
 
 
 def payment_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows per payment bucket and their share."""
     s = star_from_folder(spark, folder)
     return analytics.payment_distribution(s.fact_order_items, s.dim_payments)
 
 
 def orders_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows per month of the order date."""
     return analytics.orders_by_month(star_from_folder(spark, folder).fact_order_items)
 
 
 def orders_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows per hour of day the order was placed."""
     return analytics.orders_by_hour(star_from_folder(spark, folder).fact_order_items)
 
 
 def orders_by_season(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows per season of the order date."""
     return analytics.orders_by_season(star_from_folder(spark, folder).fact_order_items)
 
 
 def delay_by_feedback(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean days late per review score."""
     s = star_from_folder(spark, folder)
     return analytics.delay_by_feedback(s.fact_order_items, s.dim_feedbacks)
 
 
 def route_logistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Volume, lateness and shipping time per seller-state to user-state route."""
     s = star_from_folder(spark, folder)
     return analytics.route_logistics(s.fact_order_items, s.dim_sellers, s.dim_users)
 
 
 def payment_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows per product category and payment bucket."""
     s = star_from_folder(spark, folder)
     return analytics.payment_by_category(s.fact_order_items, s.dim_products, s.dim_payments)
 
 
 def payment_category_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Category and payment counts rolled up per payment method."""
     s = star_from_folder(spark, folder)
     return analytics.payment_category_rollup(s.fact_order_items, s.dim_products, s.dim_payments)
 
 
 def top_states(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty user states with the most fact rows."""
     return analytics.top_states(star_from_folder(spark, folder).fact_order_items)
 
 
 def peak_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The busiest month and its fact rows."""
     return analytics.peak_month(star_from_folder(spark, folder).fact_order_items)
 
 
@@ -191,6 +224,7 @@ def state_geo_frequency(spark: SparkSession, folder: str, coordinates: DataFrame
 
 
 def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Key values of the seven keyed tables that are NULL or repeated."""
     s = star_from_folder(spark, folder)
     return quality.check_primary_keys(
         quality.star_primary_keys(s.tables(), calendar.date_dimension(spark), calendar.time_dimension(spark))
@@ -198,6 +232,7 @@ def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact references without a row in their dimension."""
     s = star_from_folder(spark, folder)
     return quality.check_foreign_keys(
         s.fact_order_items, s.tables(), calendar.date_dimension(spark), calendar.time_dimension(spark)
@@ -205,6 +240,7 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_column_limits(spark: SparkSession, folder: str) -> DataFrame:
+    """Values longer than their declared width, per checked column."""
     s = star_from_folder(spark, folder)
     return quality.check_column_limits(s.fact_order_items, s.dim_users)
 
@@ -272,16 +308,19 @@ _ORDER_TEXT_COLUMNS = [
 
 
 def infer_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Inferred type of each text column of the order export lines."""
     return inference.infer_schema(st.read_table(spark, folder, st.ORDER_BATCH_TEXT), _ORDER_TEXT_COLUMNS)
 
 
 def coerce_and_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Order export lines cast to their declared types with missing values filled."""
     schema = {c: inference.STRING for c in _ORDER_TEXT_COLUMNS[:3]}
     schema.update({c: inference.TIMESTAMP for c in _ORDER_TEXT_COLUMNS[3:]})
     return inference.coerce_and_fill(st.read_table(spark, folder, st.ORDER_BATCH_TEXT), schema)
 
 
 def coerce_date_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Order export lines with every '_date' column parsed as a timestamp."""
     return inference.coerce_date_columns(st.read_table(spark, folder, st.ORDER_BATCH_TEXT))
 
 
@@ -303,30 +342,37 @@ def order_batch_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def json_flatten(spark: SparkSession, folder: str) -> DataFrame:
+    """Every good API response as (request, element, key, value) rows."""
     return flatten.json_flatten(st.read_table(spark, folder, st.API_PAYLOADS))
 
 
 def flatten_characters(spark: SparkSession, folder: str) -> DataFrame:
+    """Character records of the catalogue API as text columns."""
     return flatten.flatten_characters(st.read_table(spark, folder, st.API_PAYLOADS))
 
 
 def flatten_houses(spark: SparkSession, folder: str) -> DataFrame:
+    """House records of the catalogue API as text columns."""
     return flatten.flatten_houses(st.read_table(spark, folder, st.API_PAYLOADS))
 
 
 def flatten_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Spell records of the catalogue API as text columns."""
     return flatten.flatten_spells(st.read_table(spark, folder, st.API_PAYLOADS))
 
 
 def flatten_books(spark: SparkSession, folder: str) -> DataFrame:
+    """Book records of the catalogue API as text columns."""
     return flatten.flatten_books(st.read_table(spark, folder, st.API_PAYLOADS))
 
 
 def api_fetch_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """API requests that produced no rows, with the reason."""
     return flatten.api_fetch_failures(st.read_table(spark, folder, st.API_PAYLOADS))
 
 
 def api_catalogue_export(spark: SparkSession, folder: str) -> DataFrame:
+    """One CSV file per endpoint from its latest good response; rows written."""
     run = new_run_dir(spark, "api-export")
     return api_export.api_catalogue_export(spark, st.read_table(spark, folder, st.API_PAYLOADS), run)
 
@@ -345,11 +391,13 @@ def csv_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_intermediate_layer(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the cleaned layer as tables; rows per table."""
     run = new_run_dir(spark, "layer")
     return warehouse.build_intermediate_layer(spark, st.read_inputs(spark, folder), _namespace(run), f"{run}/db")
 
 
 def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the cleaned layer, then the star schema; rows per star table."""
     run = new_run_dir(spark, "star")
     ns = _namespace(run)
     warehouse.build_intermediate_layer(spark, st.read_inputs(spark, folder), ns, f"{run}/db")
@@ -357,11 +405,13 @@ def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warehouse_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned layer then star schema, written end to end; rows per table."""
     run = new_run_dir(spark, "rebuild")
     return warehouse.warehouse_rebuild(spark, st.read_inputs(spark, folder), _namespace(run), f"{run}/db")
 
 
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the warehouse and materialise the dashboard's result tables; rows per result."""
     run = new_run_dir(spark, "dashboard")
     ns = _namespace(run)
     warehouse.warehouse_rebuild(spark, st.read_inputs(spark, folder), ns, f"{run}/db")
@@ -372,15 +422,18 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_orders_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct orders per month."""
     return approximate.approx_orders_by_month(star_from_folder(spark, folder).fact_order_items)
 
 
 def shipping_days_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of shipping days per seller state."""
     s = star_from_folder(spark, folder)
     return approximate.shipping_days_quantiles(s.fact_order_items, s.dim_sellers)
 
 
 def approx_top_states(spark: SparkSession, folder: str) -> DataFrame:
+    """User states holding at least 1% of fact rows, with their counts."""
     return approximate.approx_top_states(star_from_folder(spark, folder).fact_order_items)
 
 
@@ -393,24 +446,29 @@ def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def low_score_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that a later review scores 1 or 2, from a model trained on earlier orders."""
     s = star_from_folder(spark, folder)
     return models.low_score_model(s.fact_order_items, s.dim_feedbacks, s.dim_sellers)
 
 
 def late_delivery_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that a later order arrives late, from order-time features only."""
     i = st.read_inputs(spark, folder, (st.ORDERS, st.ORDER_ITEMS, st.USERS, st.SELLERS, st.PRODUCTS))
     return models.late_delivery_model(i[st.ORDERS], i[st.ORDER_ITEMS], i[st.USERS], i[st.SELLERS], i[st.PRODUCTS])
 
 
 def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller: volume, late share, shipping time and review score."""
     s = star_from_folder(spark, folder)
     return analytics.seller_scorecard(s.fact_order_items, s.dim_sellers, s.dim_feedbacks)
 
 
 def repeat_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly cohorts of new buyers and how many order again within 90 days."""
     return analytics.repeat_buyers(st.read_table(spark, folder, st.ORDERS))
 
 
 def category_delivery_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of order-to-delivery days per category."""
     s = star_from_folder(spark, folder)
     return approximate.category_delivery_days(s.fact_order_items, s.dim_products)
