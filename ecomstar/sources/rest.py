@@ -20,12 +20,18 @@ FETCH_COLUMNS = ["endpoint", "url", "status_code", "body", "error"]
 
 
 def rest_fetch(
-    endpoints: DataFrame, base_url: str, transport: Transport | None = None, timeout: float = 30.0
+    endpoints: DataFrame,
+    base_url: str,
+    transport: Transport | None = None,
+    timeout: float = 30.0,
+    parallelism: int | None = None,
 ) -> DataFrame:
     """Fetch ``base_url/<endpoint>`` for each row of ``endpoints`` (column ``endpoint``) as JSON.
 
     Only a 200 response with a valid JSON body keeps its body; anything else has a NULL body
     and the reason in ``error``.  ``transport`` replaces the HTTP GET (for tests or a proxy).
+    ``parallelism`` spreads the endpoints over that many tasks; requests within a task run one
+    after another.
     The function shipped to the executors is self-contained, so they need no copy of this
     package to run it.
     """
@@ -67,4 +73,7 @@ def rest_fetch(
             rows = [one(e) for e in batch["endpoint"]]
             yield pandas.DataFrame(rows, columns=columns).astype({"status_code": "Int32"})
 
-    return endpoints.select("endpoint").mapInPandas(fetch, FETCH_SCHEMA)
+    todo = endpoints.select("endpoint")
+    if parallelism:
+        todo = todo.repartition(parallelism)
+    return todo.mapInPandas(fetch, FETCH_SCHEMA)
