@@ -1,7 +1,7 @@
 """Approximate aggregates for fast trend views over very large facts.
 
-Each uses a mergeable sketch (HyperLogLog++, a quantile summary) or a map-side combined count,
-so the shuffle carries one small sketch per group and task, not the rows.
+Each uses a mergeable sketch (an HLL distinct-count sketch, a quantile summary) or a map-side
+combined count, so the shuffle carries one small sketch per group and task, not the rows.
 """
 
 from __future__ import annotations
@@ -11,20 +11,23 @@ from pyspark.sql import functions as F
 
 from ecomstar.operators.analytics import _year_month
 
-# Relative standard deviation of the distinct-count sketch; 0.5% keeps every month well
-# inside a 2% error.
-DISTINCT_RSD = 0.005
+# Size of the distinct-count sketch (2^18 buckets): relative standard error about 0.2%, so a 2%
+# bound is some ten standard errors away for every month.  The sketch starts sparse and stays
+# small while a task has seen few distinct orders, so partial sketches are cheap to shuffle.
+DISTINCT_LG_K = 18
 # Quantile summary accuracy: a returned value's rank is within rows / accuracy of the target.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_orders_by_month(fact: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct orders per month of the order date (months within the calendar)."""
+def approx_orders_by_month(fact: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
+    """Estimated distinct orders per month of the order date (months within the calendar),
+    from an HLL sketch per month merged across tasks."""
     ym = (F.col("OrderDateKey") / 100).cast("bigint")
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.col("OrderID"), lg_k))
     per_month = (
         fact.where(F.col("OrderDateKey").isNotNull())
         .groupBy(ym.alias("ym"))
-        .agg(F.approx_count_distinct("OrderID", rsd).cast("double").alias("approx_orders"))
+        .agg(estimate.cast("double").alias("approx_orders"))
     )
     return per_month.orderBy("ym").select(_year_month(F.col("ym") * 100).alias("YearMonth"), "approx_orders")
 
