@@ -7,12 +7,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are written for.  ANSI mode makes bad casts fail loudly (lenient parsing
-# uses try_* functions explicitly), adaptive execution coalesces small shuffles and splits
-# skewed join partitions at run time.
+# uses try_* functions explicitly), adaptive execution coalesces small shuffles to the advisory
+# partition size (not to the core count, which leaves many tiny tasks) and splits skewed join
+# partitions at run time.
 RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
