@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ecomstar.llm import line_dedup, mixing, quality_rules, url_rules
+from ecomstar.llm import byte_bpe, language_id, line_dedup, mixing, quality_rules, top_k, url_rules
 
 URL_RULES = [
     ("com", "/", "allow"),
@@ -59,3 +61,27 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every page's url."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_rules.judge_urls(read(spark, folder, "pages").select("page_id", "url"), rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Token counts and digests of every document.  ``tokenizers`` is the folder of the vocabulary
+    files, by default the one that the environment variable TOKENIZER_DIR names."""
+    vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    return byte_bpe.token_digests(read(spark, folder, "documents"), vocabulary)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best partners by inner product of every fiftieth vector."""
+    return top_k.top_k(read(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def held_out(parts: int, part: int) -> Column:
+    """Whether a document belongs to the part that no model learns from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the labelled documents that are not held out."""
+    documents = read(spark, folder, "documents")
+    found = language_id.identify_languages(documents.select("doc_id", "text"), documents.where(~held_out(4, 2)))
+    return found.select("doc_id", held_out(4, 2).alias("held_out"), "lang_pred", "score", "accepted")
