@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ecomstar.llm import byte_bpe, language_id, line_dedup, mixing, quality_rules, top_k, url_rules
+from ecomstar.llm import byte_bpe, language_id, line_dedup, mixing, ngram_join, quality_net, quality_rules, top_k, toxicity, url_rules
+from ecomstar.llm.labelled import labelled_sample
 
 URL_RULES = [
     ("com", "/", "allow"),
@@ -85,3 +86,24 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     documents = read(spark, folder, "documents")
     found = language_id.identify_languages(documents.select("doc_id", "text"), documents.where(~held_out(4, 2)))
     return found.select("doc_id", held_out(4, 2).alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def document_quality(spark: SparkSession, folder: str, sample_size: int = 4000) -> DataFrame:
+    """The quality of every document, learned from about ``sample_size`` labelled ones that are not held out."""
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    labels = read(spark, folder, "labels").where(~held_out(5, 0))
+    net = quality_net.fit_byte_net(*labelled_sample(documents, labels, F.col("quality"), sample_size))
+    scored = quality_net.score_quality(documents, net)
+    return scored.select("doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, folder: str, sample_size: int = 8000) -> DataFrame:
+    """Toxicity categories of every document, learned from about ``sample_size`` labelled ones."""
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    chain = toxicity.fit_toxicity_chain(*labelled_sample(documents, read(spark, folder, "labels"), F.col("toxic"), sample_size))
+    return toxicity.score_toxicity(documents, chain).select("doc_id", *toxicity.CATEGORIES, (F.col("toxic") >= 0.5).alias("flagged"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of every document's set of five-word shingles and the group of similar documents it is in."""
+    return ngram_join.similar_documents(read(spark, folder, "documents"))
