@@ -1,7 +1,7 @@
 """Documents whose sets of word n-grams overlap: an exact Jaccard join.
 
 Two sets can only be similar if they share a token (a hashed n-gram) among the first few of each in a
-common order.  Rare tokens come first in that order and are indexed one by one.  Where a set has too
+common order.  Rare tokens (found once) come first in that order and are indexed one by one.  Where a set has too
 few rare tokens, its prefix is extended into the frequent ones, which are indexed in pairs: the
 extended prefixes of similar sets are long enough that two neighbouring tokens of one are neighbours
 in the other as well.  Candidates are verified on their whole texts.
@@ -20,7 +20,7 @@ from ecomstar.llm.buffers import text_slices
 from ecomstar.llm.components import connected_components
 from ecomstar.llm.storage import stored
 
-FREQUENT_TOKENS = 1 << 18  # a token is frequent if it makes up more than one in so many index rows
+MARK_BITS = 27  # repeated tokens are marked in a bitmap of 2 ** MARK_BITS bits (16 MB), whatever their number
 BASE = np.uint64(0x5851F42D4C957F2D)  # odd, so it has an inverse modulo 2 ** 64
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
@@ -71,7 +71,8 @@ def set_key(tokens: np.ndarray) -> int:
 
 
 def signatures(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
-    """What a set is indexed by.  ``frequent`` marks its frequent tokens.
+    """What a set is indexed by.  ``frequent`` marks its frequent tokens; any marks that depend on the
+    token alone give a complete index, good ones a small one.
 
     Of n tokens, a similar set lacks at most ``spare``, and both together have at most ``apart`` that
     the other lacks.  If the smallest shared token is rare, it is among the first ``spare + 1``.  If
@@ -100,18 +101,29 @@ def _per_text(documents: DataFrame, text: str, n: int, schema: str, make) -> Dat
     return documents.mapInArrow(run, schema)
 
 
-def _index(documents: DataFrame, text: str, n: int, percent: int, frequent: np.ndarray) -> DataFrame:
+def _marks(index: DataFrame) -> np.ndarray:
+    """Bitmap of the tokens that occur more than once in an index, by the first bits of their hash."""
+    bits = F.shiftrightunsigned("token", 64 - MARK_BITS)
+    repeated = index.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
+    words = repeated.groupBy(F.shiftright(bits, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, CAST(shiftrightunsigned(token, {64 - MARK_BITS}) & 63 AS int))")).alias("bits"))
+    table, marks = words.toArrow(), np.zeros(1 << (MARK_BITS - 6), np.int64)
+    marks[table["word"].to_numpy()] = table["bits"].to_numpy()
+    return marks.view(np.uint64)
+
+
+def _index(documents: DataFrame, text: str, n: int, percent: int, marks: np.ndarray | None) -> DataFrame:
     """Rows (``token``, ``key``): the signatures of every distinct set."""
-    shared = documents.sparkSession.sparkContext.broadcast(frequent)
+    shared = documents.sparkSession.sparkContext.broadcast(marks)
 
     def make(_: pa.RecordBatch, sets: list[np.ndarray], seen: set[int]) -> list[pa.Array]:
-        often, found, keys = shared.value, [np.zeros(0, np.int64)], []
+        marks, found, keys = shared.value, [np.zeros(0, np.int64)], []
         for tokens in sets:
             key = set_key(tokens)
             if len(tokens) and key not in seen:
                 seen.add(key)
-                marked = often[np.minimum(np.searchsorted(often, tokens), len(often) - 1)] == tokens if len(often) else np.zeros(len(tokens), bool)
-                found.append(signatures(tokens, marked, percent))
+                bit = tokens.view(np.uint64) >> np.uint64(64 - MARK_BITS)
+                frequent = np.zeros(len(tokens), bool) if marks is None else (marks[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+                found.append(signatures(tokens, frequent, percent))
                 keys.append(np.full(len(found[-1]), key))
         return [pa.array(np.concatenate(found)), pa.array(np.concatenate([np.zeros(0, np.int64), *keys]))]
 
@@ -152,12 +164,9 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80, doc_i
 
     source = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     sets = stored(_per_text(source, "text", n, "doc_id long, n_shingles long, key long", describe), "sets")
-    counts = _index(source, "text", n, percent, np.zeros(0, np.int64)).groupBy("token").agg(F.count("*").alias("n")).where("n > 4")
-    least = (sets.agg(F.sum(F.col("n_shingles") * (100 - percent) / 100 + 1)).first()[0] or 0) / FREQUENT_TOKENS
-    frequent = np.sort(counts.where(F.col("n") > least).select("token").toArrow()["token"].to_numpy())
-
+    marks = _marks(_index(source, "text", n, percent, None))
     entry = Window.partitionBy("token")
-    index = _index(source, "text", n, percent, frequent).withColumns({"least": F.min("key").over(entry), "most": F.max("key").over(entry)})
+    index = _index(source, "text", n, percent, marks).withColumns({"least": F.min("key").over(entry), "most": F.max("key").over(entry)})
     index = stored(index.where("least < most").select("token", "key", "least").distinct(), "index")
     nodes = sets.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
     nodes = stored(nodes.join(index.select("key").distinct(), "key", "left_semi"), "nodes")
