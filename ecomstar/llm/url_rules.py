@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ecomstar.llm.storage import stored
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -65,6 +67,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
         .join(per_host, "key")
         .select("key", F.ceil(F.col("n_probes") / F.greatest(F.lit(group_rows), 4 * F.col("n_rules"))).cast("int").alias("groups"))
     )
+    load = stored(load, "url-hosts")
     ruled = host_rules.join(load, "key").withColumn("part", F.explode(F.expr("sequence(0, groups - 1)")))
     rule = F.struct(
         F.length(F.concat("host", "prefix")).alias("size"), F.length("host").alias("host_size"), F.concat("host", "prefix").alias("rule"), F.col("ruling").alias("verdict")
@@ -91,6 +94,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     )
     found = swept.groupBy("host", "path").agg(F.max("top").alias("top"))
     kept = [c for c in pages.columns if c not in added]
+    found = stored(found, "url-verdicts")
     return addressed.join(found, ["host", "path"], "left").select(
         *kept, "host", "path", F.col("top.rule").alias("rule"), F.coalesce("top.verdict", F.lit(default)).alias("verdict")
     )
