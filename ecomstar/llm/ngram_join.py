@@ -1,10 +1,9 @@
 """Documents whose sets of word n-grams overlap: an exact Jaccard join.
 
-Two sets can only be similar if they share a token (a hashed n-gram) among the first few of each in a
-common order.  Rare tokens (found once) come first in that order and are indexed one by one.  Where a set has too
-few rare tokens, its prefix is extended into the frequent ones, which are indexed in pairs: the
-extended prefixes of similar sets are long enough that two neighbouring tokens of one are neighbours
-in the other as well.  Candidates are verified on their whole texts.
+A token is a hashed n-gram.  Tokens that only one set holds cannot link it, and a set with many of
+them is similar to none.  The other sets are indexed by pairs of neighbouring tokens from a prefix of
+their shared tokens in hash order; the prefix is extended until two similar sets must have a pair in
+common.  Candidates are verified on their whole texts.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from ecomstar.llm.components import connected_components
 from ecomstar.llm.storage import stored
 
 MARK_BITS = 27  # repeated tokens are marked in a bitmap of 2 ** MARK_BITS bits (16 MB), whatever their number
+RANGE_BITS = 8  # the bitmap is filled in 2 ** RANGE_BITS ranges
 BASE = np.uint64(0x5851F42D4C957F2D)  # odd, so it has an inverse modulo 2 ** 64
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
@@ -71,21 +71,19 @@ def set_key(tokens: np.ndarray) -> int:
 
 
 def signatures(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
-    """What a set is indexed by.  ``frequent`` marks its frequent tokens; any marks that depend on the
-    token alone give a complete index, good ones a small one.
+    """What a set is indexed by.  ``frequent`` marks at least the tokens that other sets also hold.
 
     Of n tokens, a similar set lacks at most ``spare``, and both together have at most ``apart`` that
-    the other lacks.  If the smallest shared token is rare, it is among the first ``spare + 1``.  If
-    not, no rare token is shared; at most ``apart`` minus those gaps separate the shared frequent
-    tokens, so within the extended prefix two shared ones are neighbours in both sets.
+    the other lacks.  A set with more than ``spare`` tokens of its own has no similar set.  Otherwise
+    these take up part of both numbers, and the rest is too small to separate all shared tokens: among
+    the first frequent ones, two shared tokens are neighbours in both sets.
     """
-    n, rare, common = len(tokens), tokens[~frequent], tokens[frequent]
+    n, own = len(tokens), int((~frequent).sum())
     spare, apart = n - -(-percent * n // 100), (100 - percent) * n // percent
-    single = rare[: spare + 1]
-    if len(rare) > spare:
-        return single
-    common = common[: spare + apart - 2 * len(rare) + 2].view(np.uint64)
-    return np.concatenate([single, scramble(common[:-1] * np.uint64(3) + scramble(common[1:])).view(np.int64)])
+    if own > spare:
+        return np.zeros(0, np.int64)
+    common = tokens[frequent][: spare + apart - 2 * own + 2].view(np.uint64)
+    return scramble(common[:-1] * np.uint64(3) + scramble(common[1:])).view(np.int64)
 
 
 def _per_text(documents: DataFrame, text: str, n: int, schema: str, make) -> DataFrame:
@@ -101,33 +99,64 @@ def _per_text(documents: DataFrame, text: str, n: int, schema: str, make) -> Dat
     return documents.mapInArrow(run, schema)
 
 
-def _marks(index: DataFrame) -> np.ndarray:
-    """Bitmap of the tokens that occur more than once in an index, by the first bits of their hash."""
-    bits = F.shiftrightunsigned("token", 64 - MARK_BITS)
-    repeated = index.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
-    words = repeated.groupBy(F.shiftright(bits, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, CAST(shiftrightunsigned(token, {64 - MARK_BITS}) & 63 AS int))")).alias("bits"))
-    table, marks = words.toArrow(), np.zeros(1 << (MARK_BITS - 6), np.int64)
-    marks[table["word"].to_numpy()] = table["bits"].to_numpy()
-    return marks.view(np.uint64)
+def _marks(documents: DataFrame, text: str, n: int) -> np.ndarray:
+    """Bitmap of the tokens that more than one set holds, by the first bits of their hash.
 
-
-def _index(documents: DataFrame, text: str, n: int, percent: int, marks: np.ndarray | None) -> DataFrame:
-    """Rows (``token``, ``key``): the signatures of every distinct set."""
+    Tokens travel packed, and each range of the bitmap is filled as its rows stream by.  With very
+    many tokens more bits are set by chance; that costs index entries, never links.
+    """
+    low_bits = MARK_BITS - RANGE_BITS
+
+    def pack(_: pa.RecordBatch, sets: list[np.ndarray], seen: set[int]) -> list[pa.Array]:
+        keys = [set_key(tokens) for tokens in sets]
+        new = [tokens for key, tokens in zip(keys, sets, strict=True) if key not in seen]
+        seen.update(keys)
+        bits = np.sort((np.concatenate([np.zeros(0, np.int64), *new]).view(np.uint64) >> np.uint64(64 - MARK_BITS)).astype(np.uint32))
+        ranges, starts = np.unique(bits >> low_bits, return_index=True)
+        return [pa.array(ranges.astype(np.int32)), pa.array([part.tobytes() for part in np.split(bits, starts[1:])][: len(ranges)], pa.binary())]
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, once, twice = None, None, None
+        bitmap = lambda: pa.RecordBatch.from_arrays([pa.array([current], pa.int32()), pa.array([np.packbits(twice, bitorder="little").tobytes()], pa.binary())], ["part", "tokens"])
+        for batch in batches:
+            for part, packed in zip(batch.column("part").to_pylist(), batch.column("tokens").to_pylist(), strict=True):
+                if part != current:
+                    if current is not None:
+                        yield bitmap()
+                    current, once, twice = part, np.zeros(1 << low_bits, bool), np.zeros(1 << low_bits, bool)
+                bits = np.frombuffer(packed, np.uint32) & np.uint32((1 << low_bits) - 1)
+                twice[bits[1:][bits[1:] == bits[:-1]]] = True
+                twice[bits] |= once[bits]
+                once[bits] = True
+        if current is not None:
+            yield bitmap()
+
+    packed = _per_text(documents.select(text), text, n, "part int, tokens binary", pack)
+    table = packed.repartition("part").sortWithinPartitions("part").mapInArrow(fill, "part int, tokens binary").toArrow()
+    marks = np.zeros((1 << RANGE_BITS, 1 << low_bits >> 6), np.uint64)
+    for part, bits in zip(table["part"].to_pylist(), table["tokens"].to_pylist(), strict=True):
+        marks[part] = np.frombuffer(bits, np.uint64)
+    return marks.ravel()
+
+
+def _index(documents: DataFrame, text: str, n: int, percent: int, marks: np.ndarray) -> DataFrame:
+    """Rows (``token``, ``key``, ``size``, ``shared``): the signatures of every distinct set, its tokens
+    and how many of them other sets may hold."""
     shared = documents.sparkSession.sparkContext.broadcast(marks)
 
     def make(_: pa.RecordBatch, sets: list[np.ndarray], seen: set[int]) -> list[pa.Array]:
-        marks, found, keys = shared.value, [np.zeros(0, np.int64)], []
+        marks, found, facts = shared.value, [np.zeros(0, np.int64)], [np.zeros((0, 3), np.int64)]
         for tokens in sets:
             key = set_key(tokens)
             if len(tokens) and key not in seen:
                 seen.add(key)
                 bit = tokens.view(np.uint64) >> np.uint64(64 - MARK_BITS)
-                frequent = np.zeros(len(tokens), bool) if marks is None else (marks[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+                frequent = (marks[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
                 found.append(signatures(tokens, frequent, percent))
-                keys.append(np.full(len(found[-1]), key))
-        return [pa.array(np.concatenate(found)), pa.array(np.concatenate([np.zeros(0, np.int64), *keys]))]
+                facts.append(np.tile(np.array([key, len(tokens), frequent.sum()]), (len(found[-1]), 1)))
+        return [pa.array(np.concatenate(found)), *(pa.array(column) for column in np.ascontiguousarray(np.concatenate(facts).T))]
 
-    return _per_text(documents.select(text), text, n, "token long, key long", make)
+    return _per_text(documents.select(text), text, n, "token long, key long, size long, shared long", make)
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
@@ -164,17 +193,18 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80, doc_i
 
     source = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     sets = stored(_per_text(source, "text", n, "doc_id long, n_shingles long, key long", describe), "sets")
-    marks = _marks(_index(source, "text", n, percent, None))
+    marks = _marks(source, "text", n)
     entry = Window.partitionBy("token")
     index = _index(source, "text", n, percent, marks).withColumns({"least": F.min("key").over(entry), "most": F.max("key").over(entry)})
-    index = stored(index.where("least < most").select("token", "key", "least").distinct(), "index")
-    nodes = sets.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
-    nodes = stored(nodes.join(index.select("key").distinct(), "key", "left_semi"), "nodes")
+    index = stored(index.where("least < most").select("token", "key", "least", "size", "shared").distinct(), "index")
+    nodes = sets.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
+    nodes = stored(nodes.join(index.select("key", "size", "shared").distinct(), "key"), "nodes")
     texts = stored(source.join(nodes, "doc_id").dropDuplicates(["key"]).select("key", "text"), "texts")
 
     def check(pairs: DataFrame) -> DataFrame:
-        size = lambda name: nodes.select(F.col("key").alias(name), F.col("size").alias(f"size_{name}"))
-        close = F.expr(f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)")
+        size = lambda name: nodes.select(F.col("key").alias(name), F.col("size").alias(f"size_{name}"), F.col("shared").alias(f"shared_{name}"))
+        most = "least(shared_a, shared_b)"  # tokens that the two may have in common
+        close = F.expr(f"100 * {most} >= {percent} * (size_a + size_b - {most})")
         return stored(_verify(stored(pairs.join(size("a"), "a").join(size("b"), "b").where(close).select("a", "b"), "pairs"), texts, n, percent), "similar")
 
     links = check(index.where("key != least").select(F.col("least").alias("a"), F.col("key").alias("b")).distinct())
