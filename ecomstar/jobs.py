@@ -7,6 +7,8 @@ These are the entry points a scheduler or notebook calls; the operators they com
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,10 @@ from ecomstar.sources import staging as st
 from ecomstar.sources.tables import table_replace
 
 
+# Calendar for measures that must not lose orders dated outside the default one.
+ALL_DATES = (dt.date(1900, 1, 1), dt.date(9999, 12, 31))
+
+
 def _inputs(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
     return st.read_inputs(spark, folder, names)
 
@@ -459,7 +465,7 @@ def late_delivery_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Per seller: volume, late share, shipping time and review score."""
-    s = star_from_folder(spark, folder)
+    s = star_from_folder(spark, folder, *ALL_DATES)
     return analytics.seller_scorecard(s.fact_order_items, s.dim_sellers, s.dim_feedbacks)
 
 
@@ -470,5 +476,5 @@ def repeat_buyers(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_delivery_days(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th percentile of order-to-delivery days per category."""
-    s = star_from_folder(spark, folder)
+    s = star_from_folder(spark, folder, *ALL_DATES)
     return approximate.category_delivery_days(s.fact_order_items, s.dim_products)

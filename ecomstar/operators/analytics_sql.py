@@ -120,12 +120,14 @@ LIMIT 1"""
 
 SELLER_SCORECARD_SQL = over_fact(
     f"""SELECT f.SellerID, s.SellerState, count(*) AS TotalRows, count(DISTINCT f.OrderID) AS Orders,
-       CAST(count(*) FILTER (WHERE f.DeliveryDelayDays > 0) AS DOUBLE) / count(*) AS LateShare,
+       CAST(count(*) FILTER (WHERE o.late) AS DOUBLE) / count(*) AS LateShare,
        avg(f.ShippingDays)::DOUBLE AS AvgShippingDays,
        avg(fb.feedback_score)::DOUBLE AS AvgReviewScore
 FROM fact f
 LEFT JOIN feedback_d fb ON f.FeedbackID = fb.feedback_id AND fb.feedback_score IS NOT NULL
 LEFT JOIN ({DIM_SELLERS_SQL}) s ON f.SellerID = s.SellerID
+LEFT JOIN (SELECT order_id, bool_or(delivered_date::DATE > estimated_time_delivery::DATE) AS late
+           FROM order_dataset GROUP BY order_id) o ON f.OrderID = o.order_id
 WHERE f.SellerID IS NOT NULL
 GROUP BY f.SellerID, s.SellerState"""
 )

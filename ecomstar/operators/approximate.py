@@ -6,7 +6,7 @@ combined count, so the shuffle carries one small sketch per group and task, not
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ecomstar.operators.analytics import _year_month
@@ -15,8 +15,6 @@ from ecomstar.operators.analytics import _year_month
 # bound is some ten standard errors away for every month.  The sketch starts sparse and stays
 # small while a task has seen few distinct orders, so partial sketches are cheap to shuffle.
 DISTINCT_LG_K = 18
-# Quantile summary accuracy: a returned value's rank is within rows / accuracy of the target.
-QUANTILE_ACCURACY = 10_000
 
 
 def approx_orders_by_month(fact: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
@@ -32,22 +30,20 @@ def approx_orders_by_month(fact: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFr
     return per_month.orderBy("ym").select(_year_month(F.col("ym") * 100).alias("YearMonth"), "approx_orders")
 
 
-def _median_and_p90(weighted: DataFrame, group: str, value: str, accuracy: int) -> DataFrame:
+def _median_and_p90(weighted: DataFrame, group: str, value: str) -> DataFrame:
     """``group, rows, p50, p90`` from (group, value, n) rows that stand for n rows each.
 
-    The pairs are expanded back to rows only here, after any join, and the quantile summary
-    merges per task, so a group holding most rows still runs in parallel.
+    Counts are summed per distinct value and never expanded: a quantile is the first value whose
+    running count reaches its rank.  Values are whole days, so a group has few of them.
     """
-    rows = weighted.select(group, value, F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int"))).alias("_one"))
-    q = F.percentile_approx(value, [0.5, 0.9], accuracy)
-    return rows.groupBy(group).agg(F.count(F.lit(1)).alias("rows"), q.alias("_q")).select(
-        group, "rows", F.col("_q")[0].cast("double").alias("p50"), F.col("_q")[1].cast("double").alias("p90")
-    )
+    per_value = weighted.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.sum("n").alias("n"))
+    whole = Window.partitionBy(group)
+    ranked = per_value.withColumns({"_rank": F.sum("n").over(whole.orderBy(value)), "_rows": F.sum("n").over(whole)})
+    reached = lambda share: F.min(F.when(F.col("_rank") >= F.col("_rows") * share, F.col(value))).cast("double")
+    return ranked.groupBy(group).agg(F.max("_rows").alias("rows"), reached(0.5).alias("p50"), reached(0.9).alias("p90"))
 
 
-def shipping_days_quantiles(
-    fact: DataFrame, dim_sellers: DataFrame, accuracy: int = QUANTILE_ACCURACY
-) -> DataFrame:
+def shipping_days_quantiles(fact: DataFrame, dim_sellers: DataFrame) -> DataFrame:
     """Per seller state: exact row count and approximate median and 90th percentile of shipping
     days.  The fact is first reduced to (seller, shipping days, rows) so the join with the
     sellers sees one row per distinct value, not per fact row."""
@@ -57,13 +53,11 @@ def shipping_days_quantiles(
         .agg(F.count(F.lit(1)).alias("n"))
     )
     joined = per_value.join(dim_sellers.select("SellerID", "SellerState"), "SellerID")
-    return _median_and_p90(joined, "SellerState", "ShippingDays", accuracy)
+    return _median_and_p90(joined, "SellerState", "ShippingDays")
 
 
-def category_delivery_days(
-    fact: DataFrame, dim_products: DataFrame, accuracy: int = QUANTILE_ACCURACY
-) -> DataFrame:
-    """Per product category: fact rows with both an order and a delivery date in the calendar,
+def category_delivery_days(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """Per product category: fact rows with both an order and a delivery date key,
     and the approximate median and 90th percentile of calendar days from order to delivery,
     for setting delivery promises by category.  Empty categories are left out."""
     days = F.datediff(
@@ -78,7 +72,7 @@ def category_delivery_days(
     products = dim_products.select("ProductID", "ProductCategory").where(
         F.col("ProductCategory").isNotNull() & (F.col("ProductCategory") != "")
     )
-    return _median_and_p90(per_value.join(products, "ProductID"), "ProductCategory", "DeliveryDays", accuracy)
+    return _median_and_p90(per_value.join(products, "ProductID"), "ProductCategory", "DeliveryDays")
 
 
 def approx_top_states(fact: DataFrame, support: float = 0.01) -> DataFrame:

@@ -37,10 +37,9 @@ def shared_root(spark: SparkSession) -> str:
     When the session does not name one (a bare local session), the SQL warehouse folder is used
     instead and registered as the checkpoint folder, so ``DataFrame.checkpoint`` works too.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
