@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ecomstar.llm.buffers import text_slices
+from ecomstar.llm.storage import share
 
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -237,10 +238,10 @@ def token_digests(documents: DataFrame, vocabulary: str, doc_id: str = "doc_id",
 
 def _encoder(spark: SparkSession, vocabulary: str, text: str, pattern: str, finish):
     """A function that encodes a task's batches, some 2 million bytes at a time."""
-    shared = spark.sparkContext.broadcast(ByteBpe(read_ranks(vocabulary), pattern))
+    shared = share(spark, ByteBpe(read_ranks(vocabulary), pattern))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = shared.value
+        bpe = shared()
         for batch in batches:
             for start, end, _, _ in text_slices(batch, text):
                 part = batch.slice(start, end - start)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ecomstar.llm.buffers import row_sums, text_slices
-from ecomstar.llm.storage import stored
+from ecomstar.llm.storage import share, stored
 
 UNKNOWN = "und"
 HASH_BITS = 20  # an n-gram is a hash of so many bits, which bounds each model's arrays
@@ -198,7 +198,7 @@ def identify_languages(documents: DataFrame, labelled: DataFrame, language: str
     kept = [c for c in documents.columns if c not in ("lang_pred", "score", "accepted")]
     sample_share = CALIBRATION_TEXTS / max(1, labelled.count())
     sample = labelled.where(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < int(1_000_000 * sample_share) + 1)
-    shared = documents.sparkSession.sparkContext.broadcast(fitted)
+    shared = share(documents.sparkSession, fitted)
 
     def judge(limits: dict[str, float], columns: list[str]):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,7 +206,7 @@ def identify_languages(documents: DataFrame, labelled: DataFrame, language: str
                 for start, end, data, offsets in text_slices(batch, text):
                     part = batch.slice(start, end - start)
                     if names:
-                        logs, letters = mean_logs(shared.value, data, offsets)
+                        logs, letters = mean_logs(shared(), data, offsets)
                         best = logs.argmax(1)
                         top = logs[np.arange(len(logs)), best]
                         odds = np.exp((logs - top[:, None]) * np.clip(letters, 1, 100)[:, None]).sum(1)

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from ecomstar.llm.buffers import text_slices
 from ecomstar.llm.labelled import log_odds, sigmoid
+from ecomstar.llm.storage import share
 
 HALF = 128  # bytes from one chunk to the next; a chunk is two halves
 WIDTH = 6  # bytes that a filter sees
@@ -126,12 +127,12 @@ def score_quality(documents: DataFrame, net: ByteNet, text: str = "text") -> Dat
     column named ``score`` is replaced.
     """
     kept = [c for c in documents.columns if c != "score"]
-    shared = documents.sparkSession.sparkContext.broadcast(net)
+    shared = share(documents.sparkSession, net)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end, data, offsets in text_slices(batch, text, 1 << 18):
                 part = batch.slice(start, end - start)
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), pa.array(shared.value.score(data, offsets).astype(float))], [*kept, "score"])
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), pa.array(shared().score(data, offsets).astype(float))], [*kept, "score"])
 
     return documents.mapInArrow(run, T.StructType([*documents.select(*kept).schema.fields, T.StructField("score", T.DoubleType())]))

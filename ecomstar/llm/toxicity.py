@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from ecomstar.llm.buffers import text_slices
 from ecomstar.llm.labelled import log_odds, sigmoid
 from ecomstar.llm.language_id import letters_of
+from ecomstar.llm.storage import share
 
 STEMS = (4, 6)  # letters of a word that count as a term of their own
 MOST_TERMS = 4000
@@ -145,12 +146,12 @@ def score_toxicity(documents: DataFrame, chain: ToxicityChain, text: str = "text
     Whole texts are read; null and empty texts hold no terms.
     """
     kept = [c for c in documents.columns if c not in categories]
-    shared = documents.sparkSession.sparkContext.broadcast(chain)
+    shared = share(documents.sparkSession, chain)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end, data, offsets in text_slices(batch, text):
-                part, found = batch.slice(start, end - start), shared.value.predict(data, offsets)
+                part, found = batch.slice(start, end - start), shared().predict(data, offsets)
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), *(pa.array(column) for column in np.ascontiguousarray(found.T))], [*kept, *categories])
 
     return documents.mapInArrow(run, T.StructType([*documents.select(*kept).schema.fields, *[T.StructField(c, T.DoubleType()) for c in categories]]))
