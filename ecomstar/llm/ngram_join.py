@@ -1,9 +1,10 @@
 """Documents whose sets of word n-grams overlap: an exact Jaccard join.
 
-A token is a hashed n-gram.  Tokens that only one set holds cannot link it, and a set with many of
-them is similar to none.  The other sets are indexed by pairs of neighbouring tokens from a prefix of
-their shared tokens in hash order; the prefix is extended until two similar sets must have a pair in
-common.  Candidates are verified on their whole texts.
+A token is a hashed n-gram.  Tokens are put in one global order, rare ones before frequent ones, each
+by hash.  Two similar sets whose first common token is rare both have it in a short prefix, so rare
+tokens are indexed singly.  Otherwise all that they share is frequent: the prefix is extended among
+their frequent tokens until two neighbours must be common to both, and pairs of neighbours are indexed.
+Candidates pass an exact bound on their difference and are then verified on their whole texts.
 """
 
 from __future__ import annotations
@@ -19,8 +20,10 @@ from ecomstar.llm.buffers import text_slices
 from ecomstar.llm.components import connected_components
 from ecomstar.llm.storage import stored
 
-MARK_BITS = 27  # repeated tokens are marked in a bitmap of 2 ** MARK_BITS bits (16 MB), whatever their number
+MARK_BITS = 27  # frequent tokens are marked in a bitmap of 2 ** MARK_BITS bits (16 MB), whatever their number
 RANGE_BITS = 8  # the bitmap is filled in 2 ** RANGE_BITS ranges
+FREQUENT = 8  # a token is frequent from this many sets on
+PARITY_WORDS = 16  # longs in the parity bitmap of a set
 BASE = np.uint64(0x5851F42D4C957F2D)  # odd, so it has an inverse modulo 2 ** 64
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
@@ -70,20 +73,29 @@ def set_key(tokens: np.ndarray) -> int:
     return int(scramble(tokens.view(np.uint64) ^ np.uint64(len(tokens))).sum(dtype=np.uint64).view(np.int64))
 
 
-def signatures(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
-    """What a set is indexed by.  ``frequent`` marks at least the tokens that other sets also hold.
+def parity(tokens: np.ndarray) -> np.ndarray:
+    """Bitmap with a bit for each parity of the tokens that fall on it.
+
+    Every token that only one of two sets holds turns one bit, so bitmaps differ in no more bits
+    than the sets in tokens.
+    """
+    bits = np.bincount(tokens.view(np.uint64).astype(np.int64) & (64 * PARITY_WORDS - 1), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(bits.astype(bool), bitorder="little").view(np.int64)
+
+
+def signatures(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """What a set is indexed by: single rare tokens, and pairs of neighbouring frequent ones.
 
     Of n tokens, a similar set lacks at most ``spare``, and both together have at most ``apart`` that
-    the other lacks.  A set with more than ``spare`` tokens of its own has no similar set.  Otherwise
-    these take up part of both numbers, and the rest is too small to separate all shared tokens: among
-    the first frequent ones, two shared tokens are neighbours in both sets.
+    the other lacks.  So a first common token that is rare is among the first ``spare + 1``.  If all
+    common tokens are frequent, the rare ones take up part of both numbers, and the rest is too small
+    to separate all common tokens: among the first frequent ones, two are neighbours in both sets.
     """
-    n, own = len(tokens), int((~frequent).sum())
+    n, rare = len(tokens), int((~frequent).sum())
     spare, apart = n - -(-percent * n // 100), (100 - percent) * n // percent
-    if own > spare:
-        return np.zeros(0, np.int64)
-    common = tokens[frequent][: spare + apart - 2 * own + 2].view(np.uint64)
-    return scramble(common[:-1] * np.uint64(3) + scramble(common[1:])).view(np.int64)
+    single = tokens[~frequent][: spare + 1]
+    common = tokens[frequent][: max(spare + apart - 2 * rare + 2, 0) if rare <= spare else 0].view(np.uint64)
+    return single, scramble(common[:-1] * np.uint64(3) + scramble(common[1:])).view(np.int64)
 
 
 def _per_text(documents: DataFrame, text: str, n: int, schema: str, make) -> DataFrame:
@@ -100,10 +112,11 @@ def _per_text(documents: DataFrame, text: str, n: int, schema: str, make) -> Dat
 
 
 def _marks(documents: DataFrame, text: str, n: int) -> np.ndarray:
-    """Bitmap of the tokens that more than one set holds, by the first bits of their hash.
+    """Bitmap of the frequent tokens, by the first bits of their hash.
 
-    Tokens travel packed, and each range of the bitmap is filled as its rows stream by.  With very
-    many tokens more bits are set by chance; that costs index entries, never links.
+    Tokens travel packed, and each range of the bitmap is filled as its rows stream by.  Tokens that
+    fall on one bit are counted together, so a bit takes more of them where there are very many.
+    Any choice of frequent tokens gives the same links; a good one keeps index entries small.
     """
     low_bits = MARK_BITS - RANGE_BITS
 
@@ -116,18 +129,19 @@ def _marks(documents: DataFrame, text: str, n: int) -> np.ndarray:
         return [pa.array(ranges.astype(np.int32)), pa.array([part.tobytes() for part in np.split(bits, starts[1:])][: len(ranges)], pa.binary())]
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, once, twice = None, None, None
-        bitmap = lambda: pa.RecordBatch.from_arrays([pa.array([current], pa.int32()), pa.array([np.packbits(twice, bitorder="little").tobytes()], pa.binary())], ["part", "tokens"])
+        current, counts = None, np.zeros(1 << low_bits, np.int64)
+
+        def bitmap() -> pa.RecordBatch:
+            frequent = counts >= FREQUENT + 4 * counts.mean()
+            return pa.RecordBatch.from_arrays([pa.array([current], pa.int32()), pa.array([np.packbits(frequent, bitorder="little").tobytes()], pa.binary())], ["part", "tokens"])
+
         for batch in batches:
             for part, packed in zip(batch.column("part").to_pylist(), batch.column("tokens").to_pylist(), strict=True):
                 if part != current:
                     if current is not None:
                         yield bitmap()
-                    current, once, twice = part, np.zeros(1 << low_bits, bool), np.zeros(1 << low_bits, bool)
-                bits = np.frombuffer(packed, np.uint32) & np.uint32((1 << low_bits) - 1)
-                twice[bits[1:][bits[1:] == bits[:-1]]] = True
-                twice[bits] |= once[bits]
-                once[bits] = True
+                    current, counts = part, np.zeros(1 << low_bits, np.int64)
+                np.add.at(counts, np.frombuffer(packed, np.uint32) & np.uint32((1 << low_bits) - 1), 1)
         if current is not None:
             yield bitmap()
 
@@ -140,8 +154,8 @@ def _marks(documents: DataFrame, text: str, n: int) -> np.ndarray:
 
 
 def _index(documents: DataFrame, text: str, n: int, percent: int, marks: np.ndarray) -> DataFrame:
-    """Rows (``token``, ``key``, ``size``, ``shared``): the signatures of every distinct set, its tokens
-    and how many of them other sets may hold."""
+    """Rows (``token``, ``key``, ``size``, ``common``): the signatures of every distinct set, its tokens
+    and how many of them another set may share if the two meet here first."""
     shared = documents.sparkSession.sparkContext.broadcast(marks)
 
     def make(_: pa.RecordBatch, sets: list[np.ndarray], seen: set[int]) -> list[pa.Array]:
@@ -152,11 +166,12 @@ def _index(documents: DataFrame, text: str, n: int, percent: int, marks: np.ndar
                 seen.add(key)
                 bit = tokens.view(np.uint64) >> np.uint64(64 - MARK_BITS)
                 frequent = (marks[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
-                found.append(signatures(tokens, frequent, percent))
-                facts.append(np.tile(np.array([key, len(tokens), frequent.sum()]), (len(found[-1]), 1)))
-        return [pa.array(np.concatenate(found)), *(pa.array(column) for column in np.ascontiguousarray(np.concatenate(facts).T))]
+                for entries, common in zip(signatures(tokens, frequent, percent), (len(tokens), int(frequent.sum())), strict=True):
+                    found.append(entries)
+                    facts.append(np.tile(np.array([key, len(tokens), common]), (len(entries), 1)))
+        return [pa.array(np.concatenate(found)), *(pa.array(column.astype(kind)) for column, kind in zip(np.concatenate(facts).T, (np.int64, np.int32, np.int32), strict=True))]
 
-    return _per_text(documents.select(text), text, n, "token long, key long, size long, shared long", make)
+    return _per_text(documents.select(text), text, n, "token long, key long, size int, common int", make)
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
@@ -191,31 +206,39 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80, doc_i
     def describe(part: pa.RecordBatch, sets: list[np.ndarray], _: set[int]) -> list[pa.Array]:
         return [part.column("doc_id"), pa.array([len(x) for x in sets], pa.int64()), pa.array([set_key(x) for x in sets], pa.int64())]
 
+    def outline(part: pa.RecordBatch, sets: list[np.ndarray], _: set[int]) -> list[pa.Array]:
+        return [part.column("key"), pa.array([len(x) for x in sets], pa.int32()), pa.array([parity(x).tolist() for x in sets], pa.list_(pa.int64()))]
+
     source = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     sets = stored(_per_text(source, "text", n, "doc_id long, n_shingles long, key long", describe), "sets")
-    marks = _marks(source, "text", n)
-    entry = Window.partitionBy("token")
-    index = _index(source, "text", n, percent, marks).withColumns({"least": F.min("key").over(entry), "most": F.max("key").over(entry)})
-    index = stored(index.where("least < most").select("token", "key", "least", "size", "shared").distinct(), "index")
-    nodes = sets.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-    nodes = stored(nodes.join(index.select("key", "size", "shared").distinct(), "key"), "nodes")
+    index = _index(source, "text", n, percent, _marks(source, "text", n))
+    # the set with the fewest rare tokens is likeliest to be what the others were copied from
+    centre = F.min(F.struct((F.col("size") - F.col("common")).alias("rare"), "key")).over(Window.partitionBy("token"))
+    index = index.withColumns({"centre": centre["key"], "most": F.max("key").over(Window.partitionBy("token")), "least": F.min("key").over(Window.partitionBy("token"))})
+    index = stored(index.where("least < most").select("token", "key", "size", "common", "centre").distinct(), "index")
+    nodes = sets.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id")).join(index.select("key").distinct(), "key")
     texts = stored(source.join(nodes, "doc_id").dropDuplicates(["key"]).select("key", "text"), "texts")
+    outlines = stored(_per_text(texts, "text", n, "key long, size int, parity array<long>", outline), "outlines")
 
     def check(pairs: DataFrame) -> DataFrame:
-        size = lambda name: nodes.select(F.col("key").alias(name), F.col("size").alias(f"size_{name}"), F.col("shared").alias(f"shared_{name}"))
-        most = "least(shared_a, shared_b)"  # tokens that the two may have in common
-        close = F.expr(f"100 * {most} >= {percent} * (size_a + size_b - {most})")
-        return stored(_verify(stored(pairs.join(size("a"), "a").join(size("b"), "b").where(close).select("a", "b"), "pairs"), texts, n, percent), "similar")
-
-    links = check(index.where("key != least").select(F.col("least").alias("a"), F.col("key").alias("b")).distinct())
+        side = lambda name: outlines.select(F.col("key").alias(name), F.col("size").alias(f"size_{name}"), F.col("parity").alias(f"parity_{name}"))
+        differing = " + ".join(f"bit_count(parity_a[{i}] ^ parity_b[{i}])" for i in range(PARITY_WORDS))
+        close = F.expr(f"{100 + percent} * ({differing}) <= {100 - percent} * (size_a + size_b)")
+        return stored(_verify(stored(pairs.join(side("a"), "a").join(side("b"), "b").where(close).select("a", "b"), "pairs"), texts, n, percent), "similar")
+
+    ordered = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
+    first = stored(index.where("key != centre").select(F.col("centre").alias("a"), F.col("key").alias("b")).select(ordered).distinct(), "first")
+    links = check(first)
     roots = stored(connected_components(links), "roots")
-    placed = index.join(roots, F.col("key") == F.col("node"), "left").select("token", "key", F.coalesce("root", "key").alias("root"))
-    groups = stored(placed.select("token", "root").distinct(), "groups")
-    apart = groups.select("token", F.col("root").alias("root_a")).join(groups.select("token", F.col("root").alias("root_b")), "token").where("root_a < root_b")
-    member = lambda name: placed.select("token", F.col("key").alias(name), F.col("root").alias(f"root_{name}"))
-    rest = apart.join(member("a"), ["token", "root_a"]).join(member("b"), ["token", "root_b"]).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    rest = rest.join(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
-    roots = connected_components(links.unionByName(check(rest)))
+    placed = index.join(roots, F.col("key") == F.col("node"), "left").select("token", "key", "size", "common", F.coalesce("root", "key").alias("root"))
+    split = placed.groupBy("token").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r < s").select("token")
+    placed = stored(placed.join(split, "token"), "placed")
+    member = lambda name: placed.select("token", *(F.col(column).alias(f"{column}_{name}") for column in ("key", "size", "common", "root")))
+    most = "least(common_a, common_b)"
+    may_link = F.expr(f"key_a < key_b AND root_a != root_b AND 100 * {most} >= {percent} * (size_a + size_b - {most})")
+    rest = member("a").join(member("b"), "token").where(may_link).select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct()
+    late = check(rest.join(first, ["a", "b"], "left_anti"))
+    roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(late))
 
     smallest = sets.where("n_shingles > 0").join(roots, F.col("key") == F.col("node"), "left").withColumn("root", F.coalesce("root", "key"))
     smallest = stored(smallest.groupBy("root").agg(F.min("doc_id").alias("component_id")), "smallest")

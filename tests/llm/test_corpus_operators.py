@@ -106,6 +106,25 @@ def test_similar_documents_match_brute_force(spark):
     assert [(rows[i].n_shingles, rows[i].component_id) for i in range(len(texts))] == [(len(s), r) for s, r in zip(sets, root, strict=True)]
 
 
+def test_large_group_of_near_copies_matches_brute_force(spark):
+    """Sets that share only frequent n-grams, some just similar enough and some not, around one text."""
+    base, rng, texts = [f"b{i}" for i in range(90)], np.random.default_rng(3), []
+    for i in range(60):
+        edited = list(base)
+        for place in rng.choice(90, i % 5, replace=False):
+            edited[place] = f"x{i % 7}" if i % 3 else f"own{i}"
+        texts.append(edited[: 90 - i % 11])
+    sets = [{tuple(t[i : i + 5]) for i in range(len(t) - 4)} for t in texts]
+    group = list(range(60))
+    for a in range(60):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+    assert 1 < len(set(group)) < 60
+    rows = ngram_join.similar_documents(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], DOCS)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(sets[i]), group[i]) for i in range(60)}
+
+
 def test_tokens_equal_the_public_library_and_decode_to_the_text(spark):
     tiktoken = pytest.importorskip("tiktoken")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
