@@ -107,7 +107,10 @@ def measure(documents: DataFrame, text: str = "text") -> DataFrame:
                  (a, s) -> named_struct('last', s, 'n', a.n + least(3L, s - a.last)), a -> a.n)"""
         ),
     )
-    return step.drop("_words", "_lines", "_bits", "_windows", "_sorted", "_starts")
+    # A filter on a generated column stays above the generator.  Below it, the filter would hold copies
+    # of the expressions above inside one another, and work through them anew for every window.
+    others = [column for column in documents.columns if column not in MEASURES]
+    return step.select(*others, F.inline_outer(F.array(F.struct(*MEASURES))))
 
 
 def rule_ledger(documents: DataFrame, rules: dict[str, str] | None = None, text: str = "text") -> DataFrame:

@@ -32,6 +32,15 @@ def test_rule_measurements_match_brute_force(spark):
         assert bool(row.failed_rules & 1) == (len(found) < 50)
 
 
+def test_filtered_ledger_measures_each_text_once(spark):
+    texts = [(i, " ".join(f"w{k % 97}" if i % 2 else f"w{k}" for k in range(5000))) for i in range(4)]
+    ledger = quality_rules.rule_ledger(spark.createDataFrame(texts, DOCS))
+    kept = ledger.where(quality_rules.passes(quality_rules.rule_mask(("repeated_words",)))).select("doc_id")
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 2]
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("xxhash64") == 1
+
+
 def test_ablation_counts_documents_that_one_rule_alone_rejects(spark):
     ledger = spark.createDataFrame([(0,), (1,), (1,), (3,)], "failed_rules long")
     rows = {r["rule"]: r for r in quality_rules.ablation(ledger, {"p": ("a", "b")}, ("a", "b")).collect()}
