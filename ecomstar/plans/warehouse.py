@@ -92,8 +92,8 @@ def build_star_schema(
 
     The old fact is dropped before the dimensions are rebuilt.  Primary keys are checked on the
     dimensions, foreign keys and column widths on the fact; the findings are written as the
-    tables ``key_violations`` and ``column_limit_violations`` and logged.  With ``strict`` any
-    key violation raises before anything is written.
+    tables ``key_violations`` and ``column_limit_violations`` and logged.  With ``strict`` all keys
+    are checked first, and any violation raises before a table is dropped or written.
     """
     ensure_namespace(spark, namespace, location)
 
@@ -103,7 +103,11 @@ def build_star_schema(
     def out(name: str) -> str:
         return f"`{namespace}`.`{name}`"
 
-    spark.sql(f"DROP TABLE IF EXISTS {out('fact_order_items')}")
+    def build_fact(dims: dict[str, DataFrame]) -> DataFrame:
+        return fact.fact_order_items(
+            src("orders_d"), src("order_item_d"), dims["dim_payments"], dims["dim_users"], None, start, end
+        )
+
     dims = {
         "dim_users": dimensions.dim_users(src("users_d")),
         "dim_feedbacks": dimensions.dim_feedbacks(src("feedback_d")),
@@ -113,17 +117,16 @@ def build_star_schema(
     }
     date_d, times_d = src("date_d"), src("times_d")
     pk = quality.check_primary_keys(quality.star_primary_keys(dims, date_d, times_d))
-    if strict and pk.limit(1).count():
-        raise KeyViolationError("dimension keys are NULL or repeated")
+    if strict:
+        if pk.limit(1).count():
+            raise KeyViolationError("dimension keys are NULL or repeated")
+        if quality.check_foreign_keys(build_fact(dims), dims, date_d, times_d).limit(1).count():
+            raise KeyViolationError("fact references without a dimension row")
+    spark.sql(f"DROP TABLE IF EXISTS {out('fact_order_items')}")
     for name, df in dims.items():
         table_replace(df, namespace, name)
     written = {n: spark.table(out(n)) for n in dims}
-    fct = fact.fact_order_items(
-        src("orders_d"), src("order_item_d"), written["dim_payments"], written["dim_users"], None, start, end
-    )
-    fk = quality.check_foreign_keys(fct, written, date_d, times_d)
-    if strict and fk.limit(1).count():
-        raise KeyViolationError("fact references without a dimension row")
+    fct = build_fact(written)
     table_replace(fct.select(*[F.col(f.name).cast(f.dataType) for f in fact.FACT_SCHEMA.fields]), namespace, "fact_order_items")
     stored_fact = spark.table(out("fact_order_items"))
     key_report = pk.select(
