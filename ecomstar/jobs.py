@@ -478,3 +478,9 @@ def category_delivery_days(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th percentile of order-to-delivery days per category."""
     s = star_from_folder(spark, folder, *ALL_DATES)
     return approximate.category_delivery_days(s.fact_order_items, s.dim_products)
+
+
+def seller_response_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of hours from approval to pickup per seller state."""
+    t = st.read_inputs(spark, folder)
+    return approximate.seller_response_times(t["order_dataset"], t["order_item_dataset"], clean_sellers(spark, folder))

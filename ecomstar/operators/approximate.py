@@ -91,3 +91,20 @@ def approx_top_states(fact: DataFrame, support: float = 0.01) -> DataFrame:
         .where(F.col("n") >= F.lit(support) * F.col("_total"))
         .select("State", F.col("n").cast("double").alias("approx_frequency"))
     )
+
+
+def seller_response_times(orders: DataFrame, items: DataFrame, cleaned_sellers: DataFrame) -> DataFrame:
+    """Per seller state: order and seller pairs, and the approximate median and 90th percentile of
+    hours from an order's approval to its pickup by the carrier.
+
+    Every seller of an order counts once with the order's hours; pairs lacking a date are left out.
+    """
+    micros = lambda column: F.unix_micros(F.col(column).cast("timestamp"))
+    hours = ((micros("pickup_date") - micros("order_approved_date")) / F.lit(3.6e9)).alias("hours")
+    timed = orders.select("order_id", hours).where("hours IS NOT NULL").distinct()
+    pairs = items.select("order_id", "seller_id").distinct().join(timed, "order_id")
+    states = cleaned_sellers.select("seller_id", F.col("seller_state").alias("SellerState"))
+    quantile = lambda share: F.percentile_approx("hours", share, 10000)
+    return pairs.join(states, "seller_id").groupBy("SellerState").agg(
+        F.count("*").alias("pairs"), quantile(0.5).alias("p50"), quantile(0.9).alias("p90")
+    )
