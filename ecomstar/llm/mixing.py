@@ -2,7 +2,7 @@
 
 Token weights are raked: scaled to the target of one dimension (say source), then of the next
 (language, topic), again and again until all marginals fit at once.  A document is then kept with
-a probability in proportion to its cell's weight per token.
+a probability in proportion to its cell's weight per token, or surely where its cell has too few.
 """
 
 from __future__ import annotations
@@ -50,11 +50,36 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame], tolerance: float =
     return fitted.select(*cells.columns, "weight")
 
 
+def keep_scale(fitted: DataFrame, sample_tokens: float) -> float:
+    """The factor for which the cells give ``sample_tokens`` in all: ``weight`` times the factor each,
+    but no more than their ``tokens``.  Infinite if all weighted cells together have no more."""
+    scale, full = 0.0, -1
+    while True:
+        is_full = F.col("weight") * scale >= F.col("tokens")
+        sums = fitted.where("weight > 0").agg(F.count_if(is_full), F.sum(F.when(is_full, F.col("tokens"))), F.sum(F.when(~is_full, F.col("weight"))))
+        now_full, given, open_weight = sums.first()
+        if now_full <= full:
+            return scale
+        if not open_weight or sample_tokens <= (given or 0):
+            return scale if open_weight else float("inf")
+        full, scale = now_full, (sample_tokens - (given or 0)) / open_weight
+
+
+def kept_shares(mixed: DataFrame, *dimensions: str) -> DataFrame:
+    """Per category of ``dimensions`` (or in all): ``tokens``, and the shares of them that the keep
+    probabilities lead to expect and that the draw kept."""
+    share = lambda kept: F.try_divide(F.sum(F.col("n_tokens") * kept), F.sum("n_tokens"))
+    return mixed.groupBy(*dimensions).agg(
+        F.sum("n_tokens").alias("tokens"), share(F.col("keep_probability")).alias("expected_share"), share(F.col("sampled").cast("int")).alias("actual_share")
+    )
+
+
 def mix_sources(
     documents: DataFrame,
     dimensions: Mapping[str, Column],
     targets: Mapping[str, DataFrame] | None = None,
     exponent: float = 0.8,
+    sample_tokens: float | None = None,
     identity: Sequence[str] = ("doc_id", "text"),
     text: str = "text",
     seed: int = 17,
@@ -63,9 +88,12 @@ def mix_sources(
 
     ``dimensions`` names the categories to balance, each an expression over the documents; a null
     category counts as ``(none)``.  ``targets`` gives their shares (see ``rake``); by default
-    larger categories are flattened by ``exponent``.  The cell that is most short of tokens is kept
-    whole and the others in proportion, so the sample's expected shares are the targets.  The draw
-    is a hash of ``identity``, so it repeats, and repeated rows are kept or left together.
+    larger categories are flattened by ``exponent``.  ``sample_tokens`` is the expected size of the
+    sample.  Cells (combinations of categories) with fewer tokens than their part of it are kept
+    whole, and the others make up the size in proportion to their weights; the sample's shares are
+    the targets except for what such cells lack.  By default only surplus is left out: each cell is
+    cut to its part of a mix as large as all documents.  The draw is a hash of ``identity``, so it
+    repeats, and repeated rows are kept or left together.
     Documents without words have no tokens to weigh and are not sampled.
     """
     names = {name: f"_{name}" for name in dimensions}
@@ -76,9 +104,9 @@ def mix_sources(
     cells = stored(counted.groupBy(*[F.col(own).alias(name) for name, own in names.items()]).agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0"), "cells")
     given = {name: (targets or {}).get(name) for name in names}
     fitted = rake(cells, {name: tempered_targets(cells, name, exponent) if target is None else target for name, target in given.items()})
-    rates = fitted.withColumn("_rate", F.col("weight") / F.col("tokens"))
-    rates = rates.crossJoin(F.broadcast(rates.agg(F.max("_rate").alias("_most"))))
-    rates = stored(rates.select(*[F.col(name).alias(own) for name, own in names.items()], F.try_divide("_rate", "_most").alias("_kept")), "rates")
+    scale = 1.0 if sample_tokens is None else keep_scale(fitted, sample_tokens)
+    kept = F.when(F.col("weight") > 0, F.least(F.lit(1.0), F.col("weight") * scale / F.col("tokens"))).otherwise(0.0)
+    rates = stored(fitted.select(*[F.col(name).alias(own) for name, own in names.items()], kept.alias("_kept")), "rates")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 11) / F.lit(float(1 << 53))
     return (
         counted.join(rates, [*names.values()], "left")

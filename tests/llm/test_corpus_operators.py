@@ -75,6 +75,24 @@ def test_mixing_keeps_odd_and_empty_tables(spark):
         assert all(r.sampled == (r.n_tokens > 0) for r in rows)  # one category: all documents with words stay
 
 
+def test_rare_category_does_not_shrink_the_sample(spark):
+    rows = [(i, f"w{i} " * 50, "en" if i % 4 else "de") for i in range(2000)]
+    frame = lambda extra: spark.createDataFrame([*rows, *extra], DOCS + ", lang string")
+    kept = lambda extra, **size: mixing.kept_shares(mixing.mix_sources(frame(extra), {"lang": F.col("lang")}, **size)).first()
+    without, rare = kept([]), kept([(9000, "one rare text", "xx")])
+    assert without.expected_share > 0.9
+    assert rare.expected_share == pytest.approx(without.expected_share, abs=0.01)
+    assert rare.actual_share == pytest.approx(rare.expected_share, abs=0.03)
+
+
+@pytest.mark.parametrize("tokens", [3, 1000, 60_000, 99_000, 10**9])
+def test_sample_has_the_stated_size(spark, tokens):
+    rows = [(i, f"w{i} " * 50, "xx" if i < 3 else "en" if i % 4 else "de") for i in range(2000)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, DOCS + ", lang string"), {"lang": F.col("lang")}, sample_tokens=tokens)
+    found = mixing.kept_shares(mixed).first()
+    assert found.expected_share * found.tokens == pytest.approx(min(tokens, 100_000))
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block")], "host string, path string, verdict string")
     urls = {
