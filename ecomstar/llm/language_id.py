@@ -1,14 +1,15 @@
 """Language identification with interpolated Kneser-Ney character models.
 
 Each language has a model of character trigrams, bigrams and unigrams, counted over all of its
-training texts and stored as sorted arrays of n-gram hashes with their log-probabilities.  A text
+training texts and kept whole, as sorted arrays of n-grams with their log-probabilities.  A text
 gets the language whose model needs the fewest bits per character.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +21,10 @@ from ecomstar.llm.buffers import row_sums, text_slices
 from ecomstar.llm.storage import share, stored
 
 UNKNOWN = "und"
-HASH_BITS = 20  # an n-gram is a hash of so many bits, which bounds each model's arrays
+HASH_BITS = 20  # bits of the hash by which equal trigrams of a text are found
+LETTER_BITS = 21  # an n-gram is its code points side by side in a long, the last one lowest
+LETTER, PAIR = (1 << LETTER_BITS) - 1, (1 << 2 * LETTER_BITS) - 1
 DISCOUNT = 0.75
-MOST_TRIGRAMS = 1 << 22
 CALIBRATION_TEXTS = 4000  # labelled texts, at most about, from which the rejection limits are taken
 
 
@@ -63,70 +65,63 @@ def mix(characters: list[np.ndarray]) -> np.ndarray:
     return ((total * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(64 - HASH_BITS)).astype(np.int32)
 
 
+TRIGRAM, CONTEXT, BIGRAM, MIDDLE, UNIGRAM, UNSEEN = range(6)
+
+
 @dataclass
 class KneserNey:
-    """One language: sorted trigram hashes with log-probabilities, and what unseen trigrams back off to."""
-
-    trigrams: np.ndarray
-    trigram_logs: np.ndarray
-    contexts: np.ndarray  # bigram hashes of two characters before the next one
-    context_logs: np.ndarray  # log of the weight left for the lower order
-    bigrams: np.ndarray
-    bigram_logs: np.ndarray
-    middles: np.ndarray  # unigram hashes of the character before the next one
-    middle_logs: np.ndarray
-    unigrams: np.ndarray
-    unigram_logs: np.ndarray
-    unseen_log: float
-
-    def logs(self, three: np.ndarray, two: np.ndarray, one: np.ndarray, before_two: np.ndarray, before_one: np.ndarray) -> np.ndarray:
-        """Log-probability of n-grams given by the hashes of their parts."""
-        found, value = _look_up(self.unigrams, self.unigram_logs, one)
-        log = np.where(found, value, self.unseen_log)
-        for keys, values, asked, weights, weight_values, context in (
-            (self.bigrams, self.bigram_logs, two, self.middles, self.middle_logs, before_one),
-            (self.trigrams, self.trigram_logs, three, self.contexts, self.context_logs, before_two),
-        ):
-            found, value = _look_up(keys, values, asked)
-            seen, weight = _look_up(weights, weight_values, context)
+    """One language: for each part of the model, its sorted n-grams and their logs.
+
+    ``TRIGRAM``, ``BIGRAM`` and ``UNIGRAM`` have log-probabilities, ``CONTEXT`` (two characters) and
+    ``MIDDLE`` (one) the weight that is left for the lower order after them, and ``UNSEEN`` the
+    log-probability of any other character.
+    """
+
+    parts: list[tuple[np.ndarray, np.ndarray]]
+
+    def logs(self, grams: np.ndarray) -> np.ndarray:
+        """Log-probability of the last character of trigrams after the two before it."""
+        pairs = grams & PAIR
+        found, value = self._look_up(UNIGRAM, grams & LETTER)
+        log = np.where(found, value, self.parts[UNSEEN][1][0])
+        for part, asked, before, context in ((BIGRAM, pairs, MIDDLE, pairs >> LETTER_BITS), (TRIGRAM, grams, CONTEXT, grams >> LETTER_BITS)):
+            found, value = self._look_up(part, asked)
+            seen, weight = self._look_up(before, context)
             log = np.where(found, value, log + np.where(seen, weight, 0.0))
         return log
 
-
-def _look_up(keys: np.ndarray, values: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
-    return keys[at] == asked, values[at]
+    def _look_up(self, part: int, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        keys, values = self.parts[part]
+        at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
+        return keys[at] == asked, values[at]
 
 
-def fit_kneser_ney(characters: np.ndarray, counts: np.ndarray) -> KneserNey:
-    """Model from distinct trigrams (rows of three code points, oldest first) and their counts."""
-    first, middle, last = characters.T
-    unigram, into_last = np.unique(last, return_inverse=True)
-    pairs, into_pair = np.unique(np.stack([middle, last], 1), axis=0, return_inverse=True)
-    heads, into_head = np.unique(np.stack([first, middle], 1), axis=0, return_inverse=True)
+def kneser_ney_logs(counts: DataFrame) -> DataFrame:
+    """The models of all languages as rows of ``lang``, ``part``, ``gram`` and ``log`` (see
+    ``KneserNey``), from the occurrences ``n`` of every trigram."""
+    cut = lambda gram: F.shiftright(gram, LETTER_BITS)
+    left = lambda total: (DISCOUNT * F.count("*") / F.sum(total)).alias("left")
+    above = lambda n: F.greatest(F.col(n) - DISCOUNT, F.lit(0.0))
     # lower orders count the different characters before an n-gram, not its occurrences
-    pair_types = np.bincount(into_pair.ravel()).astype(float)
-    pair_last = np.searchsorted(unigram, pairs[:, 1])
-    last_types = np.bincount(pair_last, minlength=len(unigram)).astype(float)
-    vocabulary = len(unigram) + 1
-    reserve = DISCOUNT * len(unigram) / last_types.sum()
-    p_one = np.maximum(last_types - DISCOUNT, 0) / last_types.sum() + reserve / vocabulary
-    centre, into_centre = np.unique(pairs[:, 0], return_inverse=True)
-    centre_total = np.bincount(into_centre, pair_types)
-    centre_weight = DISCOUNT * np.bincount(into_centre) / centre_total
-    p_two = np.maximum(pair_types - DISCOUNT, 0) / centre_total[into_centre] + centre_weight[into_centre] * p_one[pair_last]
-    head = into_head.ravel()
-    head_total = np.bincount(head, counts)
-    head_weight = DISCOUNT * np.bincount(head) / head_total
-    p_three = np.maximum(counts - DISCOUNT, 0) / head_total[head] + head_weight[head] * p_two[into_pair.ravel()]
-
-    def arrays(columns: list[np.ndarray], values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        keys, at = np.unique(mix([np.asarray(c, np.uint32) for c in columns]), return_index=True)
-        return keys, np.log(values[at])
-
-    return KneserNey(
-        *arrays([last, middle, first], p_three), *arrays([heads[:, 1], heads[:, 0]], head_weight), *arrays([pairs[:, 1], pairs[:, 0]], p_two),
-        *arrays([centre], centre_weight), *arrays([unigram], p_one), float(np.log(reserve / vocabulary)),
+    pairs = counts.groupBy("lang", F.col("gram").bitwiseAND(PAIR).alias("pair")).agg(F.count("*").alias("pair_n"))
+    letters = pairs.groupBy("lang", F.col("pair").bitwiseAND(LETTER).alias("letter")).agg(F.count("*").alias("letter_n"))
+    whole = letters.groupBy("lang").agg(F.sum("letter_n").alias("whole_n"), (DISCOUNT * F.count("*") / (F.count("*") + 1)).alias("each"))
+    middles = pairs.groupBy("lang", cut("pair").alias("middle")).agg(F.sum("pair_n").alias("middle_n"), left("pair_n"))
+    contexts = counts.groupBy("lang", cut("gram").alias("context")).agg(F.sum("n").alias("context_n"), left("n"))
+    # one row per language is broadcast
+    one = letters.join(F.broadcast(whole), "lang").select("lang", "letter", ((above("letter_n") + F.col("each")) / F.col("whole_n")).alias("p_one"))
+    two = pairs.withColumns({"middle": cut("pair"), "letter": F.col("pair").bitwiseAND(LETTER)}).join(middles, ["lang", "middle"]).join(one, ["lang", "letter"])
+    two = two.select("lang", "pair", (above("pair_n") / F.col("middle_n") + F.col("left") * F.col("p_one")).alias("p_two"))
+    three = counts.withColumns({"context": cut("gram"), "pair": F.col("gram").bitwiseAND(PAIR)}).join(contexts, ["lang", "context"]).join(two, ["lang", "pair"])
+    three = three.withColumn("p_three", above("n") / F.col("context_n") + F.col("left") * F.col("p_two"))
+    part = lambda frame, number, gram, value: frame.select("lang", F.lit(number).alias("part"), gram.cast("long").alias("gram"), F.log(value).cast("float").alias("log"))
+    return (
+        part(three, TRIGRAM, F.col("gram"), F.col("p_three"))
+        .union(part(contexts, CONTEXT, F.col("context"), F.col("left")))
+        .union(part(two, BIGRAM, F.col("pair"), F.col("p_two")))
+        .union(part(middles, MIDDLE, F.col("middle"), F.col("left")))
+        .union(part(one, UNIGRAM, F.col("letter"), F.col("p_one")))
+        .union(part(whole, UNSEEN, F.lit(0), F.col("each") / F.col("whole_n")))
     )
 
 
@@ -152,18 +147,20 @@ def trigram_counts(documents: DataFrame, language: str = "lang", text: str = "te
     return grams.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-def fit_models(documents: DataFrame, language: str = "lang", text: str = "text") -> dict[str, KneserNey]:
-    """A model per language from all its texts.
+def fit_models(documents: DataFrame, language: str = "lang", text: str = "text") -> dict[str, Callable[[], KneserNey]]:
+    """A model per language from every trigram of all its texts, shared with the executors.
 
-    The driver receives trigrams, not texts: those that make up at least one in ``MOST_TRIGRAMS``
-    of all characters, so there are never more than that.  Rarer ones are scored by their bigrams.
+    Models are counted and computed in Spark and pass through the driver one language at a time.
     """
     counts = stored(trigram_counts(documents, language, text), "trigrams")
-    least = (counts.agg(F.sum("n")).first()[0] or 0) / MOST_TRIGRAMS
-    table = counts.where(F.col("n") >= least).toArrow()
-    names, grams, totals = np.array(table["lang"].to_pylist(), object), table["gram"].to_numpy(), table["n"].to_numpy().astype(float)
-    split = lambda packed: np.stack([packed >> 42, packed >> 21 & 0x1FFFFF, packed & 0x1FFFFF], 1)
-    return {name: fit_kneser_ney(split(grams[names == name]), totals[names == name]) for name in sorted(set(names))}
+    logs = stored(kneser_ney_logs(counts).orderBy("lang", "part", "gram"), "language-models")  # sorted, so a language is read from its own files
+    models = {}
+    for (name,) in logs.where(F.col("part") == UNSEEN).select("lang").orderBy("lang").collect():
+        table = logs.where(F.col("lang") == name).select("part", "gram", "log").toArrow().sort_by([("part", "ascending"), ("gram", "ascending")])
+        bounds = np.searchsorted(table["part"].to_numpy(), range(UNSEEN + 2))
+        grams, values = table["gram"].to_numpy(), table["log"].to_numpy()
+        models[name] = share(documents.sparkSession, KneserNey([(grams[a:b], values[a:b]) for a, b in pairwise(bounds)]))
+    return models
 
 
 def mean_logs(models: list[KneserNey], data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -174,11 +171,10 @@ def mean_logs(models: list[KneserNey], data: np.ndarray, offsets: np.ndarray) ->
     place = np.full(1 << HASH_BITS, -1, np.int32)  # one place where each trigram occurs
     place[three] = np.arange(len(three), dtype=np.int32)
     used = np.flatnonzero(place >= 0)
-    last, middle, first = (x[place[used]] for x in (letters, before, before_two))
-    parts = three[place[used]], mix([last, middle]), mix([last]), mix([middle, first]), mix([middle])
+    last, middle, first = (x[place[used]].astype(np.int64) for x in (letters, before, before_two))
     logs = np.zeros((1 << HASH_BITS, len(models)), np.float32)
     for column, model in enumerate(models):
-        logs[used, column] = model.logs(*parts)
+        logs[used, column] = model.logs(first << 2 * LETTER_BITS | middle << LETTER_BITS | last)
     size = np.diff(bounds)
     return row_sums(logs[three], bounds) / np.maximum(size, 1)[:, None], row_sums(letters != 32, bounds).astype(np.int64)
 
@@ -194,11 +190,10 @@ def identify_languages(documents: DataFrame, labelled: DataFrame, language: str
     """
     labelled = labelled.select(F.col(language).cast("string").alias(language), text).where(F.col(language).isNotNull() & F.col(text).isNotNull())
     models = fit_models(labelled, language, text)
-    names, fitted = list(models), list(models.values())
+    names, shared = list(models), list(models.values())
     kept = [c for c in documents.columns if c not in ("lang_pred", "score", "accepted")]
     sample_share = CALIBRATION_TEXTS / max(1, labelled.count())
     sample = labelled.where(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < int(1_000_000 * sample_share) + 1)
-    shared = share(documents.sparkSession, fitted)
 
     def judge(limits: dict[str, float], columns: list[str]):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,7 +201,7 @@ def identify_languages(documents: DataFrame, labelled: DataFrame, language: str
                 for start, end, data, offsets in text_slices(batch, text):
                     part = batch.slice(start, end - start)
                     if names:
-                        logs, letters = mean_logs(shared(), data, offsets)
+                        logs, letters = mean_logs([model() for model in shared], data, offsets)
                         best = logs.argmax(1)
                         top = logs[np.arange(len(logs)), best]
                         odds = np.exp((logs - top[:, None]) * np.clip(letters, 1, 100)[:, None]).sum(1)

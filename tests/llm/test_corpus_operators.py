@@ -174,6 +174,20 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert [found[i].lang_pred for i in (90, 91, 92)] == ["und"] * 3
 
 
+def test_small_language_keeps_its_model_beside_a_large_one(spark):
+    # made-up languages: nine million characters of one, a line of the other
+    small = "sche un drof gelp"
+    frame = spark.createDataFrame([(1, "ba to li ", "aa"), (2, small, "bb")], DOCS + ", lang string")
+    labelled = frame.withColumn("text", F.when(F.col("lang") == "aa", F.repeat("text", F.lit(1_000_000))).otherwise(F.col("text")))
+    models = {name: model() for name, model in language_id.fit_models(labelled).items()}
+    assert len(models["bb"].parts[language_id.TRIGRAM][0]) == len({small[i : i + 3] for i in range(len(small) - 2)})
+    for model in models.values():  # after any two characters, the probabilities of all next ones add up to 1
+        letters = np.append(model.parts[language_id.UNIGRAM][0], ord("#"))
+        for context in (*model.parts[language_id.CONTEXT][0], ord("#") << 21 | ord("u")):
+            assert np.exp(model.logs(context << 21 | letters)).sum() == pytest.approx(1, abs=1e-5)
+    assert [r.lang_pred for r in language_id.identify_languages(frame, labelled).orderBy("doc_id").collect()] == ["aa", "bb"]
+
+
 def test_classifiers_learn_from_labels(spark):
     random = np.random.default_rng(3)
     text = lambda bad: " ".join(("grumblefoot " if bad and i % 9 == 0 else "") + "".join(random.choice(list("abcdef"), 5)) + ("###" if bad else "") for i in range(60))
