@@ -25,7 +25,6 @@ HASH_BITS = 20  # bits of the hash by which equal trigrams of a text are found
 LETTER_BITS = 21  # an n-gram is its code points side by side in a long, the last one lowest
 LETTER, PAIR = (1 << LETTER_BITS) - 1, (1 << 2 * LETTER_BITS) - 1
 DISCOUNT = 0.75
-CALIBRATION_TEXTS = 4000  # labelled texts, at most about, from which the rejection limits are taken
 
 
 def letters_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -186,14 +185,12 @@ def identify_languages(documents: DataFrame, labelled: DataFrame, language: str
     tie), or ``und`` for a null text, one without letters, or when nothing was labelled.  ``score``
     is its probability against the other languages.  ``accepted`` is false where the text fits its
     language worse than all but ``reject_share`` of the language's own labelled texts, measured on
-    about ``CALIBRATION_TEXTS`` of them.  Columns of these names are replaced.
+    all of them that are recognised.  Columns of these names are replaced.
     """
     labelled = labelled.select(F.col(language).cast("string").alias(language), text).where(F.col(language).isNotNull() & F.col(text).isNotNull())
     models = fit_models(labelled, language, text)
     names, shared = list(models), list(models.values())
     kept = [c for c in documents.columns if c not in ("lang_pred", "score", "accepted")]
-    sample_share = CALIBRATION_TEXTS / max(1, labelled.count())
-    sample = labelled.where(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < int(1_000_000 * sample_share) + 1)
 
     def judge(limits: dict[str, float], columns: list[str]):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,6 +213,6 @@ def identify_languages(documents: DataFrame, labelled: DataFrame, language: str
         return run
 
     added = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("accepted", T.BooleanType()), T.StructField("fit", T.DoubleType())]
-    scored = sample.mapInArrow(judge({}, [language]), T.StructType([T.StructField(language, T.StringType()), *added]))
-    limits = scored.where(F.col(language) == F.col("lang_pred")).groupBy("lang_pred").agg(F.percentile_approx("fit", reject_share, 1000)).collect()
+    scored = labelled.mapInArrow(judge({}, [language]), T.StructType([T.StructField(language, T.StringType()), *added]))
+    limits = scored.where(F.col(language) == F.col("lang_pred")).groupBy("lang_pred").agg(F.percentile_approx("fit", reject_share, 10_000)).collect()
     return documents.mapInArrow(judge(dict(map(tuple, limits)), kept), T.StructType([*documents.select(*kept).schema.fields, *added])).drop("fit")

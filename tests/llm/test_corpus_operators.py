@@ -188,6 +188,14 @@ def test_small_language_keeps_its_model_beside_a_large_one(spark):
     assert [r.lang_pred for r in language_id.identify_languages(frame, labelled).orderBy("doc_id").collect()] == ["aa", "bb"]
 
 
+def test_rare_language_among_many_texts_is_accepted(spark):
+    # made-up languages: 100,000 short texts of one, three of the other
+    many = spark.range(100_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("ba to li "), F.translate(F.col("id").cast("string"), "0123456789", "batolibato")).alias("text"), F.lit("aa").alias("lang"))
+    few = spark.createDataFrame([(-i, "sche un drof gelp " * i, "bb") for i in (1, 2, 3)], DOCS + ", lang string")
+    found = language_id.identify_languages(few, many.union(few)).collect()
+    assert [(r.lang_pred, r.accepted) for r in found] == [("bb", True)] * 3
+
+
 def test_classifiers_learn_from_labels(spark):
     random = np.random.default_rng(3)
     text = lambda bad: " ".join(("grumblefoot " if bad and i % 9 == 0 else "") + "".join(random.choice(list("abcdef"), 5)) + ("###" if bad else "") for i in range(60))
