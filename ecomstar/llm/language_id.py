@@ -17,11 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ecomstar.llm.buffers import row_sums, text_slices
+from ecomstar.llm.buffers import text_slices
 from ecomstar.llm.storage import share, stored
 
 UNKNOWN = "und"
-HASH_BITS = 20  # bits of the hash by which equal trigrams of a text are found
 LETTER_BITS = 21  # an n-gram is its code points side by side in a long, the last one lowest
 LETTER, PAIR = (1 << LETTER_BITS) - 1, (1 << 2 * LETTER_BITS) - 1
 DISCOUNT = 0.75
@@ -55,15 +54,6 @@ def _letter_table() -> np.ndarray:
     return _TABLE[0]
 
 
-def mix(characters: list[np.ndarray]) -> np.ndarray:
-    """Hash of n-grams given by their last, last but one, ... characters."""
-    total = np.zeros(len(characters[0]), np.uint64)
-    for character, factor in zip(characters, (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9), strict=False):
-        total += (character.astype(np.uint64) + np.uint64(len(characters))) * np.uint64(factor)
-    total ^= total >> np.uint64(29)
-    return ((total * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(64 - HASH_BITS)).astype(np.int32)
-
-
 TRIGRAM, CONTEXT, BIGRAM, MIDDLE, UNIGRAM, UNSEEN = range(6)
 
 
@@ -163,19 +153,31 @@ def fit_models(documents: DataFrame, language: str = "lang", text: str = "text")
 
 
 def mean_logs(models: list[KneserNey], data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Mean log-probability per character of each text (rows) under each model, and its letters."""
+    """Mean log-probability per character of each text (rows) under each model, and its letters.
+
+    A text's values depend on that text alone; blanks come before its first character.
+    """
     letters, bounds = letters_of(data, offsets)
-    before, before_two = (np.concatenate([np.full(min(k, len(letters)), 32, np.uint32), letters[: max(0, len(letters) - k)]]) for k in (1, 2))
-    three = mix([letters, before, before_two])
-    place = np.full(1 << HASH_BITS, -1, np.int32)  # one place where each trigram occurs
-    place[three] = np.arange(len(three), dtype=np.int32)
-    used = np.flatnonzero(place >= 0)
-    last, middle, first = (x[place[used]].astype(np.int64) for x in (letters, before, before_two))
-    logs = np.zeros((1 << HASH_BITS, len(models)), np.float32)
-    for column, model in enumerate(models):
-        logs[used, column] = model.logs(first << 2 * LETTER_BITS | middle << LETTER_BITS | last)
     size = np.diff(bounds)
-    return row_sums(logs[three], bounds) / np.maximum(size, 1)[:, None], row_sums(letters != 32, bounds).astype(np.int64)
+    filled = size > 0
+    starts = bounds[:-1][filled]
+    means, n_letters = np.zeros((len(size), len(models))), np.zeros(len(size), np.int64)
+    if not len(starts):
+        return means, n_letters
+
+    def before(characters: np.ndarray) -> np.ndarray:
+        shifted = np.roll(characters, 1)
+        shifted[starts] = 32
+        return shifted
+
+    last = letters.astype(np.int64)
+    middle = before(last)
+    coded = pa.array(before(middle) << 2 * LETTER_BITS | middle << LETTER_BITS | last).dictionary_encode()
+    grams, place = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+    for column, model in enumerate(models):
+        means[filled, column] = np.add.reduceat(model.logs(grams)[place], starts, dtype=np.float64) / size[filled]
+    n_letters[filled] = np.add.reduceat(letters != 32, starts, dtype=np.int64)
+    return means, n_letters
 
 
 def identify_languages(documents: DataFrame, labelled: DataFrame, language: str = "lang", text: str = "text", reject_share: float = 0.002) -> DataFrame:

@@ -196,6 +196,17 @@ def test_rare_language_among_many_texts_is_accepted(spark):
     assert [(r.lang_pred, r.accepted) for r in found] == [("bb", True)] * 3
 
 
+def test_language_score_does_not_depend_on_neighbouring_texts(spark):
+    labelled = spark.createDataFrame([(1, "the cat and the other hat", "aa")], DOCS + ", lang string")
+    models = [model() for model in language_id.fit_models(labelled).values()]
+    texts = ["he hat", "", "t", "cat", "the other", "12", *(chr(0x4E00 + i) + chr(0x4E00 + i * 7 % 5000) for i in range(5000))]
+    arrays = lambda rows: (np.frombuffer("".join(rows).encode(), np.uint8), np.cumsum([0, *(len(r.encode()) for r in rows)]))
+    together = language_id.mean_logs(models, *arrays(texts))
+    for i in range(6):
+        alone = language_id.mean_logs(models, *arrays(texts[i : i + 1]))
+        assert (alone[0][0].tolist(), alone[1][0]) == (together[0][i].tolist(), together[1][i])
+
+
 def test_classifiers_learn_from_labels(spark):
     random = np.random.default_rng(3)
     text = lambda bad: " ".join(("grumblefoot " if bad and i % 9 == 0 else "") + "".join(random.choice(list("abcdef"), 5)) + ("###" if bad else "") for i in range(60))
