@@ -7,7 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ecomstar.llm import byte_bpe, language_id, line_dedup, mixing, ngram_join, quality_net, quality_rules, top_k, toxicity, url_rules
+from ecomstar.llm import (
+    byte_bpe,
+    language_id,
+    lexical_search,
+    licences,
+    line_dedup,
+    mixing,
+    ngram_join,
+    quality_net,
+    quality_rules,
+    token_alignment,
+    top_k,
+    toxicity,
+    url_rules,
+)
 from ecomstar.llm.labelled import labelled_sample
 
 URL_RULES = [
@@ -18,6 +32,12 @@ URL_RULES = [
     ("net", "/fr/", "block"),
 ]
 
+# Phrases that name a licence by themselves.
+LICENCE_PHRASES = tuple(
+    licences.Template(label, phrase, phrase)
+    for phrase, label in (("under the mit license", "mit"), ("apache license version 2", "apache-2"), ("cc by nc", "cc-by-nc"))
+)
+
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
@@ -107,3 +127,29 @@ def document_toxicity(spark: SparkSession, folder: str, sample_size: int = 8000)
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Size of every document's set of five-word shingles and the group of similar documents it is in."""
     return ngram_join.similar_documents(read(spark, folder, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents closest in wording to every benchmark item, to find leaked items."""
+    return lexical_search.search(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two public tokenizers align in every document (``tokenizers`` as in ``document_tokens``)."""
+    home = tokenizers or os.environ["TOKENIZER_DIR"]
+    summary, _ = token_alignment.alignment_summary(read(spark, folder, "documents"), os.path.join(home, "byte_bpe_50k.json"), os.path.join(home, "piece_bpe_32k.model"))
+    return summary.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that every document names: by a phrase of its own (``base``), or by a usual notice."""
+    templates = (*LICENCE_PHRASES, *licences.NOTICES)
+    labels = F.array(*[F.lit(template.label) for template in templates])
+    phrases = F.filter("places", lambda place: place["template"] < len(LICENCE_PHRASES))
+    named = lambda places: F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda place: F.get(labels, place["template"])))), ",")
+    found = licences.licence_places(read(spark, folder, "documents"), templates).withColumn("phrases", phrases)
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.start").cast("long").alias("first_word"), F.array_max("phrases.start").cast("long").alias("last_word"),
+        named(F.col("phrases")).alias("base_labels"), named(F.col("places")).alias("labels"), F.coalesce(F.array_max("places.share"), F.lit(0.0)).alias("score"),
+    )
