@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,17 +39,28 @@ def is_decimal_number(col: Column | str) -> Column:
     return F.coalesce(_c(col).rlike(DECIMAL_NUMBER), F.lit(False))
 
 
-def parse_timestamp(col: Column | str) -> Column:
+def _parse_layout(c: Column, layout: str) -> Column:
+    """Parse a caller's layout; the text is read as UTC and its distance from 1970 added up, so the
+    session's time zone does not matter."""
+    instant = F.try_to_timestamp(F.concat(c, F.lit(" +00:00")), F.lit(f"{layout} XXX"))
+    since_1970 = F.make_dt_interval(secs=F.unix_micros(instant).cast("decimal(18,0)") / F.lit(1_000_000).cast("decimal(7,0)"))
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since_1970
+
+
+def parse_timestamp(col: Column | str, layouts: Sequence[str] = ()) -> Column:
     """Parse one of the accepted layouts to ``timestamp_ntz``.
 
     Anything else, or an impossible value such as ``2017-13-45 10:00:00``, gives NULL.  The
     layouts are checked with a pattern first and then cast, so no time zone is involved.
+    ``layouts`` names further ones as Spark datetime patterns, such as ``MMM d, yyyy HH:mm:ss``;
+    they are tried in turn where the accepted layouts fail.
     """
     c = _c(col)
     iso = F.regexp_replace(c, "T", " ")
     day_first = F.regexp_replace(c, DAY_FIRST_TIMESTAMP, "$3-$2-$1 $4:$5:00")
-    return (
+    parsed = (
         F.when(c.rlike(ISO_TIMESTAMP), iso.try_cast("timestamp_ntz"))
         .when(c.rlike(DAY_FIRST_TIMESTAMP), day_first.try_cast("timestamp_ntz"))
         .otherwise(F.lit(None).cast("timestamp_ntz"))
     )
+    return F.coalesce(parsed, *[_parse_layout(c, layout) for layout in layouts]) if layouts else parsed

@@ -8,6 +8,7 @@ These are the entry points a scheduler or notebook calls; the operators they com
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +16,17 @@ from pyspark.sql import functions as F
 from ecomstar.operators import (
     analytics,
     approximate,
+    baskets,
+    buyers,
     calendar,
     cleaning,
     dimensions,
+    drivers,
     fact,
     flatten,
     inference,
     models,
+    order_accounts,
     quality,
     upsert,
 )
@@ -424,6 +429,23 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.dashboard_refresh(spark, ns, ns)
 
 
+def staging_folder_load(spark: SparkSession, csv_folder: str, layouts: Sequence[str] = ()) -> DataFrame:
+    """Load a folder of CSV files, each into its own typed staging table; the schema found per file."""
+    run = new_run_dir(spark, "staging")
+    return loading.staging_folder_load(spark, csv_folder, _namespace(run), f"{run}/db", layouts=layouts)
+
+
+def dashboard_from_csv(spark: SparkSession, csv_folder: str, layouts: Sequence[str] = ()) -> DataFrame:
+    """From a folder of CSV files through staging, cleaned layer and star schema to every figure
+    that the dashboard shows."""
+    run = new_run_dir(spark, "csv-dashboard")
+    ns = _namespace(run)
+    loading.staging_folder_load(spark, csv_folder, ns, f"{run}/db", layouts=layouts)
+    warehouse.warehouse_rebuild(spark, loading.loaded_inputs(spark, ns), ns)
+    dashboard.dashboard_refresh(spark, ns, ns)
+    return dashboard.dashboard_figures(spark, ns)
+
+
 # ---- approximate views -----------------------------------------------------------------------
 
 
@@ -484,3 +506,48 @@ def seller_response_times(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th percentile of hours from approval to pickup per seller state."""
     t = st.read_inputs(spark, folder)
     return approximate.seller_response_times(t["order_dataset"], t["order_item_dataset"], clean_sellers(spark, folder))
+
+
+# ---- buyers, baskets and accounts ------------------------------------------------------------
+
+
+def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """What orders cost against what was paid, per month and outcome.  Every order's outcome is
+    stored, and those that are not settled go to an exceptions table for finance."""
+    run = new_run_dir(spark, "reconciliation")
+    ns = _namespace(run)
+    t = _inputs(spark, folder, st.ORDERS, st.ORDER_ITEMS, st.PAYMENTS)
+    stored = spark.table(table_replace(order_accounts.order_outcomes(t[st.ORDERS], t[st.ORDER_ITEMS], t[st.PAYMENTS]), ns, "order_outcomes", f"{run}/db"))
+    table_replace(stored.where("outcome <> 'settled'"), ns, "payment_exceptions")
+    return order_accounts.reconciliation_totals(stored)
+
+
+def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """What customers paid, per month and category.  Each item's share of its order's payments is
+    stored, for reports by product or seller."""
+    run = new_run_dir(spark, "revenue")
+    t = _inputs(spark, folder, st.ORDERS, st.ORDER_ITEMS, st.PAYMENTS)
+    shares = table_replace(order_accounts.revenue_shares(t[st.ORDER_ITEMS], t[st.PAYMENTS]), _namespace(run), "item_revenue", f"{run}/db")
+    return order_accounts.revenue_by_category(spark.table(shares), t[st.ORDERS], dim_products(spark, folder))
+
+
+def customer_value_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every buyer scored from 1 to 5 by recency, frequency and spending."""
+    return buyers.customer_value_scores(st.read_table(spark, folder, st.ORDERS), st.read_table(spark, folder, st.PAYMENTS))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products bought in the same order, with their lift over chance."""
+    return baskets.products_bought_together(st.read_table(spark, folder, st.ORDER_ITEMS))
+
+
+def order_change_drivers(spark: SparkSession, folder: str, month_before: str = "2018-07", month_after: str = "2018-09") -> DataFrame:
+    """The change in orders between two months by state, category and payment method."""
+    s = star_from_folder(spark, folder)
+    return drivers.order_change_drivers(s.fact_order_items, s.dim_products, s.dim_payments, month_before, month_after)
+
+
+def category_pain_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Categories with more low reviews than their deliveries explain."""
+    t = _inputs(spark, folder, st.ORDERS, st.ORDER_ITEMS, st.FEEDBACK)
+    return drivers.category_pain_points(t[st.ORDERS], t[st.ORDER_ITEMS], t[st.FEEDBACK], dim_products(spark, folder))

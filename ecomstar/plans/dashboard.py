@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ecomstar.operators import analytics
 from ecomstar.sources.tables import table_replace
 
-DASHBOARD_QUERIES = (
-    "total_orders",
-    "total_revenue",
-    "average_installments",
-    "delayed_orders",
-    "payment_distribution",
-    "orders_by_month",
-    "orders_by_hour",
-    "orders_by_season",
-    "delay_by_feedback",
-    "route_logistics",
-    "payment_by_category",
-)
+# The dashboard's queries and the columns that tell their rows apart.
+DASHBOARD_KEYS = {
+    "total_orders": (),
+    "total_revenue": (),
+    "average_installments": (),
+    "delayed_orders": (),
+    "payment_distribution": ("PaymentMethod",),
+    "orders_by_month": ("YearMonth",),
+    "orders_by_hour": ("OrderHour",),
+    "orders_by_season": ("Season",),
+    "delay_by_feedback": ("FeedbackScore",),
+    "route_logistics": ("SellerState", "UserState"),
+    "payment_by_category": ("ProductCategory", "PaymentMethod"),
+}
+DASHBOARD_QUERIES = tuple(DASHBOARD_KEYS)
+STAR_TABLES = ("fact_order_items", "dim_users", "dim_feedbacks", "dim_payments", "dim_products", "dim_sellers")
 
 
 def dashboard_results(star: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -43,12 +49,23 @@ def dashboard_results(star: dict[str, DataFrame]) -> dict[str, DataFrame]:
 def dashboard_refresh(spark: SparkSession, star_namespace: str, results_namespace: str) -> DataFrame:
     """Materialise each dashboard result as a table in ``results_namespace`` (where the
     dashboard reads it) and return ``query_name, result_rows``."""
-    star = {
-        n: spark.table(f"`{star_namespace}`.`{n}`")
-        for n in ("fact_order_items", "dim_users", "dim_feedbacks", "dim_payments", "dim_products", "dim_sellers")
-    }
+    star = {n: spark.table(f"`{star_namespace}`.`{n}`") for n in STAR_TABLES}
     rows = []
     for name, df in dashboard_results(star).items():
         table_replace(df, results_namespace, name)
         rows.append((name, spark.table(f"`{results_namespace}`.`{name}`").count()))
     return spark.createDataFrame(rows, "query_name string, result_rows bigint")
+
+
+def dashboard_figures(spark: SparkSession, results_namespace: str) -> DataFrame:
+    """Every figure of the stored dashboard results as a row of one table: ``query_name``, the
+    ``measure`` (a result column), up to two group values as text, and ``value``."""
+
+    def figures(name: str, keys: tuple[str, ...]) -> DataFrame:
+        result = spark.table(f"`{results_namespace}`.`{name}`")
+        groups = [F.col(key).cast("string") for key in keys] + [F.lit(None).cast("string")] * (2 - len(keys))
+        measures = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in result.columns if c not in keys])
+        exploded = result.select(F.lit(name).alias("query_name"), groups[0].alias("group_1"), groups[1].alias("group_2"), F.inline(measures))
+        return exploded.select("query_name", "measure", "group_1", "group_2", "value")
+
+    return reduce(DataFrame.unionByName, [figures(name, keys) for name, keys in DASHBOARD_KEYS.items()])

@@ -8,8 +8,13 @@ empty fields and no trimming.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+import re
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ecomstar.functions.parsing import null_if_missing
 
@@ -17,42 +22,87 @@ TABLE_NAME = "table_name"
 SEQUENCE = "_seq"
 
 
-def csv_scan(spark: SparkSession, folder: str, multi_line: bool = False) -> DataFrame:
-    """Read all ``*.csv`` files of ``folder`` (not its subfolders) as text.
+def _file(part: str) -> Column:
+    """The path or name of the file that a row comes from; Spark gives it escaped as in a URI."""
+    return F.url_decode(F.replace(F.col(f"_metadata.{part}"), F.lit("+"), F.lit("%2B")))
 
-    Returns ``table_name`` (the file stem), the header's columns as strings with missing tokens
-    turned into NULL, and a hidden ``_seq`` struct (file, block start, position) that keeps each
-    line's arrival order within and across the files' splits.  All files are read by one scan,
-    in parallel; ``multi_line`` handles quoted line breaks at the cost of one task per file.
+
+def _stem() -> Column:
+    return F.regexp_extract(_file("file_name"), r"^(.*)\.csv$", 1)
+
+
+def csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``path, stem, header, has_breaks`` of every ``*.csv`` file of ``folder`` (not its subfolders).
+
+    One pass over the files as plain lines finds each file's first line and whether any quoted
+    field holds a line break: then some line has an odd number of quotes.
     """
+    lines = spark.read.option("pathGlobFilter", "*.csv").text(folder.rstrip("/"))
+    place = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
+    odd = (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))) % 2 == 1
+    return (
+        lines.select(_file("file_path").alias("path"), _stem().alias("stem"), "value", place.alias("place"), odd.alias("odd"))
+        .groupBy("path", "stem")
+        .agg(F.min_by("value", "place").alias("header"), F.bool_or("odd").alias("has_breaks"))
+    )
+
+
+def header_columns(header: str) -> list[str]:
+    """Column names of a header line; empty and repeated ones (ignoring case) get their position added."""
+    names: list[str] = []
+    for at, name in enumerate(next(csv.reader([header.removeprefix("\ufeff")]))):
+        taken = {n.lower() for n in names}
+        names.append(name if name and name.lower() not in taken else f"{name or '_c'}{at}")
+    return names
+
+
+def _read_files(spark: SparkSession, paths: list[str], header: str, multi_line: bool) -> DataFrame:
+    """Files with the same header as text, with the file stem and each record's place."""
+    data_cols = header_columns(header)
     raw = (
-        spark.read.option("header", True)
+        spark.read.schema(T.StructType([T.StructField(c, T.StringType()) for c in data_cols]))
+        .option("header", True)
         .option("escape", '"')
         .option("multiLine", multi_line)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("inferSchema", False)
-        .csv(f"{folder.rstrip('/')}/*.csv")
+        .csv([re.sub(r"([\\{}\[\]*?])", r"\\\1", path) for path in paths])  # paths are not patterns
     )
-    data_cols = list(raw.columns)
-    stem = F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)\.csv$", 1)
     seq = F.struct(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("pos"),
     )
     return raw.select(
-        stem.alias(TABLE_NAME),
-        *[null_if_missing(c).alias(c) for c in data_cols],
+        _stem().alias(TABLE_NAME),
+        *[null_if_missing(F.col(f"`{c.replace('`', '``')}`")).alias(c) for c in data_cols],
         seq.alias(SEQUENCE),
     )
 
 
+def _read_groups(spark: SparkSession, files: list) -> list[DataFrame]:
+    """One DataFrame per distinct header.  Files with line breaks inside fields are read by one task
+    each, all others in splits."""
+    groups: dict[tuple[str, bool], list[str]] = {}
+    for f in sorted(files, key=lambda f: f["path"]):
+        groups.setdefault((f["header"], f["has_breaks"]), []).append(f["path"])
+    return [_read_files(spark, paths, header, breaks) for (header, breaks), paths in groups.items()]
+
+
+def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Read all ``*.csv`` files of ``folder`` (not its subfolders) as text.
+
+    Returns ``table_name`` (the file stem), the files' columns as strings with missing tokens
+    turned into NULL, and a hidden ``_seq`` struct (file, block start, position) that keeps each
+    line's arrival order within and across the files' splits.  Files are read by their own header;
+    a column that a file lacks is NULL for it.
+    """
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), _read_groups(spark, csv_files(spark, folder).collect()))
+
+
 def csv_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """``csv_scan`` split into one DataFrame per file stem (one small job lists the stems)."""
-    scanned = csv_scan(spark, folder)
-    stems = [r[0] for r in scanned.select(TABLE_NAME).distinct().collect()]
-    return {s: scanned.where(F.col(TABLE_NAME) == s).drop(TABLE_NAME) for s in stems}
+    """Every ``*.csv`` file of ``folder`` as a text table of its own, by file stem."""
+    return {f["stem"]: _read_groups(spark, [f])[0].drop(TABLE_NAME) for f in csv_files(spark, folder).orderBy("stem").collect()}
 
 
 def write_csv(df: DataFrame, path: str, headers: list[str], crlf: bool = False) -> None:

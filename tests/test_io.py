@@ -1,9 +1,12 @@
 """CSV folders, CSV round trips and catalog tables on rows the tests build."""
 
+import datetime as dt
 import os
 import tempfile
 import uuid
 
+from ecomstar.functions import parse_timestamp
+from ecomstar.plans import loading
 from ecomstar.sources import csv, tables
 
 
@@ -50,6 +53,43 @@ def test_csv_scan_reads_only_csv_files_of_the_folder(spark):
     assert set(csv.csv_tables(spark, folder)) == {"orders_a", "orders_b"}
 
 
+def test_files_with_different_headers_are_tables_of_their_own(spark):
+    folder = _fresh_dir()
+    files = {
+        "a b{1}": 'id,note,paid\n007,"two\nlines, ""quoted""",12\n008,NA,\n',
+        "50%+x": "id,day,day,amount\n1,\"Nov 4, 2017 10:05:00\",x,1e400\n2,\"Feb 30, 2018 00:00:00\",y,2.5\n3,2018-01-02T03:04:05,,99999999999999999999\n",
+        "empty": "id,v\n",
+    }
+    for name, text in files.items():
+        with open(os.path.join(folder, f"{name}.csv"), "w") as f:
+            f.write(text)
+    ns = "io_" + uuid.uuid4().hex[:8]
+    for _ in range(2):  # a second load replaces the first
+        report = loading.staging_folder_load(spark, folder, ns, os.path.join(folder, "db"), text_columns=["id"], layouts=["MMM d, yyyy HH:mm:ss"]).collect()
+    assert {tuple(r) for r in report} == {
+        ("a b{1}", "id", "string", 2, 0), ("a b{1}", "note", "string", 2, 1), ("a b{1}", "paid", "bigint", 2, 1),
+        ("50%+x", "id", "string", 3, 0), ("50%+x", "day", "timestamp_ntz", 3, 1), ("50%+x", "day2", "string", 3, 1), ("50%+x", "amount", "double", 3, 0),
+        ("empty", "id", "string", 0, 0), ("empty", "v", "string", 0, 0),
+    }
+    assert sorted(map(tuple, spark.table(f"{ns}.a_b_1_").collect())) == [("007", 'two\nlines, "quoted"', 12), ("008", "", 0)]
+    days = [r.day for r in spark.table(f"{ns}.50__x").orderBy("id").collect()]
+    assert days == [dt.datetime(2017, 11, 4, 10, 5), None, dt.datetime(2018, 1, 2, 3, 4, 5)]
+
+
+def test_table_names_stay_apart():
+    assert list(loading.table_names(["a-b", "A b", "a_b", "c"]).values()) == ["a_b", "A_b_", "a_b__", "c"]
+
+
+def test_layouts_do_not_depend_on_the_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # where 02:30 was skipped that night
+        row = spark.createDataFrame([("Mar 11, 2018 02:30:00",)], "v string").select(parse_timestamp("v", ["MMM d, yyyy HH:mm:ss"])).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert row[0] == dt.datetime(2018, 3, 11, 2, 30)
+
+
 def test_replace_and_append_by_name(spark):
     ns = "io_" + uuid.uuid4().hex[:8]
     location = os.path.join(_fresh_dir(), "db")
