@@ -24,6 +24,7 @@ from ecomstar.operators import (
     drivers,
     fact,
     flatten,
+    forecast,
     inference,
     models,
     order_accounts,
@@ -551,3 +552,9 @@ def category_pain_points(spark: SparkSession, folder: str) -> DataFrame:
     """Categories with more low reviews than their deliveries explain."""
     t = _inputs(spark, folder, st.ORDERS, st.ORDER_ITEMS, st.FEEDBACK)
     return drivers.category_pain_points(t[st.ORDERS], t[st.ORDER_ITEMS], t[st.FEEDBACK], dim_products(spark, folder))
+
+
+def category_demand_forecast(spark: SparkSession, folder: str, cutoff: dt.date = dt.date(2018, 9, 3)) -> DataFrame:
+    """Expected weekly orders of every product category for the eight weeks from ``cutoff`` on."""
+    t = _inputs(spark, folder, st.ORDERS, st.ORDER_ITEMS)
+    return forecast.category_demand_forecast(t[st.ORDERS], t[st.ORDER_ITEMS], clean_products(spark, folder), cutoff)
