@@ -447,6 +447,23 @@ def dashboard_from_csv(spark: SparkSession, csv_folder: str, layouts: Sequence[s
     return dashboard.dashboard_figures(spark, ns)
 
 
+def warehouse_update(spark: SparkSession, folder: str, start: dt.date = dt.date(2016, 1, 1), end: dt.date = dt.date(2019, 12, 31)) -> DataFrame:
+    """Merge the order export lines into a built warehouse and compare every dashboard figure
+    before and after.  Merging the same lines again changes no table."""
+    run = new_run_dir(spark, "update")
+    ns = _namespace(run)
+    inputs = dict(st.read_inputs(spark, folder))
+    inputs[st.ORDERS] = spark.table(table_replace(inputs[st.ORDERS].drop("ingested_at").distinct(), ns, st.ORDERS, f"{run}/db"))
+    warehouse.warehouse_rebuild(spark, inputs, ns, start=start, end=end)
+    dashboard.dashboard_refresh(spark, ns, ns)
+    before = dashboard.dashboard_figures(spark, ns).checkpoint()  # the results are replaced below
+    merged = upsert.order_batch_upsert(inputs[st.ORDERS], st.read_table(spark, folder, st.ORDER_BATCH_TEXT)).drop("source").checkpoint()
+    orders = table_replace(merged, ns, st.ORDERS)
+    warehouse.refresh_orders(spark, spark.table(orders), ns, start, end)
+    dashboard.dashboard_refresh(spark, ns, ns)
+    return dashboard.changed_figures(before, dashboard.dashboard_figures(spark, ns))
+
+
 # ---- approximate views -----------------------------------------------------------------------
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,38 +34,33 @@ def staged_batch_lines(batch: DataFrame) -> DataFrame:
     ).where(trimmed.isNotNull() & (trimmed != ""))
 
 
+def latest_versions(versions: DataFrame) -> DataFrame:
+    """One row per order id: of its ``versions``, the one ranked highest by (updated from a file,
+    file stem, line number).
+
+    The choice is one ``max`` over a ranking struct, which combines on the map side, so a
+    much-restated order is no hot spot, and neither order nor repetition of versions matters.
+    """
+    fields = [*ORDER_FIELDS, *ORDER_TIMESTAMPS]
+    rank = F.struct((F.col("source") != TABLE_SOURCE).alias("_updated"), "source", "line_no", *fields)
+    latest = versions.select("order_id", rank.alias("_r")).groupBy("order_id").agg(F.max("_r").alias("_r"))
+    return latest.select("order_id", *[F.col(f"_r.{c}").alias(c) for c in (*fields, "source", "line_no")])
+
+
+def as_versions(lines: DataFrame) -> DataFrame:
+    """Staged export lines as versions of their orders."""
+    return lines.select("order_id", *ORDER_FIELDS, *ORDER_TIMESTAMPS, F.col("source_file").alias("source"), F.col("line_no").cast("bigint"))
+
+
 def merge_order_lines(table: DataFrame, lines: DataFrame) -> DataFrame:
     """Merge staged export lines into an order table that remembers where each row came from.
 
     ``table`` has the order columns plus ``source`` ('table' for rows never updated, else the
-    export file stem that last set the row) and ``line_no``.  Per order id the row ranked
-    highest by (updated from a file, file stem, line number) wins, so applying the same lines
-    again, or an older file after a newer one, leaves the table unchanged.
-
-    Table rows and lines are unioned and reduced per id by one ``max`` over a ranking struct,
-    which combines on the map side, so a much-restated order is no hot spot.
+    export file stem that last set the row) and ``line_no``.  Applying the same lines again, or an
+    older file after a newer one, leaves the table unchanged (see ``latest_versions``).
     """
-    fields = [*ORDER_FIELDS, *ORDER_TIMESTAMPS]
-    table_rows = table.select(
-        "order_id",
-        *fields,
-        F.when(F.col("source") == TABLE_SOURCE, 0).otherwise(1).alias("_prio"),
-        F.col("source").alias("source_file"),
-        F.col("line_no").cast("bigint").alias("line_no"),
-    )
-    new_rows = lines.select(
-        "order_id", *fields, F.lit(1).alias("_prio"), "source_file", F.col("line_no").cast("bigint")
-    )
-    ranked = table_rows.unionByName(new_rows).select(
-        "order_id", F.struct("_prio", "source_file", "line_no", *fields).alias("_r")
-    )
-    latest = ranked.groupBy("order_id").agg(F.max("_r").alias("_r"))
-    return latest.select(
-        "order_id",
-        *[F.col(f"_r.{c}").alias(c) for c in fields],
-        F.col("_r.source_file").alias("source"),
-        F.col("_r.line_no").alias("line_no"),
-    )
+    versions = as_versions(lines)
+    return latest_versions(table.select(*versions.columns).unionByName(versions))
 
 
 def as_merge_table(orders: DataFrame) -> DataFrame:
@@ -82,3 +79,23 @@ def order_batch_upsert(orders: DataFrame, batch: DataFrame) -> DataFrame:
     gives the same result."""
     merged = merge_order_lines(as_merge_table(orders), staged_batch_lines(batch))
     return merged.drop("line_no")
+
+
+CLOSED = ("delivered", "canceled", "unavailable")
+
+
+def overdue_orders(orders: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+    """Open orders whose promised delivery day lies before ``as_of`` (by default the day of the
+    latest order), with the days since then.
+
+    An order is open until it has a delivery date or one of the ``CLOSED`` statuses; orders
+    without a promised day are left out.
+    """
+    is_open = F.col("delivered_date").isNull() & ~F.coalesce(F.lower(F.trim("order_status")).isin(*CLOSED), F.lit(False))
+    today = orders.agg(F.to_date(F.max("order_date")).alias("as_of") if as_of is None else F.lit(as_of).alias("as_of"))
+    return (
+        orders.where(is_open).crossJoin(F.broadcast(today))  # one row
+        .withColumn("days_overdue", F.datediff("as_of", F.to_date("estimated_time_delivery")))
+        .where("days_overdue > 0")
+        .select("order_id", "user_name", "order_status", "estimated_time_delivery", "days_overdue")
+    )

@@ -32,3 +32,11 @@ SELECT CAST(order_date AS DATE) AS order_day, count(DISTINCT order_id) AS orders
 FROM order_dataset WHERE order_date IS NOT NULL
 GROUP BY 1 ORDER BY 1
 """
+
+OVERDUE_ORDERS_SQL = f"""
+WITH merged AS ({ORDER_BATCH_UPSERT_SQL}), today AS (SELECT max(order_date)::DATE AS as_of FROM merged)
+SELECT order_id, user_name, order_status, estimated_time_delivery, datediff('day', estimated_time_delivery::DATE, as_of)::INT AS days_overdue
+FROM merged CROSS JOIN today
+WHERE delivered_date IS NULL AND coalesce(lower(trim(order_status)) NOT IN ('delivered', 'canceled', 'unavailable'), true)
+  AND estimated_time_delivery::DATE < as_of
+"""

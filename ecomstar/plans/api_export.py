@@ -7,7 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from ecomstar.operators import flatten
-from ecomstar.sources.csv import read_csv_text, write_csv
+from ecomstar.session import shared_root
+from ecomstar.sources.csv import read_csv_text, write_csv_file
 
 log = logging.getLogger(__name__)
 
@@ -20,8 +21,9 @@ def api_catalogue_export(spark: SparkSession, responses: DataFrame, out_dir: str
     failures = flatten.api_fetch_failures(responses)
     failures.write.mode("overwrite").json(f"{out_dir.rstrip('/')}/_failed_requests")
     log.info("failed catalogue requests logged under %s/_failed_requests", out_dir)
-    latest = flatten.latest_good_responses(responses)
-    present = {r["endpoint"] for r in latest.select("endpoint").distinct().collect()}
+    shared_root(spark)
+    latest = flatten.latest_good_responses(responses).checkpoint()  # one row per endpoint
+    present = {r["endpoint"] for r in latest.select("endpoint").collect()}
     rows = []
     for endpoint in flatten.ENDPOINTS:
         if endpoint not in present:
@@ -29,6 +31,6 @@ def api_catalogue_export(spark: SparkSession, responses: DataFrame, out_dir: str
         flat = flatten.flatten_endpoint(latest, endpoint)
         headers = [out for out, _, _ in flatten.FIELDS[endpoint]]
         path = f"{out_dir.rstrip('/')}/{endpoint}.csv"
-        write_csv(flat, path, headers)
+        write_csv_file(flat, path, headers)
         rows.append((endpoint, read_csv_text(spark, path).count()))
     return spark.createDataFrame(rows, "endpoint string, rows bigint")

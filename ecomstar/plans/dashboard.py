@@ -69,3 +69,12 @@ def dashboard_figures(spark: SparkSession, results_namespace: str) -> DataFrame:
         return exploded.select("query_name", "measure", "group_1", "group_2", "value")
 
     return reduce(DataFrame.unionByName, [figures(name, keys) for name, keys in DASHBOARD_KEYS.items()])
+
+
+def changed_figures(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Two states of ``dashboard_figures`` side by side: ``value_before`` and ``value_after`` of every
+    figure that either has."""
+    names = ["query_name", "measure", "group_1", "group_2"]
+    states = before.withColumn("at", F.lit("before")).unionByName(after.withColumn("at", F.lit("after")))
+    value = lambda at: F.max(F.when(F.col("at") == at, F.col("value"))).alias(f"value_{at}")  # one row per figure and state
+    return states.groupBy(*names).agg(value("before"), value("after"))

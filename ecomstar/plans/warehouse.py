@@ -163,3 +163,14 @@ def warehouse_rebuild(
     layer_rows = layer.collect()
     star = build_star_schema(spark, namespace, namespace, location, start, end, strict)
     return spark.createDataFrame(layer_rows + star.collect(), "table_name string, row_count bigint")
+
+
+def refresh_orders(spark: SparkSession, orders: DataFrame, namespace: str, start: dt.date = calendar.DEFAULT_START, end: dt.date = calendar.DEFAULT_END) -> None:
+    """Bring a built warehouse up to date with changed ``orders``.
+
+    Only ``orders_d`` and the fact depend on them, so the other tables stay as they are.
+    """
+    stored = lambda name: spark.table(f"`{namespace}`.`{name}`")
+    table_replace(clean_orders(orders, stored("feedback_d")), namespace, "orders_d")
+    fct = fact.fact_order_items(stored("orders_d"), stored("order_item_d"), stored("dim_payments"), stored("dim_users"), None, start, end)
+    table_replace(fct.select(*[F.col(f.name).cast(f.dataType) for f in fact.FACT_SCHEMA.fields]), namespace, "fact_order_items")

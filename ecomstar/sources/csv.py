@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import csv
 import re
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -126,6 +127,24 @@ def write_csv(df: DataFrame, path: str, headers: list[str], crlf: bool = False)
     writer.csv(path)
 
 
+def write_csv_file(df: DataFrame, path: str, headers: list[str]) -> None:
+    """Write a small ``df[headers]`` as one CSV file at ``path``, replacing an earlier file there.
+
+    One task writes all rows, so this is for results of bounded size; ``write_csv`` is for the rest.
+    """
+    jvm = df.sparkSession.sparkContext._jvm
+    parts = f"{path}.{uuid.uuid4().hex}"
+    write_csv(df.coalesce(1), parts, headers)
+    folder, target = (jvm.org.apache.hadoop.fs.Path(name) for name in (parts, path))
+    conf = df.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    fs = folder.getFileSystem(conf)
+    part = next(status.getPath() for status in fs.listStatus(folder) if status.getPath().getName().startswith("part-"))
+    overwrite = df.sparkSession.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf).rename(part, target, overwrite)
+    fs.delete(folder, True)
+
+
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV written by ``write_csv`` with every field a string; an empty field reads as ''
     and no other token is special."""

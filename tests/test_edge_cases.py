@@ -220,3 +220,17 @@ def test_revenue_per_order_option(spark):
     f = spark.createDataFrame([("o", 100.0), ("o", 100.0), ("p", 5.0)], "OrderID string, PaymentValue double")
     assert analytics.total_revenue(f).first()[0] == 205.0
     assert analytics.total_revenue(f, per_order=True).first()[0] == 105.0
+
+
+def test_json_values_keep_their_own_text(spark):
+    bodies = {
+        1: '[{"n":412.0,"e":1e2,"list":["a, b",1.50],"text":"[\\"q\\"]","back":"c:\\\\","none":null,"yes":true,"obj":{"x":2.0,"y":"z"}}]',
+        2: '[{"a":1,"b":2,"a":3.0}]', 3: "[{\"a\":1}] x", 4: "[{'a':1}]", 5: '[{"a":01}]', 6: "[]", 7: '[{"a":"' + "\\u00e9" * 50000 + '"}]', 8: "[1, 2]",
+    }
+    responses = spark.createDataFrame([(i, "books", 200, body) for i, body in bodies.items()], "request_id long, endpoint string, status_code int, body string")
+    got = {(r.request_id, r.json_key): r.value for r in flatten.json_flatten(responses).collect()}
+    assert got == {
+        (1, "n"): "412.0", (1, "e"): "1e2", (1, "list"): "a, b, 1.50", (1, "text"): '["q"]', (1, "back"): "c:\\", (1, "none"): None, (1, "yes"): "true",
+        (1, "obj"): '{"x":2.0,"y":"z"}', (2, "a"): "3.0", (2, "b"): "2", (7, "a"): "é" * 50000,
+    }
+    assert {r.request_id: r.reason for r in flatten.api_fetch_failures(responses).collect()} == {3: "invalid_json", 4: "invalid_json", 5: "invalid_json", 6: "empty"}

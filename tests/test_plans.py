@@ -1,10 +1,18 @@
 """Plan shape: built-in expressions only, no cartesian products, scans pruned to used columns."""
 
+import csv
+import datetime as dt
 import os
+import tempfile
 
 import pytest
 
 from ecomstar import jobs
+from ecomstar.operators.flatten import FIELDS
+from ecomstar.plans import api_export
+from ecomstar.plans.dashboard import DASHBOARD_KEYS, dashboard_results
+from ecomstar.plans.layers import cleaned_layer, star_schema
+from ecomstar.sources import staging as st
 
 QUERIES = [
     "fact_order_items",
@@ -50,3 +58,29 @@ def test_feedback_numbering_only_where_the_id_is_read(spark, data_root):
     path = os.path.join(data_root, "sf0.01")
     assert "Window" not in _plan(jobs.orders_by_hour(spark, path))
     assert "Window" in _plan(jobs.delay_by_feedback(spark, path))
+
+
+def test_update_leaves_the_warehouse_as_a_rebuild_would(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    figures = {tuple(r)[:4]: r.value_after for r in jobs.warehouse_update(spark, folder).collect()}
+    dates = (dt.date(2016, 1, 1), dt.date(2019, 12, 31))
+    inputs = dict(st.read_inputs(spark, folder)) | {st.ORDERS: jobs.order_batch_upsert(spark, folder).drop("source")}
+    rebuilt = star_schema(cleaned_layer(spark, inputs, *dates))
+    for name, result in dashboard_results(rebuilt.tables()).items():
+        keys = DASHBOARD_KEYS[name]
+        for row in result.collect():
+            groups = [None if row[k] is None else str(row[k]) for k in keys] + [None] * (2 - len(keys))
+            for measure in set(result.columns) - set(keys):
+                assert figures.get((name, measure, *groups)) == pytest.approx(row[measure])
+
+
+def test_exported_api_files_are_single_csv_files(spark, data_root):
+    folder = tempfile.mkdtemp(prefix="ecomstar-api-")
+    responses = st.read_table(spark, os.path.join(data_root, "sf0.01"), st.API_PAYLOADS)
+    for _ in range(2):
+        rows = {r.endpoint: r.rows for r in api_export.api_catalogue_export(spark, responses, folder).collect()}
+    for endpoint, count in rows.items():
+        with open(os.path.join(folder, f"{endpoint}.csv"), encoding="utf-8", newline="") as file:
+            header, *lines = csv.reader(file)
+        assert header == [out for out, _, _ in FIELDS[endpoint]] and len(lines) == count
+    assert sorted(name for name in os.listdir(folder) if name[0] not in "._") == sorted(f"{endpoint}.csv" for endpoint in rows)
