@@ -101,6 +101,28 @@ def delivery_measures(orders: DataFrame, start: dt.date = DEFAULT_START, end: dt
     return orders.selectExpr("order_id", *[f"{e} AS {n}" for n, e in measure_sql(start, end).items()])
 
 
+def frequent_values(df: DataFrame, column: str, share: float = 0.01) -> DataFrame:
+    """Values that more than ``share`` of the rows hold: at most ``1 / share`` rows, so safe to broadcast."""
+    all_rows = df.agg(F.count("*")).scalar()
+    return df.groupBy(column).agg(F.count("*").alias("_n")).where(F.col("_n") > share * all_rows).select(column)
+
+
+def _with_user_state(rows: DataFrame, dim_users: DataFrame, frequent_users: DataFrame | None) -> DataFrame:
+    """Look up ``UserState`` by ``user_id``.
+
+    Frequent users are looked up by a broadcast.  In the shuffled lookup of all others, the rows of
+    frequent users go by their order id, which is no user's id, so they spread over all tasks.
+    """
+    users = dim_users.select(F.col("UserID").alias("_uid"), "UserState")
+    if frequent_users is None:
+        return rows.join(users, rows["user_id"] == users["_uid"], "left").drop("_uid")
+    few = users.join(F.broadcast(frequent_users.toDF("_uid")), "_uid", "left_semi").select(F.col("_uid").alias("_frequent"), F.col("UserState").alias("_frequent_state"))
+    rows = rows.join(F.broadcast(few), F.col("user_id") == F.col("_frequent"), "left")
+    key = F.when(F.col("_frequent").isNull(), F.col("user_id")).otherwise(F.concat(F.lit("order "), "order_id"))
+    found = rows.join(users, key == F.col("_uid"), "left")
+    return found.withColumn("UserState", F.when(F.col("_frequent").isNull(), F.col("UserState")).otherwise(F.col("_frequent_state")))
+
+
 def fact_order_items(
     orders_d: DataFrame,
     order_item_d: DataFrame,
@@ -109,6 +131,7 @@ def fact_order_items(
     dim_feedbacks: DataFrame | None = None,
     start: dt.date = DEFAULT_START,
     end: dt.date = DEFAULT_END,
+    frequent_users: DataFrame | None = None,
 ) -> DataFrame:
     """The order-item fact: each cleaned order row (one per feedback) times its item groups,
     with payment, feedback, user-state lookups, calendar and clock keys and delivery measures.
@@ -122,6 +145,10 @@ def fact_order_items(
     the feedback dimension come from the same ``clean_feedback`` result (as in the warehouse
     build) every attached id has its dimension row, so the lookup is skipped and the id is used
     as is.
+
+    ``frequent_users`` (one column of user ids, see ``frequent_values``) keeps a buyer with very many
+    orders from filling one task.  A stored ``dim_users`` does not need it: adaptive execution then
+    splits that buyer's rows itself.
     """
     o = orders_d.selectExpr(
         "order_id",
@@ -142,8 +169,7 @@ def fact_order_items(
     pay = dim_payments.select("PaymentID", "PaymentValue")
     f = o.join(items, o["order_id"] == items["_item_order"], "left")
     f = f.join(pay, f["order_id"] == pay["PaymentID"], "left")
-    users = dim_users.select(F.col("UserID").alias("_uid"), "UserState")
-    f = f.join(users, f["user_id"] == users["_uid"], "left").drop("_uid")
+    f = _with_user_state(f, dim_users, frequent_users)
     return f.select(
         F.col("order_id").alias("OrderID"),
         F.col("user_id").alias("UserID"),

@@ -114,7 +114,8 @@ class Star:
     def fact_order_items(self) -> DataFrame:
         layer = self.layer
         return fact.fact_order_items(
-            layer.orders_d, layer.order_item_d, self.dim_payments, self.dim_users, None, layer.start, layer.end
+            layer.orders_d, layer.order_item_d, self.dim_payments, self.dim_users, None, layer.start, layer.end,
+            fact.frequent_values(layer.inputs[st.ORDERS].select("user_name"), "user_name"),
         )
 
     def tables(self) -> dict[str, DataFrame]:
