@@ -2,7 +2,8 @@
 
 Texts are split by the tokenizer's pattern and every distinct piece is encoded once per task.  New
 pieces are encoded together: pieces of similar length form a padded matrix of token ids, and each
-round merges the leftmost pair of lowest rank in every row, until no pair can merge.
+round merges the leftmost pair of lowest rank in every row, until no pair can merge.  Merged places
+stay empty, and rows are compacted once half of them is.
 """
 
 from __future__ import annotations
@@ -28,8 +29,10 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 NO_RANK = np.int32(np.iinfo(np.int32).max)
 # No match of the pattern crosses the place before a lone space, so texts are cut there first.
 BEFORE_LONE_SPACE = r"(?<=\S)(?= \S)"
-LONGEST_ROW = 64  # bytes; longer pieces are merged one by one with a heap
-CACHED_WORDS = 1_000_000  # distinct words that a worker remembers before it starts afresh
+LONGEST_ROW = 1024  # bytes; a row's work grows with the square of its length, so longer pieces are merged with a heap
+GRID_PLACES = 1 << 20  # in one matrix
+CACHED_BYTES = 1 << 27  # about what a worker remembers of distinct words before it starts afresh
+LONGEST_CACHED = 64  # characters; longer words seldom come again
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -88,91 +91,101 @@ class ByteBpe:
         self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.table = PairTable(ranks)
         self.known: dict[str, bytes] = {}  # word -> ids, kept between calls
+        self.known_bytes = 0
+        self.merges: dict[int, int] | None = None  # the pair table for single lookups, made when needed
 
     def encode_pieces(self, pieces: list[bytes]) -> list[np.ndarray]:
         """Token ids of each piece, in order."""
         sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
         ids: list = [None] * len(pieces)
-        buckets = np.where(sizes > LONGEST_ROW, LONGEST_ROW + 1, (sizes + 3) // 4 * 4)
-        for width in np.unique(buckets):
+        # widths grow by an eighth or more, so at most that much of a matrix is padding
+        steps = np.maximum(4, 1 << np.maximum(np.log2(np.maximum(sizes, 1)).astype(np.int64) - 3, 0))
+        buckets = np.where(sizes > LONGEST_ROW, LONGEST_ROW + 1, -(-sizes // steps) * steps)
+        for width in np.unique(buckets).tolist():
             rows = np.flatnonzero(buckets == width)
             if width > LONGEST_ROW:
                 for row in rows:
                     ids[row] = self._merge_long(pieces[row])
-            else:
-                for start in range(0, len(rows), 1 << 15):
-                    part = rows[start : start + (1 << 15)]
-                    for row, found in zip(part, self._merge_rows([pieces[r] for r in part], sizes[part], int(width)), strict=True):
-                        ids[row] = found
+                continue
+            height = max(1, GRID_PLACES // max(width, 1))
+            for start in range(0, len(rows), height):
+                part = rows[start : start + height]
+                for row, found in zip(part, self._merge_rows([pieces[r] for r in part], sizes[part], width), strict=True):
+                    ids[row] = found
         return ids
 
     def _merge_rows(self, pieces: list[bytes], sizes: np.ndarray, width: int) -> list[np.ndarray]:
-        """``grid`` holds the rows still merging, ``pairs`` the rank of each place with its right neighbour."""
-        count = len(pieces)
-        padded = np.frombuffer(b"".join(p.ljust(width, b"\0") for p in pieces), np.uint8).reshape(count, width)
-        columns = np.arange(width)
-        grid = np.where(columns < sizes[:, None], self.single[padded], -1)
-        pairs = np.full((count, width), NO_RANK, np.int32)
-        inside = columns[:-1] + 1 < sizes[:, None]
-        pairs[:, :-1][inside] = self.table.look_up(grid[:, :-1][inside], grid[:, 1:][inside])
-        done, rows, left = np.full((count, width), -1, np.int32), np.arange(count), sizes.copy()
-        ends = left.copy()
+        """``grid`` holds the ids of the rows still merging, -1 where a place is empty; ``pairs`` the rank
+        of each id with the next one in its row; ``after`` and ``before`` the places of its neighbours."""
+        padded = np.frombuffer(b"".join(p.ljust(width, b"\0") for p in pieces), np.uint8).reshape(len(pieces), width)
+        grid = np.where(np.arange(width) < sizes[:, None], self.single[padded], -1)
+        rows, found = np.arange(len(pieces)), [np.zeros(0, np.int32)] * len(pieces)
         while len(rows):
-            at = pairs.argmin(axis=1)  # the first of equal minima: the leftmost pair
+            # compact: ids move to the front of their rows, and the matrix loses what is empty in all
+            full = grid >= 0
+            left = full.sum(axis=1)
+            span = int(left.max())
+            packed = np.full((len(rows), span + 1), -1, np.int32)
+            packed[np.arange(span + 1) < left[:, None]] = grid[full]
+            grid = packed
+            pairs = np.full(grid.shape, NO_RANK, np.int32)
+            linked = np.arange(1, span + 1) < left[:, None]
+            pairs[:, :-1][linked] = self.table.look_up(grid[:, :-1][linked], grid[:, 1:][linked])
+            after, before = (np.broadcast_to(np.arange(span + 1, dtype=np.int32) + step, grid.shape).copy() for step in (1, -1))
             here = np.arange(len(rows))
-            best = pairs[here, at]
-            ended = best == NO_RANK
-            if ended.any():
-                done[rows[ended], : grid.shape[1]] = grid[ended]
-                ends[rows[ended]] = left[ended]
-                keep = ~ended
-                span = max(1, int(left[keep].max(initial=1)))
-                rows, left, at, best = rows[keep], left[keep], at[keep], best[keep]
-                grid, pairs, here = grid[keep, :span], pairs[keep, :span], np.arange(len(rows))
-                if not len(rows):
+            for _ in range(max(1, span // 2)):
+                at = pairs[here].argmin(axis=1) if len(here) < len(rows) else pairs.argmin(axis=1)  # the first of equal minima: the leftmost pair
+                best = pairs[here, at]
+                going = best != NO_RANK
+                here, at, best = here[going], at[going], best[going]
+                if not len(here):
                     break
-            # the merged token takes the pair's place and what follows moves one to the left
-            source = np.minimum(np.arange(grid.shape[1]) + (np.arange(grid.shape[1]) > at[:, None]), grid.shape[1] - 1)
-            grid, pairs = np.take_along_axis(grid, source, 1), np.take_along_axis(pairs, source, 1)
-            left = left - 1
-            grid[here, at] = best
-            past = np.arange(grid.shape[1]) >= left[:, None]
-            grid[past] = -1
-            pairs[past] = NO_RANK
-            pairs[here, left - 1] = NO_RANK
-            for place in (at - 1, at):
-                valid = np.flatnonzero((place >= 0) & (place + 1 < left))
-                spot = place[valid]
-                pairs[valid, spot] = self.table.look_up(grid[valid, spot], grid[valid, spot + 1])
-        return [done[row, :end] for row, end in enumerate(ends)]
+                gone = after[here, at]
+                following = after[here, gone]
+                grid[here, at], grid[here, gone], pairs[here, gone] = best, -1, NO_RANK
+                after[here, at], before[here, np.minimum(following, span)] = following, at
+                for place in (at, before[here, at]):
+                    right = np.minimum(after[here, place], span)
+                    a, b = grid[here, place], grid[here, right]
+                    valid = (place >= 0) & (b >= 0)
+                    ranks = np.full(len(here), NO_RANK, np.int32)
+                    ranks[valid] = self.table.look_up(a[valid], b[valid])
+                    keep = place >= 0
+                    pairs[here[keep], place[keep]] = ranks[keep]
+            ended = np.ones(len(rows), bool)
+            ended[here] = False
+            for row in np.flatnonzero(ended):
+                found[rows[row]] = grid[row][grid[row] >= 0]
+            rows, grid = rows[~ended], grid[~ended]
+        return found
 
     def _merge_long(self, piece: bytes) -> np.ndarray:
-        """The same merges for one long piece, in n log n steps."""
-        ids = self.single[np.frombuffer(piece, np.uint8)].tolist()
+        """The same merges for one very long piece, in n log n steps."""
+        if self.merges is None:
+            used = self.table.keys >= 0
+            self.merges = dict(zip(self.table.keys[used].tolist(), self.table.merged[used].tolist(), strict=True))
+        rank_of, ids = self.merges.get, self.single[np.frombuffer(piece, np.uint8)].tolist()
         size = len(ids)
-        after, before, alive = list(range(1, size + 1)), list(range(-1, size - 1)), [True] * size
-        array = np.array(ids)
-        ranks = self.table.look_up(array[:-1], array[1:]).tolist()
-        heap = [(rank, i, i + 1, ids[i], ids[i + 1]) for i, rank in enumerate(ranks) if rank != NO_RANK]
+        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+        heap = [(rank, i, pair) for i, pair in enumerate(a << 32 | b for a, b in zip(ids, ids[1:])) if (rank := rank_of(pair)) is not None]
         heapq.heapify(heap)
         while heap:
-            rank, i, j, left, right = heapq.heappop(heap)
-            if not (alive[i] and j < size and alive[j] and after[i] == j and ids[i] == left and ids[j] == right):
-                continue
-            ids[i], alive[j], after[i] = rank, False, after[j]
-            if after[j] < size:
-                before[after[j]] = i
+            rank, i, pair = heapq.heappop(heap)
+            j = after[i]
+            if ids[i] < 0 or j >= size or ids[i] << 32 | ids[j] != pair:
+                continue  # one of the two has merged since
+            ids[i], ids[j], after[i] = rank, -1, after[j]
+            if after[i] < size:
+                before[after[i]] = i
             for a, b in ((before[i], i), (i, after[i])):
-                if a >= 0 and b < size:
-                    found = int(self.table.look_up(np.array([ids[a]]), np.array([ids[b]]))[0])
-                    if found != NO_RANK:
-                        heapq.heappush(heap, (found, a, b, ids[a], ids[b]))
-        return np.array([ids[i] for i in range(size) if alive[i]], np.int32)
+                if a >= 0 and b < size and (found := rank_of(ids[a] << 32 | ids[b])) is not None:
+                    heapq.heappush(heap, (found, a, ids[a] << 32 | ids[b]))
+        return np.array([i for i in ids if i >= 0], np.int32)
 
     def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
         """Token ids of each text."""
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
+        if self.known_bytes > CACHED_BYTES:
+            self.known, self.known_bytes = {}, 0
         known = self.known
         uneven, cut = re.compile(r"\s\s").search, re.compile(BEFORE_LONE_SPACE).split
         words = []
@@ -189,7 +202,13 @@ class ByteBpe:
         encoded = {piece: ids.astype("<u4").tobytes() for piece, ids in zip(distinct, self.encode_pieces([p.encode() for p in distinct]), strict=True)}
         for word, row in zip(new, pieces, strict=True):
             known[word] = b"".join(map(encoded.__getitem__, row))
-        return [np.frombuffer(b"".join(map(known.__getitem__, row)), "<u4") for row in words]
+            self.known_bytes += 200 + 4 * len(word)
+        ids = [np.frombuffer(b"".join(map(known.__getitem__, row)), "<u4") for row in words]
+        for word in new:
+            if len(word) > LONGEST_CACHED:
+                del known[word]
+                self.known_bytes -= 200 + 4 * len(word)
+        return ids
 
     def decode(self, texts: list[np.ndarray]) -> list[bytes]:
         """The bytes that each text's ids stand for."""

@@ -7,6 +7,7 @@ a probability in proportion to its cell's weight per token, or surely where its
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from ecomstar.llm.quality_rules import words_of
 from ecomstar.llm.storage import stored
 
+log = logging.getLogger(__name__)
+
 MISSING = "(none)"
 
 
@@ -47,6 +50,8 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame], tolerance: float =
         worst = fitted.where("weight > 0").select(*misfit).agg(F.max(F.greatest(*targets, F.lit(0.0)))).first()[0]
         if worst is None or worst <= tolerance:
             break
+    else:
+        log.warning("shares are still off their targets by up to %.2g after %d rounds; the targets may contradict each other", worst, max_rounds)
     return fitted.select(*cells.columns, "weight")
 
 
@@ -65,6 +70,26 @@ def keep_scale(fitted: DataFrame, sample_tokens: float) -> float:
         full, scale = now_full, (sample_tokens - (given or 0)) / open_weight
 
 
+def closest_scale(fitted: DataFrame, tolerance: float) -> float:
+    """The largest factor for which the sample still has the targets: cells that have fewer tokens
+    than ``weight`` times the factor together lack at most ``tolerance`` of the sample.
+
+    What they lack is convex in the factor, so Newton's steps from above end at the solution; each
+    step is one aggregate over the cells.
+    """
+    weighted = fitted.where("weight > 0")
+    whole, scale = weighted.agg(F.sum("weight"), F.max(F.col("tokens") / F.col("weight"))).first()
+    if not whole:
+        return 1.0
+    while True:
+        short = F.col("weight") * scale >= F.col("tokens")
+        weight, tokens = weighted.agg(F.coalesce(F.sum(F.when(short, F.col("weight"))), F.lit(0.0)), F.coalesce(F.sum(F.when(short, F.col("tokens"))), F.lit(0))).first()
+        step = tokens / (weight - tolerance * whole) if weight > tolerance * whole else scale
+        if step >= scale * (1 - 1e-9):
+            return scale
+        scale = step
+
+
 def kept_shares(mixed: DataFrame, *dimensions: str) -> DataFrame:
     """Per category of ``dimensions`` (or in all): ``tokens``, and the shares of them that the keep
     probabilities lead to expect and that the draw kept."""
@@ -80,6 +105,7 @@ def mix_sources(
     targets: Mapping[str, DataFrame] | None = None,
     exponent: float = 0.8,
     sample_tokens: float | None = None,
+    tolerance: float = 0.02,
     identity: Sequence[str] = ("doc_id", "text"),
     text: str = "text",
     seed: int = 17,
@@ -88,12 +114,13 @@ def mix_sources(
 
     ``dimensions`` names the categories to balance, each an expression over the documents; a null
     category counts as ``(none)``.  ``targets`` gives their shares (see ``rake``); by default
-    larger categories are flattened by ``exponent``.  ``sample_tokens`` is the expected size of the
-    sample.  Cells (combinations of categories) with fewer tokens than their part of it are kept
-    whole, and the others make up the size in proportion to their weights; the sample's shares are
-    the targets except for what such cells lack.  By default only surplus is left out: each cell is
-    cut to its part of a mix as large as all documents.  The draw is a hash of ``identity``, so it
-    repeats, and repeated rows are kept or left together.
+    larger categories are flattened by ``exponent``.  The sample is the largest whose shares are the
+    targets but for ``tolerance`` (a share of its tokens): scarce cells (combinations of categories)
+    are kept whole and may lack that much together, so no rare category sets the sample's size.
+    ``sample_tokens`` states the expected size instead; what scarce cells then lack, the others make
+    up in proportion to their weights.
+
+    The draw is a hash of ``identity``, so it repeats, and repeated rows are kept or left together.
     Documents without words have no tokens to weigh and are not sampled.
     """
     names = {name: f"_{name}" for name in dimensions}
@@ -104,7 +131,7 @@ def mix_sources(
     cells = stored(counted.groupBy(*[F.col(own).alias(name) for name, own in names.items()]).agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0"), "cells")
     given = {name: (targets or {}).get(name) for name in names}
     fitted = rake(cells, {name: tempered_targets(cells, name, exponent) if target is None else target for name, target in given.items()})
-    scale = 1.0 if sample_tokens is None else keep_scale(fitted, sample_tokens)
+    scale = closest_scale(fitted, tolerance) if sample_tokens is None else keep_scale(fitted, sample_tokens)
     kept = F.when(F.col("weight") > 0, F.least(F.lit(1.0), F.col("weight") * scale / F.col("tokens"))).otherwise(0.0)
     rates = stored(fitted.select(*[F.col(name).alias(own) for name, own in names.items()], kept.alias("_kept")), "rates")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 11) / F.lit(float(1 << 53))

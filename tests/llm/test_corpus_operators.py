@@ -80,7 +80,8 @@ def test_rare_category_does_not_shrink_the_sample(spark):
     frame = lambda extra: spark.createDataFrame([*rows, *extra], DOCS + ", lang string")
     kept = lambda extra, **size: mixing.kept_shares(mixing.mix_sources(frame(extra), {"lang": F.col("lang")}, **size)).first()
     without, rare = kept([]), kept([(9000, "one rare text", "xx")])
-    assert without.expected_share > 0.9
+    # German has 25% of the tokens and a target of 29.3%, so all of it stays, and 2% of the mix are missing
+    assert without.expected_share == pytest.approx(0.25 + 0.7066 * 0.25 / (0.2934 - 0.02), abs=0.001)
     assert rare.expected_share == pytest.approx(without.expected_share, abs=0.01)
     assert rare.actual_share == pytest.approx(rare.expected_share, abs=0.03)
 
@@ -93,6 +94,20 @@ def test_sample_has_the_stated_size(spark, tokens):
     assert found.expected_share * found.tokens == pytest.approx(min(tokens, 100_000))
 
 
+def test_sample_has_the_target_shares(spark):
+    draw = np.random.default_rng(5)
+    rows = [(i, f"w{i} " * int(draw.integers(1, 9)), str(draw.choice(["en", "de", "fr"], p=[0.8, 0.15, 0.05])), str(draw.choice(["web", "books"], p=[0.9, 0.1]))) for i in range(20000)]
+    targets = {"lang": {"en": 0.6, "de": 0.3, "fr": 0.1}, "source": {"web": 0.7, "books": 0.3}}
+    tables = {name: spark.createDataFrame(list(shares.items()), f"{name} string, share double") for name, shares in targets.items()}
+    mixed = mixing.mix_sources(spark.createDataFrame([*rows, (-1, "a single page", "xx", "web")], DOCS + ", lang string, source string"), {name: F.col(name) for name in targets}, tables).collect()
+    sample = [r for r in mixed if r.sampled]
+    for name, shares in targets.items():
+        for category, share in shares.items():
+            found = sum(r.n_tokens for r in sample if r[name] == category) / sum(r.n_tokens for r in sample)
+            assert found == pytest.approx(share, abs=0.03)  # 2% tolerance and the luck of the draw
+    assert len(sample) > 3500 and all(r.keep_probability == 0 for r in mixed if r.lang == "xx")  # no target, no weight
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block")], "host string, path string, verdict string")
     urls = {
@@ -156,8 +171,12 @@ def test_tokens_equal_the_public_library_and_decode_to_the_text(spark):
     tiktoken = pytest.importorskip("tiktoken")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     expected = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks=byte_bpe.read_ranks(path), special_tokens={})
-    rows = byte_bpe.encode_documents(spark.createDataFrame([*ODD, (8, "a  b\n\n c" + "-" * 300)], DOCS), path).collect()
-    assert len(rows) == len(ODD) + 1
+    draw = np.random.default_rng(2)
+    letters = lambda first, last, n: "".join(map(chr, draw.integers(first, last, n)))
+    # texts without blanks: Chinese, Thai, one letter, and pieces of all lengths
+    unbroken = [(10 + i, text) for i, text in enumerate([letters(0x4E00, 0x9FA5, 900), letters(0xE01, 0xE2F, 900), "a" * 5000, *[letters(97, 101, n) for n in range(1, 1200, 37)]])]
+    rows = byte_bpe.encode_documents(spark.createDataFrame([*ODD, (8, "a  b\n\n c" + "-" * 300), *unbroken], DOCS), path).collect()
+    assert len(rows) == len(ODD) + 1 + len(unbroken)
     for row in rows:
         assert row.token_ids == expected.encode_ordinary(row.text or "")
         assert bytes(row.decoded) == (row.text or "").encode()
