@@ -93,14 +93,26 @@ def fit_linear(rows: np.ndarray, columns: np.ndarray, n_terms: int, earlier: np.
     return weights, float(bias)
 
 
+def telling_terms(which: np.ndarray, owners: np.ndarray, n_terms: int, toxic: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Numbers of the terms that are at least ten times as common in toxic texts as in others,
+    judged by the chosen ``texts`` alone; the ``MOST_TERMS`` with the largest difference, if more."""
+    held = texts[owners]
+    support = np.bincount(which[held], toxic[owners[held]], n_terms)
+    others = np.bincount(which[held], 1 - toxic[owners[held]], n_terms)
+    in_toxic, in_other = support / max(1, toxic[texts].sum()), others / max(1, (1 - toxic[texts]).sum())
+    telling = np.flatnonzero((support >= 3) & (in_toxic > 10 * in_other))
+    return np.sort(telling[np.argsort(-(in_toxic - in_other)[telling], kind="stable")[:MOST_TERMS]])
+
+
 def fit_toxicity_chain(texts: pa.Array, toxic: np.ndarray, share: float, folds: int = 5) -> ToxicityChain:
     """Fit on texts labelled toxic or not; ``share`` is ignored, as both classes weigh the same.
 
-    Telling terms are those at least ten times as common in toxic texts as in others.  A toxic text
-    with ``SEVERE_TERMS`` of them or more is also labelled severe.  Without texts of both classes
-    every text gets the same probability.
+    The models see the ``telling_terms``.  A toxic text with ``SEVERE_TERMS`` of them or more is also
+    labelled severe.  A later category learns from predictions of the earlier ones for texts that
+    took no part in making them: neither in fitting the weights nor in choosing the terms.
+    Without texts of both classes every text gets the same probability.
     """
-    hashes, owners, start = [], [], 0
+    hashes, owners = [], []
     for first, _, data, offsets in text_slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):
         found, rows = terms_of(data, offsets)
         order = np.lexsort((found, rows))
@@ -110,31 +122,34 @@ def fit_toxicity_chain(texts: pa.Array, toxic: np.ndarray, share: float, folds:
         owners.append(rows[new] + first)
     hashes, owners = np.concatenate([*hashes, np.zeros(0, np.uint64)]), np.concatenate([*owners, np.zeros(0, int)])
     terms, which = np.unique(hashes, return_inverse=True)
-    in_toxic = np.bincount(which, toxic[owners], len(terms)) / max(1, toxic.sum())
-    in_other = np.bincount(which, 1 - toxic[owners], len(terms)) / max(1, (1 - toxic).sum())
-    support = np.bincount(which, toxic[owners], len(terms))
-    telling = np.flatnonzero((support >= 3) & (in_toxic > 10 * in_other))
-    telling = np.sort(telling[np.argsort(-(in_toxic - in_other)[telling], kind="stable")[:MOST_TERMS]])
-    place = np.full(len(terms), -1)
-    place[telling] = np.arange(len(telling))
-    used = place[which] >= 0 if len(which) else np.zeros(0, bool)
-    rows, columns = owners[used], place[which[used]]
+
+    def seen_through(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Text and column of every chosen term that a text holds."""
+        place = np.full(len(terms) + 1, -1)
+        place[chosen] = np.arange(len(chosen))
+        used = place[which] >= 0
+        return owners[used], place[which[used]]
+
+    fold = np.arange(len(toxic)) % folds
+    telling = telling_terms(which, owners, len(terms), toxic, np.ones(len(toxic), bool))
+    rows, columns = seen_through(telling)
     severe = toxic * (np.bincount(rows, minlength=len(toxic)) >= SEVERE_TERMS)
+    by_fold = [telling_terms(which, owners, len(terms), toxic, fold != part) for part in range(folds)]
 
     chain, earlier = ToxicityChain(terms[telling], [], []), np.zeros((len(toxic), 0))
-    fold = np.arange(len(toxic)) % folds
     for labels in (toxic, severe):
         weights, bias = fit_linear(rows, columns, len(telling), earlier, labels)
         chain.weights.append(weights)
         chain.biases.append(bias)
         unseen = np.zeros(len(toxic))
-        for part in range(folds):
+        for part, chosen in enumerate(by_fold):
             learn, ask = np.flatnonzero(fold != part), fold == part
             number = np.full(len(toxic), -1)
             number[learn] = np.arange(len(learn))
-            own = number[rows] >= 0
-            part_weights, part_bias = fit_linear(number[rows[own]], columns[own], len(telling), earlier[learn], labels[learn])
-            scores = np.bincount(rows, part_weights[columns], len(toxic)) + earlier @ part_weights[len(telling) :] + part_bias
+            part_rows, part_columns = seen_through(chosen)
+            own = number[part_rows] >= 0
+            part_weights, part_bias = fit_linear(number[part_rows[own]], part_columns[own], len(chosen), earlier[learn], labels[learn])
+            scores = np.bincount(part_rows, part_weights[part_columns], len(toxic)) + earlier @ part_weights[len(chosen) :] + part_bias
             unseen[ask] = sigmoid(scores[ask])
         earlier = np.column_stack([earlier, unseen])
     return chain

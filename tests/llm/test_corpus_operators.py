@@ -238,3 +238,12 @@ def test_classifiers_learn_from_labels(spark):
     for scores in (quality, toxic):
         assert len(scores) == 242 and all(0 <= s <= 1 for s in scores.values())
         assert np.mean([(scores[i] >= 0.5) == (i % 3 == 0) for i in range(180, 240)]) > 0.95
+
+
+def test_terms_of_a_fold_are_chosen_without_its_held_out_texts():
+    # term 0 is in all toxic texts, term 1 only in toxic texts that are held out, term 2 in all texts
+    toxic, held_out = np.array([1.0] * 8 + [0.0] * 8), np.arange(16) % 2 == 1
+    owners = np.concatenate([np.arange(8), np.arange(1, 8, 2), np.arange(16)])
+    which = np.repeat([0, 1, 2], [8, 4, 16])
+    assert toxicity.telling_terms(which, owners, 3, toxic, np.ones(16, bool)).tolist() == [0, 1]
+    assert toxicity.telling_terms(which, owners, 3, toxic, ~held_out).tolist() == [0]
