@@ -299,7 +299,8 @@ def seller_scorecard(fact: DataFrame, dim_sellers: DataFrame, dim_feedbacks: Dat
 
 def repeat_buyers(orders: DataFrame, window_days: int = 90) -> DataFrame:
     """Monthly buyer cohorts: per month of a buyer's first order, the new buyers, how many of
-    them placed a second order within ``window_days`` of the first, and that share.
+    them placed a second order within ``window_days`` of the first, and that share.  Months whose
+    last buyers have not had the whole window by the latest order are left out.
 
     Orders are de-duplicated by (order, buyer, time); an order without a time or buyer is left
     out.  The first order per buyer is a ``min`` over (time, order id), combined map-side; the
@@ -319,6 +320,8 @@ def repeat_buyers(orders: DataFrame, window_days: int = 90) -> DataFrame:
         F.col("_first.order_date").alias("_first_date"), "_second"
     )
     within = F.col("_second") <= F.col("_first_date") + F.expr(f"INTERVAL {int(window_days)} DAYS")
+    latest = o.agg(F.to_date(F.max("order_date"))).scalar()
+    buyers = buyers.where(F.date_add(F.last_day("_first_date"), int(window_days)) < latest)
     cohort = F.format_string("%04d-%02d", F.year("_first_date"), F.month("_first_date"))
     return (
         buyers.groupBy(cohort.alias("CohortMonth"))

@@ -145,5 +145,5 @@ WITH o AS (
 SELECT strftime(first_date, '%Y-%m') AS CohortMonth, count(*) AS NewBuyers,
        count(*) FILTER (WHERE second_date <= first_date + INTERVAL 90 DAY) AS RepeatBuyers,
        CAST(count(*) FILTER (WHERE second_date <= first_date + INTERVAL 90 DAY) AS DOUBLE) / count(*) AS RepeatShare
-FROM b GROUP BY 1 ORDER BY 1
+FROM b WHERE last_day(first_date::DATE) + 90 < (SELECT max(order_date)::DATE FROM o) GROUP BY 1 ORDER BY 1
 """

@@ -99,8 +99,8 @@ def seller_response_times(orders: DataFrame, items: DataFrame, cleaned_sellers:
 
     Every seller of an order counts once with the order's hours; pairs lacking a date are left out.
     """
-    micros = lambda column: F.unix_micros(F.col(column).cast("timestamp"))
-    hours = ((micros("pickup_date") - micros("order_approved_date")) / F.lit(3.6e9)).alias("hours")
+    # a difference of two local times, so the session's time zone and its clock changes play no part
+    hours = F.expr("CAST(CAST(pickup_date - order_approved_date AS INTERVAL SECOND) AS DECIMAL(18, 6)) / 3600").cast("double").alias("hours")
     timed = orders.select("order_id", hours).where("hours IS NOT NULL").distinct()
     pairs = items.select("order_id", "seller_id").distinct().join(timed, "order_id")
     states = cleaned_sellers.select("seller_id", F.col("seller_state").alias("SellerState"))

@@ -107,6 +107,7 @@ def order_time_features(
     return f.select(
         "order_id",
         "order_date",
+        "delivered_date",
         promised.cast("double").alias("promised_days"),
         F.hour("order_date").cast("double").alias("hour"),
         F.month("order_date").cast("string").alias("month"),
@@ -133,12 +134,13 @@ def late_delivery_model(
 ) -> DataFrame:
     """``order_id, p_late, late``: probability that an order placed on or after ``cutoff`` is
     delivered after its estimated date, from order-time features only, with the outcome where
-    it is known (NULL for orders not delivered)."""
+    it is known (NULL for orders not delivered).  The model learns from orders delivered before
+    ``cutoff``, as later outcomes were not known then."""
     shared_root(orders.sparkSession)
     data = order_time_features(orders, items, users, sellers, products).checkpoint()
     numeric = ["promised_days", "hour", "lines", "price", "shipping_cost", "sellers", "cross_state"]
     categorical = ["month", "weekday", "seller_state", "user_state", "category"]
-    train = data.where((F.col("order_date") < F.lit(cutoff).cast("timestamp_ntz")) & F.col("label").isNotNull())
+    train = data.where((F.col("delivered_date") < F.lit(cutoff).cast("timestamp_ntz")) & (F.col("order_date") < F.lit(cutoff).cast("timestamp_ntz")) & F.col("label").isNotNull())
     score = data.where(F.col("order_date") >= F.lit(cutoff).cast("timestamp_ntz"))
     return _fit_and_score(train, score, numeric, categorical, "label").select(
         "order_id", F.col("_p").alias("p_late"), F.col("label").cast("int").alias("late")
