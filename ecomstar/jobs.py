@@ -31,7 +31,7 @@ from ecomstar.operators import (
     quality,
     upsert,
 )
-from ecomstar.plans import api_export, dashboard, loading, warehouse
+from ecomstar.plans import api_export, dashboard, erasure, loading, warehouse
 from ecomstar.plans.layers import star_from_folder
 from ecomstar.session import new_run_dir
 from ecomstar.sources import csv, tables
@@ -464,6 +464,18 @@ def warehouse_update(spark: SparkSession, folder: str, start: dt.date = dt.date(
     return dashboard.changed_figures(before, dashboard.dashboard_figures(spark, ns))
 
 
+def erase_buyers(spark: SparkSession, folder: str, inactive_since: dt.date = dt.date(2017, 1, 1)) -> DataFrame:
+    """Build a warehouse that keeps its staged orders and users, then erase the buyers without an
+    order since ``inactive_since`` from all of its tables; rows and erased rows per table."""
+    run = new_run_dir(spark, "erase")
+    ns = _namespace(run)
+    inputs = dict(st.read_inputs(spark, folder))
+    for name in (st.ORDERS, st.USERS):
+        inputs[name] = spark.table(table_replace(inputs[name], ns, name, f"{run}/db"))
+    warehouse.warehouse_rebuild(spark, inputs, ns)
+    return erasure.erase_buyers(spark, ns, erasure.inactive_buyers(inputs[st.ORDERS], inactive_since))
+
+
 # ---- approximate views -----------------------------------------------------------------------
 
 

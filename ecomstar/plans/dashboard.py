@@ -57,22 +57,27 @@ def dashboard_refresh(spark: SparkSession, star_namespace: str, results_namespac
     return spark.createDataFrame(rows, "query_name string, result_rows bigint")
 
 
-def dashboard_figures(spark: SparkSession, results_namespace: str) -> DataFrame:
-    """Every figure of the stored dashboard results as a row of one table: ``query_name``, the
+def figures(results: dict[str, DataFrame]) -> DataFrame:
+    """Every figure of the dashboard's results as a row of one table: ``query_name``, the
     ``measure`` (a result column), up to two group values as text, and ``value``."""
 
-    def figures(name: str, keys: tuple[str, ...]) -> DataFrame:
-        result = spark.table(f"`{results_namespace}`.`{name}`")
+    def of_result(name: str, keys: tuple[str, ...]) -> DataFrame:
+        result = results[name]
         groups = [F.col(key).cast("string") for key in keys] + [F.lit(None).cast("string")] * (2 - len(keys))
         measures = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in result.columns if c not in keys])
         exploded = result.select(F.lit(name).alias("query_name"), groups[0].alias("group_1"), groups[1].alias("group_2"), F.inline(measures))
         return exploded.select("query_name", "measure", "group_1", "group_2", "value")
 
-    return reduce(DataFrame.unionByName, [figures(name, keys) for name, keys in DASHBOARD_KEYS.items()])
+    return reduce(DataFrame.unionByName, [of_result(name, keys) for name, keys in DASHBOARD_KEYS.items()])
+
+
+def dashboard_figures(spark: SparkSession, results_namespace: str) -> DataFrame:
+    """The ``figures`` of the stored dashboard results."""
+    return figures({name: spark.table(f"`{results_namespace}`.`{name}`") for name in DASHBOARD_KEYS})
 
 
 def changed_figures(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Two states of ``dashboard_figures`` side by side: ``value_before`` and ``value_after`` of every
+    """Two states of ``figures`` side by side: ``value_before`` and ``value_after`` of every
     figure that either has."""
     names = ["query_name", "measure", "group_1", "group_2"]
     states = before.withColumn("at", F.lit("before")).unionByName(after.withColumn("at", F.lit("after")))

@@ -56,3 +56,15 @@ DASHBOARD_REFRESH_SQL = " UNION ALL ".join(
         ("payment_by_category", a.PAYMENT_BY_CATEGORY_SQL),
     ]
 )
+
+ERASE_BUYERS_SQL = "WITH inactive AS (SELECT user_name FROM order_dataset GROUP BY 1 HAVING max(order_date) < TIMESTAMP '2017-01-01') " + " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count, count(*) FILTER (WHERE {buyer} IN (SELECT user_name FROM inactive WHERE user_name IS NOT NULL)) AS erased_rows FROM ({sql})"
+    for name, buyer, sql in [
+        ("order_dataset", "user_name", "SELECT * FROM order_dataset"),
+        ("user_dataset", "user_name", "SELECT * FROM user_dataset"),
+        ("orders_d", "user_id", c.CLEAN_ORDERS_SQL),
+        ("users_d", "user_id", c.CLEAN_USERS_SQL),
+        ("dim_users", "UserID", c.DIM_USERS_SQL),
+        ("fact_order_items", "UserID", f.FACT_ORDER_ITEMS_SQL),
+    ]
+)
