@@ -186,15 +186,18 @@ def identify_languages(documents: DataFrame, labelled: DataFrame, language: str
     ``lang_pred`` is the language of lowest cross-entropy per character (the first by name in a
     tie), or ``und`` for a null text, one without letters, or when nothing was labelled.  ``score``
     is its probability against the other languages.  ``accepted`` is false where the text fits its
-    language worse than all but ``reject_share`` of the language's own labelled texts, measured on
-    all of them that are recognised.  Columns of these names are replaced.
+    language worse than all but ``reject_share`` of texts that the language's model has not seen.  That
+    is measured on all labelled texts that are recognised, each by models of the half of the texts
+    that it is not in; copies are in the same half.  A language for which this gives no measure accepts all
+    texts.  Columns of the added names are replaced.
     """
     labelled = labelled.select(F.col(language).cast("string").alias(language), text).where(F.col(language).isNotNull() & F.col(text).isNotNull())
-    models = fit_models(labelled, language, text)
-    names, shared = list(models), list(models.values())
     kept = [c for c in documents.columns if c not in ("lang_pred", "score", "accepted")]
 
-    def judge(limits: dict[str, float], columns: list[str]):
+    def judge(models: dict[str, Callable[[], KneserNey]], limits: dict[str, float], columns: list[str], schema: T.StructType):
+        """``columns`` of each text and as many of the judgements as ``schema`` has."""
+        names, shared = list(models), list(models.values())
+
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for start, end, data, offsets in text_slices(batch, text):
@@ -208,13 +211,17 @@ def identify_languages(documents: DataFrame, labelled: DataFrame, language: str
                     else:
                         found, odds, top, letters = [UNKNOWN] * len(part), np.ones(len(part)), np.zeros(len(part)), np.zeros(len(part), int)
                     scores = np.where(letters > 0, 1 / odds, 0.0)
-                    accepted = [name in limits and value >= limits[name] for name, value in zip(found, top, strict=True)]
+                    accepted = [name != UNKNOWN and value >= limits.get(name, -np.inf) for name, value in zip(found, top, strict=True)]
                     added = [pa.array(found, pa.string()), pa.array(scores, pa.float64()), pa.array(accepted, pa.bool_()), pa.array(top, pa.float64())]
-                    yield pa.RecordBatch.from_arrays([*(part.column(c) for c in columns), *added], [*columns, "lang_pred", "score", "accepted", "fit"])
+                    yield pa.RecordBatch.from_arrays([*(part.column(c) for c in columns), *added][: len(schema)], schema.names)
 
         return run
 
-    added = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("accepted", T.BooleanType()), T.StructField("fit", T.DoubleType())]
-    scored = labelled.mapInArrow(judge({}, [language]), T.StructType([T.StructField(language, T.StringType()), *added]))
-    limits = scored.where(F.col(language) == F.col("lang_pred")).groupBy("lang_pred").agg(F.percentile_approx("fit", reject_share, 10_000)).collect()
-    return documents.mapInArrow(judge(dict(map(tuple, limits)), kept), T.StructType([*documents.select(*kept).schema.fields, *added])).drop("fit")
+    added = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("accepted", T.BooleanType())]
+    measures = T.StructType([T.StructField("lang", T.StringType()), *added, T.StructField("fit", T.DoubleType())])
+    half = F.crc32(text) % 2
+    unseen = [labelled.where(half != i).mapInArrow(judge(fit_models(labelled.where(half == i), language, text), {}, [language], measures), measures) for i in (0, 1)]
+    fits = unseen[0].unionByName(unseen[1]).where("lang = lang_pred").groupBy("lang").agg(F.percentile_approx("fit", reject_share, 10_000))
+    limits = dict(map(tuple, fits.collect()))
+    judged = T.StructType([*documents.select(*kept).schema.fields, *added])
+    return documents.mapInArrow(judge(fit_models(labelled, language, text), limits, kept, judged), judged)

@@ -76,8 +76,8 @@ def drop_repeated_lines(documents: DataFrame, min_words: int = 30, doc_id: str =
     replaced.  Lines without words never start or end a run.  A null text stays null with no
     lines.  Rows that repeat both id and text count as one document and are treated alike.
     """
-    keyed = documents.withColumns({"_key": F.xxhash64(doc_id, text), "_lines": F.split(text, "\n")})
-    runs = stored(_line_runs(keyed.where(F.col(text).isNotNull()).select("_key", F.col(doc_id).alias("_order"), "_lines"), min_words).distinct(), "line-runs")
+    keyed = documents.select(F.struct("*").alias("_row"), F.xxhash64(doc_id, text).alias("_key"), F.split(text, "\n").alias("_lines"))
+    runs = stored(_line_runs(keyed.where("_lines IS NOT NULL").select("_key", F.col("_row")[doc_id].alias("_order"), "_lines"), min_words).distinct(), "line-runs")
     place = F.struct("_order", "_key", "first")
     repeated = stored(runs.groupBy("name").agg(F.min(place).alias("origin"), F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-runs")
     removed = (
@@ -87,15 +87,10 @@ def drop_repeated_lines(documents: DataFrame, min_words: int = 30, doc_id: str =
         .agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last")))).alias("_removed"))
     )
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_removed"))
-    return (
-        keyed.join(removed, "_key", "left")
-        .withColumn("_kept", kept)
-        .withColumns(
-            {
-                text: F.when(F.col("_removed").isNull(), F.col(text)).otherwise(F.expr("array_join(transform(_kept, i -> get(_lines, i)), '\n')")),
-                "n_lines": F.coalesce(F.size("_lines"), F.lit(0)).cast("long"),
-                "n_removed": F.coalesce(F.size("_removed"), F.lit(0)).cast("long"),
-            }
-        )
-        .drop("_key", "_lines", "_removed", "_kept")
-    )
+    added = {
+        text: F.when(F.col("_removed").isNull(), F.col("_row")[text]).otherwise(F.expr("array_join(transform(_kept, i -> get(_lines, i)), '\n')")),
+        "n_lines": F.coalesce(F.size("_lines"), F.lit(0)).cast("long"),
+        "n_removed": F.coalesce(F.size("_removed"), F.lit(0)).cast("long"),
+    }
+    columns = {name: F.col("_row")[name] for name in documents.columns} | added
+    return keyed.join(removed, "_key", "left").withColumn("_kept", kept).select(*[column.alias(name) for name, column in columns.items()])

@@ -121,23 +121,21 @@ def mix_sources(
     up in proportion to their weights.
 
     The draw is a hash of ``identity``, so it repeats, and repeated rows are kept or left together.
-    Documents without words have no tokens to weigh and are not sampled.
+    Documents without words have no tokens to weigh and are not sampled.  Columns of the added names
+    are replaced.
     """
     names = {name: f"_{name}" for name in dimensions}
-    counted = documents.withColumns(
-        {"n_tokens": F.coalesce(F.size(words_of(F.col(text))), F.lit(0)).cast("long")}
-        | {own: F.coalesce(dimensions[name].cast("string"), F.lit(MISSING)) for name, own in names.items()}
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 11) / F.lit(float(1 << 53))
+    counted = documents.select(
+        F.struct("*").alias("row"), draw.alias("draw"), F.coalesce(F.size(words_of(F.col(text))), F.lit(0)).cast("long").alias("n_tokens"),
+        *[F.coalesce(dimensions[name].cast("string"), F.lit(MISSING)).alias(own) for name, own in names.items()],
     )
     cells = stored(counted.groupBy(*[F.col(own).alias(name) for name, own in names.items()]).agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0"), "cells")
     given = {name: (targets or {}).get(name) for name in names}
     fitted = rake(cells, {name: tempered_targets(cells, name, exponent) if target is None else target for name, target in given.items()})
     scale = closest_scale(fitted, tolerance) if sample_tokens is None else keep_scale(fitted, sample_tokens)
-    kept = F.when(F.col("weight") > 0, F.least(F.lit(1.0), F.col("weight") * scale / F.col("tokens"))).otherwise(0.0)
-    rates = stored(fitted.select(*[F.col(name).alias(own) for name, own in names.items()], kept.alias("_kept")), "rates")
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 11) / F.lit(float(1 << 53))
-    return (
-        counted.join(rates, [*names.values()], "left")
-        .withColumn("keep_probability", F.when(F.col("n_tokens") > 0, F.coalesce("_kept", F.lit(0.0))).otherwise(F.lit(0.0)))
-        .withColumn("sampled", draw < F.col("keep_probability"))
-        .drop(*names.values(), "_kept")
-    )
+    rate = F.when(F.col("weight") > 0, F.least(F.lit(1.0), F.col("weight") * scale / F.col("tokens"))).otherwise(0.0)
+    rates = stored(fitted.select(*[F.col(name).alias(own) for name, own in names.items()], rate.alias("rate")), "rates")
+    kept = F.when(F.col("n_tokens") > 0, F.coalesce("rate", F.lit(0.0))).otherwise(F.lit(0.0))
+    columns = {name: F.col("row")[name] for name in documents.columns} | {"n_tokens": F.col("n_tokens"), "keep_probability": kept, "sampled": F.col("draw") < kept}
+    return counted.join(rates, [*names.values()], "left").select(*[column.alias(name) for name, column in columns.items()])

@@ -196,7 +196,8 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80, doc_i
 
     Documents are linked if their sets of ``n``-word shingles (A to Z lower-cased) share at least
     ``percent`` of their union; ``component_id`` is the smallest id reachable by links.  Null texts
-    and texts without words have no shingles and no links.  Repeated ids keep their rows.
+    and texts without words have no shingles and no links.  Repeated ids keep their rows, and each of
+    their texts has its own links; rows with a null id get the smallest id that their text is linked to.
 
     Equal sets are one node.  Links that would only connect what is connected already are not
     verified: each index entry first links all its sets to one of them, and only sets that are still
@@ -204,20 +205,21 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80, doc_i
     """
 
     def describe(part: pa.RecordBatch, sets: list[np.ndarray], _: set[int]) -> list[pa.Array]:
-        return [part.column("doc_id"), pa.array([len(x) for x in sets], pa.int64()), pa.array([set_key(x) for x in sets], pa.int64())]
+        return [part.column("doc_id"), part.column("text_hash"), pa.array([len(x) for x in sets], pa.int64()), pa.array([set_key(x) for x in sets], pa.int64())]
 
     def outline(part: pa.RecordBatch, sets: list[np.ndarray], _: set[int]) -> list[pa.Array]:
         return [part.column("key"), pa.array([len(x) for x in sets], pa.int32()), pa.array([parity(x).tolist() for x in sets], pa.list_(pa.int64()))]
 
-    source = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    sets = stored(_per_text(source, "text", n, "doc_id long, n_shingles long, key long", describe), "sets")
+    source = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_hash"))
+    sets = stored(_per_text(source, "text", n, "doc_id long, text_hash long, n_shingles long, key long", describe), "sets")
     index = _index(source, "text", n, percent, _marks(source, "text", n))
     # the set with the fewest rare tokens is likeliest to be what the others were copied from
     centre = F.min(F.struct((F.col("size") - F.col("common")).alias("rare"), "key")).over(Window.partitionBy("token"))
     index = index.withColumns({"centre": centre["key"], "most": F.max("key").over(Window.partitionBy("token")), "least": F.min("key").over(Window.partitionBy("token"))})
     index = stored(index.where("least < most").select("token", "key", "size", "common", "centre").distinct(), "index")
-    nodes = sets.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id")).join(index.select("key").distinct(), "key")
-    texts = stored(source.join(nodes, "doc_id").dropDuplicates(["key"]).select("key", "text"), "texts")
+    nodes = sets.where("n_shingles > 0").groupBy("key").agg(F.min(F.struct("doc_id", "text_hash")).alias("at")).join(index.select("key").distinct(), "key")
+    same_row = F.col("doc_id").eqNullSafe(F.col("at.doc_id")) & (F.col("text_hash") == F.col("at.text_hash"))  # an id may have several texts
+    texts = stored(source.join(nodes, same_row).dropDuplicates(["key"]).select("key", "text"), "texts")
     outlines = stored(_per_text(texts, "text", n, "key long, size int, parity array<long>", outline), "outlines")
 
     def check(pairs: DataFrame) -> DataFrame:

@@ -14,9 +14,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Shares of each list after which the bounds are compared.  Vectors of many dimensions cannot be told
-# apart before most of every list is read.
-DEPTHS = (0.9,)
+# Bounds are compared whenever the unread part of the lists has halved, this many times at most.
+HALVINGS = 6
 
 
 def integer_vector(vector: Column, scale: int) -> Column:
@@ -29,35 +28,38 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, r
     """Positions of the query and the row, and the score, of every pair that may be in a top k.
 
     A row never matches the query of its own id.  Components are whole numbers, so sums are exact.
+    Each step reads the lists further and updates the lower bounds by what it read.  Then queries
+    leave that have few rows left to resolve, and rows leave that no remaining query can want.
     """
     count = len(rows)
     order = np.argsort(rows, axis=0, kind="stable")
     rank = np.empty_like(order)
     np.put_along_axis(rank, order, np.arange(count)[:, None], 0)
     lists = np.take_along_axis(rows, order, 0)
-    waiting, found = np.arange(len(queries)), []
-
-    def bounds(depth: int, sought: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positive query components read the lists from the top, negative ones from the bottom."""
-        up, down = np.maximum(sought, 0), np.minimum(sought, 0)
-        top, bottom = rank >= count - depth, rank < depth
-        low = up @ np.where(top, rows, lists[0]).T + down @ np.where(bottom, rows, lists[-1]).T
-        high = up @ np.where(top, rows, lists[count - depth]).T + down @ np.where(bottom, rows, lists[depth - 1]).T
-        return low, high
-
-    for depth in [max(1, int(count * share)) for share in DEPTHS if count > 4 * k] + [count]:
-        low, high = bounds(depth, queries[waiting])
-        own = query_ids[waiting][:, None] == row_ids
-        low[own], high[own] = -np.inf, -np.inf
-        least = np.partition(low, count - k, axis=1)[:, count - k] if count > k else np.full(len(waiting), -np.inf)
-        open_rows = (high >= least[:, None]) & ~own
-        settled = open_rows.sum(axis=1) <= max(4 * k, count // 8) if depth < count else np.ones(len(waiting), bool)
+    least, most = lists[0], lists[-1]
+
+    # positive query components read the lists from the top, negative ones from the bottom
+    up, down = np.maximum(queries, 0), np.minimum(queries, 0)
+    low = np.repeat((up @ least + down @ most)[:, None], count, axis=1)
+    low[query_ids[:, None] == row_ids] = -np.inf
+    waiting, left, found, read = np.arange(len(queries)), np.arange(count), [], 0
+    for depth in [*(count - (count >> step) for step in range(1, HALVINGS + 1) if count >> step > k), count]:
+        values, place = rows[left], rank[left]
+        low += up @ np.where((place >= count - depth) & (place < count - read), values - least, 0).T
+        low += down @ np.where((place < depth) & (place >= read), values - most, 0).T
+        high = low
+        if depth < count:
+            high = low + (up * (lists[count - depth] - least)) @ (place < count - depth).T + (down * (lists[depth - 1] - most)) @ (place >= depth).T
+        kth = np.partition(low, len(left) - k, axis=1)[:, len(left) - k] if len(left) > k else np.full(len(waiting), -np.inf)
+        open_rows = (high >= kth[:, None]) & (low > -np.inf)
+        settled = (open_rows.sum(axis=1) <= max(4 * k, count // 8)) | (depth == count)
         which, row = np.nonzero(open_rows & settled[:, None])
-        which = waiting[which]
+        which, row = waiting[which], left[row]
         found.append((which, row, np.einsum("ij,ij->i", queries[which], rows[row])))
-        waiting = waiting[~settled]
-        if not len(waiting):
+        if settled.all():
             break
+        wanted = open_rows[~settled].any(axis=0)
+        waiting, left, up, down, low, read = waiting[~settled], left[wanted], up[~settled], down[~settled], low[~settled][:, wanted], depth
     return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 

@@ -46,7 +46,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     many tasks.
     """
     added = ("host", "path", "rule", "verdict")
-    addressed = pages.withColumns({"host": url_host(F.col(url)), "path": url_path(F.col(url))})
+    addressed = pages.select(F.struct("*").alias("page"), url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
     asked = addressed.select("host", "path").where("host != ''").distinct()
 
     host_rules = (
@@ -93,7 +93,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
         .where("kind = 1 AND height > 0")
     )
     found = swept.groupBy("host", "path").agg(F.max("top").alias("top"))
-    kept = [c for c in pages.columns if c not in added]
+    kept = [F.col("page")[c].alias(c) for c in pages.columns if c not in added]
     found = stored(found, "url-verdicts")
     return addressed.join(found, ["host", "path"], "left").select(
         *kept, "host", "path", F.col("top.rule").alias("rule"), F.coalesce("top.verdict", F.lit(default)).alias("verdict")
