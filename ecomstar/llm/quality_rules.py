@@ -61,14 +61,13 @@ def measure(documents: DataFrame, text: str = "text") -> DataFrame:
     """
     full = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(full, "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
-    step = documents.withColumns(
-        {
-            "_words": words_of(full),
-            "_lines": lines,
-            "word_chars": F.length(F.regexp_replace(full, WHITE_SPACE, "")).cast("long"),
-            "n_symbols": (F.length(full) - F.length(F.regexp_replace(full, r"[#*$%&|<>]+", ""))).cast("long"),
-            "n_exclamations": (F.length(full) - F.length(F.replace(full, F.lit("!"), F.lit("")))).cast("long"),
-        }
+    step = documents.select(
+        F.struct("*").alias("_row"),
+        words_of(full).alias("_words"),
+        lines.alias("_lines"),
+        F.length(F.regexp_replace(full, WHITE_SPACE, "")).cast("long").alias("word_chars"),
+        (F.length(full) - F.length(F.regexp_replace(full, r"[#*$%&|<>]+", ""))).cast("long").alias("n_symbols"),
+        (F.length(full) - F.length(F.replace(full, F.lit("!"), F.lit("")))).cast("long").alias("n_exclamations"),
     )
     step = step.withColumns(
         {
@@ -109,7 +108,7 @@ def measure(documents: DataFrame, text: str = "text") -> DataFrame:
     )
     # A filter on a generated column stays above the generator.  Below it, the filter would hold copies
     # of the expressions above inside one another, and work through them anew for every window.
-    others = [column for column in documents.columns if column not in MEASURES]
+    others = [F.col("_row")[column].alias(column) for column in documents.columns if column not in MEASURES]
     return step.select(*others, F.inline_outer(F.array(F.struct(*MEASURES))))
 
 
