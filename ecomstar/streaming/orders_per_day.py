@@ -38,7 +38,8 @@ def start_orders_per_day(
 
     def write_increments(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy("order_day").agg(F.count(F.lit(1)).alias("orders"))
-        counts.write.mode("overwrite").parquet(f"{increments_dir}/batch={batch_id}")
+        # At most one row per day and state partition reaches this task, however many orders arrived.
+        counts.coalesce(1).write.mode("overwrite").parquet(f"{increments_dir}/batch={batch_id}")
 
     writer = (
         first_orders_per_day(orders, lateness)
