@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from ecomstar.streaming import incremental_fact
 from ecomstar.streaming.orders_per_day import orders_per_day, start_orders_per_day
 
 
@@ -19,3 +20,14 @@ def test_each_micro_batch_writes_its_daily_counts_as_one_file(spark):
     assert [r.orders for r in orders_per_day(spark, f"{run}/increments").collect()] == [10] * 40
     for batch in glob.glob(f"{run}/increments/batch=*"):
         assert len(glob.glob(f"{batch}/part-*")) == 1
+
+
+def test_landed_rows_make_few_files_per_bucket(spark):
+    run = tempfile.mkdtemp(prefix="ecomstar-landing-")
+    payments = spark.range(0, 2000, 1, 16).selectExpr("CAST(id AS STRING) AS order_id", "id AS payment_sequential")
+    payments.write.parquet(f"{run}/payments")
+    stream = spark.readStream.schema(payments.schema).parquet(f"{run}/payments")
+    incremental_fact.start_landing(incremental_fact.PAYMENTS, stream, f"{run}/state", f"{run}/checkpoint", bronze_buckets=2).awaitTermination()
+    landed = f"{run}/state/bronze/{incremental_fact.PAYMENTS}"
+    assert spark.read.parquet(landed).count() == 2000
+    assert all(len(glob.glob(f"{bucket}/batch=*/part-*")) <= incremental_fact.FILES_PER_BUCKET for bucket in glob.glob(f"{landed}/_bucket=*"))
