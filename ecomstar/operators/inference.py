@@ -8,7 +8,7 @@ table costs one pass and collects one row.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,12 +27,16 @@ def _is_whole(v: Column) -> Column:
     return d.isNotNull() & (F.abs(d) < F.lit(2.0**63)) & (d == F.floor(d))
 
 
-def profile(df: DataFrame, columns: list[str], layouts: Sequence[str] = ()) -> DataFrame:
+def profile(df: DataFrame, columns: list[str], layouts: Sequence[str] = (), texts: Collection[str] = ()) -> DataFrame:
     """One row per column: all rows, and counts of present values, numbers, numbers that are no
-    bigint, and parsable timestamps."""
+    bigint, and parsable timestamps.  Columns in ``texts`` are known to be text: nothing is parsed in
+    them, and the last three counts are 0."""
     aggs = [F.count("*").alias("rows")]
     for i, c in enumerate(columns):
         v = null_if_missing(F.col(c).cast("string"))
+        if c in texts:
+            aggs += [F.count(v).alias(f"p{i}"), *[F.lit(0).cast("bigint").alias(f"{kind}{i}") for kind in "nft"]]
+            continue
         aggs += [
             F.count(v).alias(f"p{i}"),
             F.count_if(is_decimal_number(v)).alias(f"n{i}"),
@@ -64,7 +68,7 @@ def column_report(
     if mode not in ("any", "all"):
         raise ValueError("mode must be 'any' or 'all'")
     cols = columns or df.columns
-    p = profile(df, cols, layouts)
+    p = profile(df, cols, layouts, texts=[c for c, type_name in (overrides or {}).items() if type_name == STRING])
     if mode == "any":
         numeric, temporal = F.col("numbers") > 0, F.col("timestamps") > 0
     else:

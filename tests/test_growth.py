@@ -6,10 +6,17 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from ecomstar.operators import inference
 from ecomstar.streaming import incremental_fact
 from ecomstar.streaming.orders_per_day import orders_per_day, start_orders_per_day
 
 
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+
+
 def test_each_micro_batch_writes_its_daily_counts_as_one_file(spark):
     run = tempfile.mkdtemp(prefix="ecomstar-days-")
     placed = F.lit(dt.datetime(2018, 1, 1)).cast("timestamp_ntz") + F.make_dt_interval(days=(F.col("id") % 40).cast("int"))
@@ -31,3 +38,10 @@ def test_landed_rows_make_few_files_per_bucket(spark):
     landed = f"{run}/state/bronze/{incremental_fact.PAYMENTS}"
     assert spark.read.parquet(landed).count() == 2000
     assert all(len(glob.glob(f"{bucket}/batch=*/part-*")) <= incremental_fact.FILES_PER_BUCKET for bucket in glob.glob(f"{landed}/_bucket=*"))
+
+
+def test_nothing_is_parsed_in_columns_known_to_be_text(spark):
+    lines = spark.createDataFrame([("12", "12"), ("x", "x"), ("NA", "NA")], "id string, amount string")
+    report = {r.column_name: tuple(r)[1:] for r in inference.column_report(lines, overrides={"id": "string"}).collect()}
+    assert report == {"id": ("string", 3, 1), "amount": ("bigint", 3, 2)}
+    assert "RLIKE" not in _plan(inference.profile(lines, ["id"], texts=["id"]))
