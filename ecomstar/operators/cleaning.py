@@ -69,18 +69,22 @@ def clean_users(users: DataFrame, seq: str = "ingest_seq") -> DataFrame:
     """One row per user: distinct zip codes, cities and states, each joined in order of first
     appearance (by ``seq``).
 
-    The three attributes are stacked into (user, attribute, value) rows and reduced to the
-    first ``seq`` of each distinct value before anything is collected, so a user's list holds
-    only distinct values however many records the user has.
+    Repeated addresses are reduced to their first ``seq``, so a user's many records don't meet in
+    one task.  The users' addresses are then brought together once, stacked into (user, attribute,
+    value) rows and reduced again, so a user's list holds only distinct values.
     """
-    u = fill_staged(users, keep=(seq,))
-    stacked = u.selectExpr(
+    u = fill_staged(users, keep=(seq,)).selectExpr(
         "user_name AS user_id",
         f"`{seq}` AS seq",
-        "inline(array("
-        "named_struct('attr', 'zip', 'value', CAST(customer_zip_code AS STRING)), "
-        f"named_struct('attr', 'city', 'value', {title_case_sql('customer_city')}), "
-        f"named_struct('attr', 'state', 'value', {title_case_sql('customer_state')})))",
+        "CAST(customer_zip_code AS STRING) AS zip",
+        f"{title_case_sql('customer_city')} AS city",
+        f"{title_case_sql('customer_state')} AS state",
+    )
+    addresses = u.groupBy("user_id", "zip", "city", "state").agg(F.min("seq").alias("seq")).repartition("user_id")
+    stacked = addresses.selectExpr(
+        "user_id",
+        "seq",
+        "inline(array(named_struct('attr', 'zip', 'value', zip), named_struct('attr', 'city', 'value', city), named_struct('attr', 'state', 'value', state)))",
     )
     firsts = stacked.groupBy("user_id", "attr", "value").agg(F.min("seq").alias("seq"))
 

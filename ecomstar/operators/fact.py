@@ -150,14 +150,7 @@ def fact_order_items(
     orders from filling one task.  A stored ``dim_users`` does not need it: adaptive execution then
     splits that buyer's rows itself.
     """
-    o = orders_d.selectExpr(
-        "order_id",
-        "user_id",
-        "order_status",
-        "feedback_id",
-        *[f"{e} AS {n}" for n, e in key_sql(start, end).items()],
-        *[f"{e} AS {n}" for n, e in measure_sql(start, end).items()],
-    )
+    o = orders_d.select("order_id", "user_id", "order_status", "feedback_id", *[ts for ts, _ in TIMESTAMP_ROLES])
     if dim_feedbacks is not None:
         fb = dim_feedbacks.select(F.col("FeedbackID"))
         o = o.join(fb, o["feedback_id"] == fb["FeedbackID"], "left").drop("feedback_id")
@@ -170,6 +163,9 @@ def fact_order_items(
     f = o.join(items, o["order_id"] == items["_item_order"], "left")
     f = f.join(pay, f["order_id"] == pay["PaymentID"], "left")
     f = _with_user_state(f, dim_users, frequent_users)
+    # The joins carry five timestamps instead of the thirteen columns derived from them.
+    derived = {**key_columns(start, end), **measure_columns(start, end)}
+    f = f.select("order_id", "user_id", "product_id", "seller_id", "PaymentID", "FeedbackID", "PaymentValue", "UserState", "order_status", "quantity", *[e.alias(n) for n, e in derived.items()])
     return f.select(
         F.col("order_id").alias("OrderID"),
         F.col("user_id").alias("UserID"),

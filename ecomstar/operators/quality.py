@@ -1,9 +1,9 @@
 """Data-quality checks that report violations instead of enforcing constraints.
 
 Spark tables carry no key constraints, so key and width rules are checked by jobs that return
-the offending values.  Each check is a small number of aggregations: the fact's fifteen
-references are stacked into one (column, value) table and checked with a single anti join
-against the stacked dimension keys, rather than fifteen separate joins.
+the offending values.  Each check is a small number of aggregations.  The fact's references are
+counted per value first.  Those to the five dimensions are then joined where they were counted, so
+each id is shuffled once; those to calendar and clock have few values and are checked together.
 """
 
 from __future__ import annotations
@@ -53,17 +53,28 @@ def star_primary_keys(star_tables: dict[str, DataFrame], date_d: DataFrame, time
     }
 
 
+# The fact's id columns and their dimensions, whose key columns have the same names.
+ID_REFERENCES = (
+    ("UserID", "dim_users"),
+    ("ProductID", "dim_products"),
+    ("SellerID", "dim_sellers"),
+    ("PaymentID", "dim_payments"),
+    ("FeedbackID", "dim_feedbacks"),
+)
+
+
 def check_foreign_keys(
     fact: DataFrame, dims: dict[str, DataFrame], date_d: DataFrame, times_d: DataFrame
 ) -> DataFrame:
     """Non-NULL fact references without a dimension row, with the number of fact rows holding
     each missing value.  Returns ``fact_column, missing_value, fact_rows``."""
+    def missing_ids(column: str, dim: str) -> DataFrame:
+        value = F.col(column).cast("string").alias("missing_value")
+        counted = fact.select(value).where("missing_value IS NOT NULL").groupBy("missing_value").agg(F.count(F.lit(1)).alias("fact_rows"))
+        missing = counted.join(dims[dim].select(F.col(column).alias("missing_value")), "missing_value", "left_anti")
+        return missing.select(F.lit(column).alias("fact_column"), "missing_value", "fact_rows")
+
     refs = [
-        ("UserID", "dim_users"),
-        ("ProductID", "dim_products"),
-        ("SellerID", "dim_sellers"),
-        ("PaymentID", "dim_payments"),
-        ("FeedbackID", "dim_feedbacks"),
         *[(c, "date_d") for c in DATE_KEY_COLUMNS],
         *[(c, "times_d") for c in TIME_KEY_COLUMNS],
     ]
@@ -81,17 +92,12 @@ def check_foreign_keys(
     counted = stacked.groupBy("fact_column", "dim", "v").agg(F.count(F.lit(1)).alias("fact_rows"))
     keys = _union(
         [
-            dims["dim_users"].select(F.lit("dim_users").alias("dim"), F.col("UserID").alias("v")),
-            dims["dim_products"].select(F.lit("dim_products").alias("dim"), F.col("ProductID").alias("v")),
-            dims["dim_sellers"].select(F.lit("dim_sellers").alias("dim"), F.col("SellerID").alias("v")),
-            dims["dim_payments"].select(F.lit("dim_payments").alias("dim"), F.col("PaymentID").alias("v")),
-            dims["dim_feedbacks"].select(F.lit("dim_feedbacks").alias("dim"), F.col("FeedbackID").alias("v")),
             date_d.select(F.lit("date_d").alias("dim"), F.col("DateKey").cast("string").alias("v")),
             times_d.select(F.lit("times_d").alias("dim"), F.col("TimeKey").cast("string").alias("v")),
         ]
     )
-    missing = counted.join(keys, ["dim", "v"], "left_anti")
-    return missing.select("fact_column", F.col("v").alias("missing_value"), "fact_rows")
+    missing_times = counted.join(keys, ["dim", "v"], "left_anti").select("fact_column", F.col("v").alias("missing_value"), "fact_rows")
+    return _union([*[missing_ids(column, dim) for column, dim in ID_REFERENCES], missing_times])
 
 
 # Declared widths (characters) of the fact's text columns and the users' city.

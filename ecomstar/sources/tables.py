@@ -30,7 +30,10 @@ def table_replace(
     ensure_namespace(spark, namespace, location)
     qualified = f"{_quote(namespace)}.{_quote(table)}"
     spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    df.write.format(fmt).mode("overwrite").saveAsTable(qualified)
+    writer = df.write.format(fmt).mode("overwrite")
+    if fmt == "parquet":  # most columns are ids in hexadecimal digits, which the default codec hardly shrinks
+        writer = writer.option("compression", "zstd")
+    writer.saveAsTable(qualified)
     return qualified
 
 

@@ -6,7 +6,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from ecomstar.operators import inference
+from ecomstar.operators import cleaning, inference, quality
+from ecomstar.sources.tables import table_replace
 from ecomstar.streaming import incremental_fact
 from ecomstar.streaming.orders_per_day import orders_per_day, start_orders_per_day
 
@@ -15,8 +16,6 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-
-
 def test_each_micro_batch_writes_its_daily_counts_as_one_file(spark):
     run = tempfile.mkdtemp(prefix="ecomstar-days-")
     placed = F.lit(dt.datetime(2018, 1, 1)).cast("timestamp_ntz") + F.make_dt_interval(days=(F.col("id") % 40).cast("int"))
@@ -40,6 +39,33 @@ def test_landed_rows_make_few_files_per_bucket(spark):
     assert all(len(glob.glob(f"{bucket}/batch=*/part-*")) <= incremental_fact.FILES_PER_BUCKET for bucket in glob.glob(f"{landed}/_bucket=*"))
 
 
+def test_addresses_are_shuffled_before_they_are_stacked(spark):
+    users = spark.createDataFrame(
+        [("u", 1, "b town", "sp", 2), ("u", 2, "a town", "sp", 1), ("u", 1, "b town", "sp", 5), ("v", None, None, "rj", 3)],
+        "user_name string, customer_zip_code bigint, customer_city string, customer_state string, ingest_seq bigint",
+    )
+    cleaned = cleaning.clean_users(users)
+    below = _plan(cleaned).split("Generate", 1)
+    assert "Exchange" not in below[0] and below[1].count("Exchange") == 2
+    assert {tuple(r)[0]: tuple(r)[1:] for r in cleaned.collect()}["u"] == ("2, 1", "A Town, B Town", "Sp")
+
+
+def test_ids_are_joined_to_their_dimension_where_they_were_counted(spark):
+    ids = ("UserID", "ProductID", "SellerID", "PaymentID", "FeedbackID")
+    times = (*quality.DATE_KEY_COLUMNS, *quality.TIME_KEY_COLUMNS)
+    fact = spark.range(3).select(*[F.concat(F.lit(c), "id").alias(c) for c in ids], *[F.col("id").alias(c) for c in times])
+    dims = {dim: fact.where("id < 2").select(c) for c, dim in quality.ID_REFERENCES}
+    found = quality.check_foreign_keys(fact, dims, spark.range(3).toDF("DateKey"), spark.range(2).toDF("TimeKey")).collect()
+    assert {tuple(r) for r in found} == {(c, f"{c}2", 1) for c in ids} | {(c, "2", 1) for c in quality.TIME_KEY_COLUMNS}
+
+
+def test_stored_tables_are_compressed_by_content(spark):
+    ids = spark.range(20000).select(F.md5(F.col("id").cast("string")).alias("id"))
+    name = f"growth_{dt.datetime.now():%H%M%S%f}"
+    files = spark.table(table_replace(ids, name, "ids", tempfile.mkdtemp(prefix="ecomstar-ids-"))).inputFiles()
+    assert all(".zstd." in file for file in files)
+
+
 def test_nothing_is_parsed_in_columns_known_to_be_text(spark):
     lines = spark.createDataFrame([("12", "12"), ("x", "x"), ("NA", "NA")], "id string, amount string")
     report = {r.column_name: tuple(r)[1:] for r in inference.column_report(lines, overrides={"id": "string"}).collect()}
