@@ -1,9 +1,10 @@
 """Dashboard analytics over the order-item fact.
 
 Counts are of fact rows unless stated: an order appears once per item group and feedback, and
-its whole payment is repeated on each of its rows.  Queries that join a dimension first
+its whole payment is repeated on each of its rows.  Queries that join one dimension first
 pre-aggregate the fact on the join key, so the join sees one row per key instead of every fact
-row, and a hot key (one seller with a tenth of all items) collapses in the map-side combine.
+row.  Those that join two do not: hardly any pair of ids repeats, so grouping by pairs would only
+shuffle the rows once more.  Adaptive execution splits the rows of a hot key there.
 """
 
 from __future__ import annotations
@@ -153,27 +154,20 @@ def route_logistics(
 ) -> DataFrame:
     """Per seller-state and user-state route with at least ``min_rows`` fact rows: volume,
     late rows (NULL delay counts as not late), mean delay, mean shipping days, late share."""
-    per_pair = fact.groupBy("SellerID", "UserID").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("DeliveryDelayDays") > 0).alias("late"),
-        F.sum("DeliveryDelayDays").alias("delay_sum"),
-        F.count("DeliveryDelayDays").alias("delay_n"),
-        F.sum("ShippingDays").alias("ship_sum"),
-        F.count("ShippingDays").alias("ship_n"),
-    )
     sellers = dim_sellers.select("SellerID", "SellerState")
     users = dim_users.select("UserID", F.col("UserState").alias("UserState"))
     routes = (
-        per_pair.join(sellers, "SellerID")
+        fact.select("SellerID", "UserID", "DeliveryDelayDays", "ShippingDays")
+        .join(sellers, "SellerID")
         .join(users, "UserID")
         .groupBy("SellerState", "UserState")
         .agg(
-            F.sum("n").alias("TotalOrders"),
-            F.sum("late").alias("TotalOrdersDelayed"),
-            F.sum("delay_sum").alias("ds"),
-            F.sum("delay_n").alias("dn"),
-            F.sum("ship_sum").alias("ss"),
-            F.sum("ship_n").alias("sn"),
+            F.count(F.lit(1)).alias("TotalOrders"),
+            F.count_if(F.col("DeliveryDelayDays") > 0).alias("TotalOrdersDelayed"),
+            F.sum("DeliveryDelayDays").alias("ds"),
+            F.count("DeliveryDelayDays").alias("dn"),
+            F.sum("ShippingDays").alias("ss"),
+            F.count("ShippingDays").alias("sn"),
         )
         .where(F.col("TotalOrders") >= min_rows)
     )
@@ -189,20 +183,16 @@ def route_logistics(
 
 
 def _category_method_counts(fact: DataFrame, dim_products: DataFrame, dim_payments: DataFrame) -> DataFrame:
-    per_pair = (
-        fact.where(F.col("ProductID").isNotNull() & F.col("PaymentID").isNotNull())
-        .groupBy("ProductID", "PaymentID")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
     products = dim_products.select("ProductID", "ProductCategory").where(
         F.col("ProductCategory").isNotNull() & (F.col("ProductCategory") != "")
     )
     pay = dim_payments.select("PaymentID", payment_bucket("PaymentType").alias("PaymentMethod"))
     return (
-        per_pair.join(products, "ProductID")
+        fact.select("ProductID", "PaymentID")
+        .join(products, "ProductID")
         .join(pay, "PaymentID")
         .groupBy("ProductCategory", "PaymentMethod")
-        .agg(F.sum("n").alias("TotalOrders"))
+        .agg(F.count(F.lit(1)).alias("TotalOrders"))
     )
 
 

@@ -138,8 +138,10 @@ def fact_order_items(
 
     Join plan: ``orders_d`` comes out of its feedback join partitioned by order id, and items
     and payments join on that same key, so the order rows are not shuffled again; only the
-    user-state lookup re-partitions (by user id), once, at the end.  An order without items
-    keeps one row with NULL product, seller and quantity.
+    user-state lookup re-partitions (by user id), once, at the end.  Without ``frequent_users`` the
+    orders are stored ones, which have no partitioning to keep: their users are looked up first, while
+    the rows are few and short.  An order without items keeps one row with NULL product, seller and
+    quantity.
 
     ``FeedbackID`` is looked up in ``dim_feedbacks`` when it is given.  When ``orders_d`` and
     the feedback dimension come from the same ``clean_feedback`` result (as in the warehouse
@@ -156,13 +158,16 @@ def fact_order_items(
         o = o.join(fb, o["feedback_id"] == fb["FeedbackID"], "left").drop("feedback_id")
     else:
         o = o.withColumnRenamed("feedback_id", "FeedbackID")
+    if frequent_users is None:
+        o = _with_user_state(o, dim_users, None)
     items = order_item_d.select(
         F.col("order_id").alias("_item_order"), "product_id", "seller_id", "quantity"
     )
     pay = dim_payments.select("PaymentID", "PaymentValue")
     f = o.join(items, o["order_id"] == items["_item_order"], "left")
     f = f.join(pay, f["order_id"] == pay["PaymentID"], "left")
-    f = _with_user_state(f, dim_users, frequent_users)
+    if frequent_users is not None:
+        f = _with_user_state(f, dim_users, frequent_users)
     # The joins carry five timestamps instead of the thirteen columns derived from them.
     derived = {**key_columns(start, end), **measure_columns(start, end)}
     f = f.select("order_id", "user_id", "product_id", "seller_id", "PaymentID", "FeedbackID", "PaymentValue", "UserState", "order_status", "quantity", *[e.alias(n) for n, e in derived.items()])

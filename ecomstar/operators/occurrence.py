@@ -30,10 +30,10 @@ def occurrence_number(
     )
     counts = with_block.groupBy(*part).agg(F.count(F.lit(1)).alias("_occ_n"))
     earlier = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*part, F.coalesce(F.sum("_occ_n").over(earlier), F.lit(0)).alias("_occ_off"))
-    # Every (key, block) has its count row, so a left join keeps exactly the inner join's rows;
-    # being a left join on a grouped (hence unique) side, it lets Catalyst drop the whole
-    # numbering from plans that never read the number.
+    offsets = counts.select(*part, F.sum("_occ_n").over(earlier).alias("_occ_off")).where("_occ_off > 0")
+    # Only keys with rows in earlier blocks have an offset, so few rows are left to join.  A left
+    # join on a grouped (hence unique) side lets Catalyst drop the whole numbering from plans that
+    # never read the number.
     joined = local.join(offsets, part, "left")
     return joined.withColumn(name, F.col("_occ_local") + F.coalesce(F.col("_occ_off"), F.lit(0))).drop(
         blk, "_occ_local", "_occ_off"

@@ -7,7 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ecomstar.functions.ids import with_short_ids
 from ecomstar.operators import analytics
+from ecomstar.operators.quality import ID_REFERENCES
 from ecomstar.sources.tables import table_replace
 
 # The dashboard's queries and the columns that tell their rows apart.
@@ -29,7 +31,11 @@ STAR_TABLES = ("fact_order_items", "dim_users", "dim_feedbacks", "dim_payments",
 
 
 def dashboard_results(star: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The eleven result sets the dashboard shows, by query name (lazy)."""
+    """The eleven result sets the dashboard shows, by query name (lazy).  None of them holds an id, so
+    the tables are joined by short ones."""
+    keys = {dim: [column] for column, dim in ID_REFERENCES}
+    keys["fact_order_items"] = ["OrderID", *[column for column, _ in ID_REFERENCES]]
+    star = {table: with_short_ids(star[table], *columns) for table, columns in keys.items()}
     f = star["fact_order_items"]
     return {
         "total_orders": analytics.total_orders(f),

@@ -13,6 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ecomstar.functions.ids import long_id, with_short_ids
 from ecomstar.operators import calendar, dimensions, fact, quality
 from ecomstar.operators.cleaning import clean_orders
 from ecomstar.plans.layers import cleaned_layer
@@ -43,6 +44,36 @@ def _counts(spark: SparkSession, namespace: str, names) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
+def _stored_fact(orders_d: DataFrame, order_item_d: DataFrame, dim_payments: DataFrame, dim_users: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """The fact over stored tables, in its fixed schema.  The joins carry short ids."""
+    fct = fact.fact_order_items(
+        with_short_ids(orders_d, "order_id", "user_id", "feedback_id"),
+        with_short_ids(order_item_d, "order_id", "product_id", "seller_id"),
+        with_short_ids(dim_payments, "PaymentID"),
+        with_short_ids(dim_users, "UserID"),
+        None,
+        start,
+        end,
+    )
+    ids = {"OrderID", *[column for column, _ in quality.ID_REFERENCES]}
+    return fct.select(*[(long_id(f.name) if f.name in ids else F.col(f.name)).cast(f.dataType).alias(f.name) for f in fact.FACT_SCHEMA.fields])
+
+
+def _key_findings(fct: DataFrame, dims: dict[str, DataFrame], date_d: DataFrame, times_d: DataFrame) -> DataFrame:
+    """Violations of primary and foreign keys in the written star: ``kind, table_name, column, value, rows``.
+    The checks compare short ids; the findings hold the ids themselves."""
+    ids = [column for column, _ in quality.ID_REFERENCES]
+    dims = {dim: with_short_ids(dims[dim], column) for column, dim in quality.ID_REFERENCES}
+    value = lambda column, found: F.when(F.col(column).isin(*ids), long_id(found)).otherwise(F.col(found)).alias("value")
+    primary = quality.check_primary_keys(quality.star_primary_keys(dims, date_d, times_d)).select(
+        F.lit("primary").alias("kind"), "table_name", F.col("key_column").alias("column"), value("key_column", "key_value"), F.col("occurrences").alias("rows")
+    )
+    foreign = quality.check_foreign_keys(with_short_ids(fct, *ids), dims, date_d, times_d).select(
+        F.lit("foreign").alias("kind"), F.lit("fact_order_items").alias("table_name"), F.col("fact_column").alias("column"), value("fact_column", "missing_value"), F.col("fact_rows").alias("rows")
+    )
+    return primary.unionByName(foreign)
+
+
 def build_intermediate_layer(
     spark: SparkSession,
     inputs: dict[str, DataFrame],
@@ -104,9 +135,7 @@ def build_star_schema(
         return f"`{namespace}`.`{name}`"
 
     def build_fact(dims: dict[str, DataFrame]) -> DataFrame:
-        return fact.fact_order_items(
-            src("orders_d"), src("order_item_d"), dims["dim_payments"], dims["dim_users"], None, start, end
-        )
+        return _stored_fact(src("orders_d"), src("order_item_d"), dims["dim_payments"], dims["dim_users"], start, end)
 
     dims = {
         "dim_users": dimensions.dim_users(src("users_d")),
@@ -116,9 +145,8 @@ def build_star_schema(
         "dim_sellers": dimensions.dim_sellers(src("sellers_d")),
     }
     date_d, times_d = src("date_d"), src("times_d")
-    pk = quality.check_primary_keys(quality.star_primary_keys(dims, date_d, times_d))
     if strict:
-        if pk.limit(1).count():
+        if quality.check_primary_keys(quality.star_primary_keys(dims, date_d, times_d)).limit(1).count():
             raise KeyViolationError("dimension keys are NULL or repeated")
         if quality.check_foreign_keys(build_fact(dims), dims, date_d, times_d).limit(1).count():
             raise KeyViolationError("fact references without a dimension row")
@@ -126,17 +154,9 @@ def build_star_schema(
     for name, df in dims.items():
         table_replace(df, namespace, name)
     written = {n: spark.table(out(n)) for n in dims}
-    fct = build_fact(written)
-    table_replace(fct.select(*[F.col(f.name).cast(f.dataType) for f in fact.FACT_SCHEMA.fields]), namespace, "fact_order_items")
+    table_replace(build_fact(written), namespace, "fact_order_items")
     stored_fact = spark.table(out("fact_order_items"))
-    key_report = pk.select(
-        F.lit("primary").alias("kind"), "table_name", F.col("key_column").alias("column"), F.col("key_value").alias("value"), F.col("occurrences").alias("rows")
-    ).unionByName(
-        quality.check_foreign_keys(stored_fact, written, date_d, times_d).select(
-            F.lit("foreign").alias("kind"), F.lit("fact_order_items").alias("table_name"), F.col("fact_column").alias("column"), F.col("missing_value").alias("value"), F.col("fact_rows").alias("rows")
-        )
-    )
-    table_replace(key_report, namespace, "key_violations")
+    table_replace(_key_findings(stored_fact, written, date_d, times_d), namespace, "key_violations")
     table_replace(quality.check_column_limits(stored_fact, written["dim_users"]), namespace, "column_limit_violations")
     log.info(
         "star %s: %d key findings, %d values over width",
@@ -172,5 +192,5 @@ def refresh_orders(spark: SparkSession, orders: DataFrame, namespace: str, start
     """
     stored = lambda name: spark.table(f"`{namespace}`.`{name}`")
     table_replace(clean_orders(orders, stored("feedback_d")), namespace, "orders_d")
-    fct = fact.fact_order_items(stored("orders_d"), stored("order_item_d"), stored("dim_payments"), stored("dim_users"), None, start, end)
-    table_replace(fct.select(*[F.col(f.name).cast(f.dataType) for f in fact.FACT_SCHEMA.fields]), namespace, "fact_order_items")
+    fct = _stored_fact(stored("orders_d"), stored("order_item_d"), stored("dim_payments"), stored("dim_users"), start, end)
+    table_replace(fct, namespace, "fact_order_items")

@@ -6,7 +6,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from ecomstar.functions.ids import long_id, with_short_ids
 from ecomstar.operators import cleaning, inference, quality
+from ecomstar.operators.membership import POSSIBLE, mark_possible
+from ecomstar.plans import erasure
 from ecomstar.sources.tables import table_replace
 from ecomstar.streaming import incremental_fact
 from ecomstar.streaming.orders_per_day import orders_per_day, start_orders_per_day
@@ -71,3 +74,31 @@ def test_nothing_is_parsed_in_columns_known_to_be_text(spark):
     report = {r.column_name: tuple(r)[1:] for r in inference.column_report(lines, overrides={"id": "string"}).collect()}
     assert report == {"id": ("string", 3, 1), "amount": ("bigint", 3, 2)}
     assert "RLIKE" not in _plan(inference.profile(lines, ["id"], texts=["id"]))
+
+
+def test_short_ids_tell_all_ids_apart(spark):
+    digits = "0123456789abcdef" * 2
+    ids = [digits, digits.upper(), f"0_{digits}", f"ü{digits}", digits[1:], digits[:31] + "g", "", " ", "12", None]
+    table = spark.createDataFrame([(i, i) for i in ids], "id string, short string")
+    rows = with_short_ids(table, "short").select("id", "short", long_id("short").alias("back")).collect()
+    assert [r.back for r in rows] == [r.id for r in rows] == ids
+    assert len({r.short and bytes(r.short) for r in rows}) == len(ids)
+    assert len(rows[0].short) == 17
+
+
+def test_possible_rows_hold_all_ids_and_few_others(spark):
+    ids = spark.range(0, 60000, 3).select(F.col("id").cast("string").alias("id"))
+    table = spark.range(60000).select(F.col("id").cast("string").alias("buyer")).unionByName(spark.createDataFrame([(None,)], "buyer string"))
+    marked = mark_possible(table, "buyer", ids)
+    assert marked.count() == 60001
+    assert marked.where(f"{POSSIBLE} AND CAST(buyer AS INT) % 3 = 0").count() == 20000
+    assert marked.where(f"{POSSIBLE} AND CAST(buyer AS INT) % 3 > 0").count() < 4000
+    assert not mark_possible(table, "buyer", ids.limit(0)).where(POSSIBLE).count()
+
+
+def test_rows_of_other_buyers_are_not_shuffled_in_an_erasure(spark):
+    table = spark.createDataFrame([("a", "x"), ("b", "y"), (None, "z")], "buyer string, city string")
+    rows = erasure.pseudonymised(table, spark.createDataFrame([("a", "p")], "id string, pseudonym string"), "buyer", ("city",))
+    assert {tuple(r) for r in rows.collect()} == {("p", ""), ("b", "y"), (None, "z")}
+    others = _plan(rows).split("Union", 1)[1].split("NOT coalesce", 1)
+    assert len(others) == 2
