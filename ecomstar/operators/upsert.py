@@ -63,24 +63,32 @@ def merge_order_lines(table: DataFrame, lines: DataFrame) -> DataFrame:
     return latest_versions(table.select(*versions.columns).unionByName(versions))
 
 
+def _from_table(orders: DataFrame) -> DataFrame:
+    """An order table as ``merge_order_lines`` takes it: every row marked as coming from the table."""
+    return orders.select("order_id", *ORDER_FIELDS, *ORDER_TIMESTAMPS, F.lit(TABLE_SOURCE).alias("source"), F.lit(0).cast("bigint").alias("line_no"))
+
+
 def as_merge_table(orders: DataFrame) -> DataFrame:
-    """An order table as ``merge_order_lines`` takes it: exact repeats collapsed, every row
-    marked as coming from the table."""
-    fields = [*ORDER_FIELDS, *ORDER_TIMESTAMPS]
-    return orders.select("order_id", *fields).distinct().select(
-        "*", F.lit(TABLE_SOURCE).alias("source"), F.lit(0).cast("bigint").alias("line_no")
-    )
+    """``orders`` as versions from the table, exact repeats collapsed."""
+    return _from_table(orders).distinct()
 
 
 def order_batch_upsert(orders: DataFrame, batch: DataFrame) -> DataFrame:
     """One row per order id of the table or the batch: an id in the batch takes every field
     from its latest line (greatest ``source_file``, then ``line_no``) and ``source`` = that
     file; other ids keep the table's row with ``source`` = 'table'.  Replaying the same lines
-    gives the same result."""
-    merged = merge_order_lines(as_merge_table(orders), staged_batch_lines(batch))
+    gives the same result.  Repeats in the table need no collapsing before: one version is kept."""
+    merged = merge_order_lines(_from_table(orders), staged_batch_lines(batch))
     return merged.drop("line_no")
 
 
+def changed_orders(orders: DataFrame, batch: DataFrame) -> DataFrame:
+    """Ids (``order_id``, repeats possible) of all orders that ``order_batch_upsert`` may change: those in the
+    batch, and those with several rows in the table, of which one is kept."""
+    repeated = orders.groupBy("order_id").agg(F.count("*").alias("_n")).where("_n > 1").select("order_id")
+    return staged_batch_lines(batch).select("order_id").unionByName(repeated)
+
+
 CLOSED = ("delivered", "canceled", "unavailable")
 
 

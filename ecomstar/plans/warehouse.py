@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from ecomstar.functions.ids import long_id, with_short_ids
 from ecomstar.operators import calendar, dimensions, fact, quality
 from ecomstar.operators.cleaning import clean_orders
+from ecomstar.operators.membership import POSSIBLE, mark_possible
+from ecomstar.operators.staged import fill_staged
 from ecomstar.plans.layers import cleaned_layer
-from ecomstar.sources.tables import ensure_namespace, table_replace
+from ecomstar.sources.tables import ensure_namespace, table_replace, table_rewrite
 
 log = logging.getLogger(__name__)
 
@@ -185,12 +187,24 @@ def warehouse_rebuild(
     return spark.createDataFrame(layer_rows + star.collect(), "table_name string, row_count bigint")
 
 
-def refresh_orders(spark: SparkSession, orders: DataFrame, namespace: str, start: dt.date = calendar.DEFAULT_START, end: dt.date = calendar.DEFAULT_END) -> None:
-    """Bring a built warehouse up to date with changed ``orders``.
+def refresh_orders(
+    spark: SparkSession, orders: DataFrame, changed: DataFrame, namespace: str, start: dt.date = calendar.DEFAULT_START, end: dt.date = calendar.DEFAULT_END
+) -> None:
+    """Bring a built warehouse up to date with ``orders``, of which those in ``changed`` (ids in the first
+    column) differ from the ones it was built from.
 
-    Only ``orders_d`` and the fact depend on them, so the other tables stay as they are.
+    Only ``orders_d`` and the fact depend on orders, so the other tables stay as they are.  Rows of
+    unchanged orders are copied; those of changed ones, and of some others that ``mark_possible``
+    cannot tell from them, are built anew.
     """
     stored = lambda name: spark.table(f"`{namespace}`.`{name}`")
-    table_replace(clean_orders(orders, stored("feedback_d")), namespace, "orders_d")
-    fct = _stored_fact(stored("orders_d"), stored("order_item_d"), stored("dim_payments"), stored("dim_users"), start, end)
-    table_replace(fct, namespace, "fact_order_items")
+    ids = changed.select(F.coalesce(F.col(changed.columns[0]), F.lit("")))  # cleaned orders have '' for NULL
+    of_changed = lambda table, order_id: mark_possible(table, order_id, ids).where(POSSIBLE).drop(POSSIBLE)
+    of_others = lambda table, order_id: mark_possible(table, order_id, ids).where(~F.col(POSSIBLE)).drop(POSSIBLE)
+
+    anew = clean_orders(of_changed(fill_staged(orders), "order_id"), of_changed(stored("feedback_d"), "order_id"))
+    table_rewrite(of_others(stored("orders_d"), "order_id").unionByName(anew), namespace, "orders_d")
+    anew = _stored_fact(
+        of_changed(stored("orders_d"), "order_id"), of_changed(stored("order_item_d"), "order_id"), of_changed(stored("dim_payments"), "PaymentID"), stored("dim_users"), start, end
+    )
+    table_rewrite(of_others(stored("fact_order_items"), "OrderID").unionByName(anew), namespace, "fact_order_items")

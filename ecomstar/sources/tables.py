@@ -37,6 +37,17 @@ def table_replace(
     return qualified
 
 
+def table_rewrite(df: DataFrame, namespace: str, table: str) -> str:
+    """``table_replace`` for rows that are read from the very table they replace: they are written
+    beside it first.  Returns the qualified table name."""
+    spark = df.sparkSession
+    written = table_replace(df, namespace, f"{table}_rewritten")
+    qualified = f"{_quote(namespace)}.{_quote(table)}"
+    spark.sql(f"DROP TABLE {qualified}")
+    spark.sql(f"ALTER TABLE {written} RENAME TO {qualified}")
+    return qualified
+
+
 def conform_to(df: DataFrame, schema) -> DataFrame:
     """Select ``schema``'s columns from ``df`` by name, cast to their types; a column ``df``
     lacks becomes NULL."""

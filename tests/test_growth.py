@@ -6,10 +6,11 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from ecomstar import jobs
 from ecomstar.functions.ids import long_id, with_short_ids
 from ecomstar.operators import cleaning, inference, quality
 from ecomstar.operators.membership import POSSIBLE, mark_possible
-from ecomstar.plans import erasure
+from ecomstar.plans import erasure, warehouse
 from ecomstar.sources.tables import table_replace
 from ecomstar.streaming import incremental_fact
 from ecomstar.streaming.orders_per_day import orders_per_day, start_orders_per_day
@@ -102,3 +103,11 @@ def test_rows_of_other_buyers_are_not_shuffled_in_an_erasure(spark):
     assert {tuple(r) for r in rows.collect()} == {("p", ""), ("b", "y"), (None, "z")}
     others = _plan(rows).split("Union", 1)[1].split("NOT coalesce", 1)
     assert len(others) == 2
+
+
+def test_only_changed_orders_are_built_anew(spark, monkeypatch, data_root):
+    built, clean = [], warehouse.clean_orders
+    monkeypatch.setattr(warehouse, "clean_orders", lambda orders, feedback: built.append(orders.count()) or clean(orders, feedback))
+    folder = f"{data_root}/sf0.01"
+    jobs.warehouse_update(spark, folder)
+    assert len(built) == 2 and built[1] < built[0] / 2
